@@ -132,14 +132,21 @@ def evaluate(runs: list[ObjectRun], spark: SparkSession) -> DataFrame:
     return finish_results(out)
 
 
-def violations(runs: list[ObjectRun]) -> DataFrame:
-    """Every failing (rule, current record) pair, with the offending value (uncapped)."""
+def violations(runs: list[ObjectRun], extra: list[str] | None = None,
+               current: Mapping[str, DataFrame] | None = None) -> DataFrame | None:
+    """Every failing (rule, current record) pair, with the offending value (uncapped).
+
+    ``extra`` names columns of the current row to carry along (they must exist
+    in every object's rows); ``current`` replaces an object's rows, e.g. by a
+    batch of them.
+    """
     frames = []
     for run in runs:
         good = run.good
         if not good:
             continue
-        base = run.enriched()
+        rows = (current or {}).get(run.source_view, run.current)
+        base = R.apply_lookups(rows, good)
         run_col = "_etl_run_id" if "_etl_run_id" in base.columns else None
         items = F.array(*[
             F.struct(*_rule_lit(c), c.fails.alias("_fails"), c.value.alias("exception_value"))
@@ -148,9 +155,10 @@ def violations(runs: list[ObjectRun]) -> DataFrame:
         exploded = base.select(
             F.col(KEY).alias("record_id"),
             (F.col(run_col) if run_col else F.lit(None).cast("bigint")).alias("etl_run_id"),
+            *[F.col(c) for c in (extra or [])],
             F.inline(F.filter(items, lambda x: F.coalesce(x["_fails"], F.lit(False)))),
         )
-        frames.append(exploded.select(*VIOLATION_COLUMNS))
+        frames.append(exploded.select(*VIOLATION_COLUMNS, *(extra or [])))
     if not frames:
         return None
     out = frames[0]

@@ -105,28 +105,35 @@ def changed_keys(df: DataFrame, spec: ObjectSpec, cursor: Column | None) -> Data
 
 
 def dedup_report(df: DataFrame, spec: ObjectSpec) -> DataFrame:
-    """One-row summary: raw, live, distinct, duplicated, surplus, staged and blank-id rows."""
-    deleted = X.truthy(spec.deleted_col) if spec.deleted_col else F.lit(False)
+    """One-row summary: raw, live, distinct, duplicated, surplus, staged and blank-id rows.
+
+    One reduction per key gives both the live-row counts and whether the
+    newest version is live (the key is staged), so the table is read once.
+    """
+    live_flag = ~X.truthy(spec.deleted_col) if spec.deleted_col else F.lit(True)
+    stamped = df.withColumn(STAMP, version_stamp(spec)).withColumn("_live", live_flag)
     per_key = (
-        df.select(X.record_key(spec.id_col).alias(KEY), deleted.alias("_del"))
-        .groupBy(KEY)
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("_del")).alias("live"))
+        stamped.groupBy(X.record_key(spec.id_col).alias(KEY))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_live")).alias("live"),
+             F.max_by(F.col("_live"), _order(spec, stamped.drop("_live"))).alias("newest_live"))
     )
+    has_key = F.col(KEY).isNotNull()
     summary = per_key.agg(
         F.sum("rows").alias("raw_rows"),
-        F.sum(F.when(F.col(KEY).isNotNull(), F.col("live"))).alias("live_rows"),
-        F.count_if(F.col(KEY).isNotNull() & (F.col("live") > 0)).alias("distinct_ids"),
-        F.count_if(F.col(KEY).isNotNull() & (F.col("live") > 1)).alias("duplicated_ids"),
-        F.sum(F.when(F.col(KEY).isNull(), F.col("rows"))).alias("blank_id_rows"),
+        F.sum(F.when(has_key, F.col("live"))).alias("live_rows"),
+        F.count_if(has_key & (F.col("live") > 0)).alias("distinct_ids"),
+        F.count_if(has_key & (F.col("live") > 1)).alias("duplicated_ids"),
+        F.count_if(has_key & F.col("newest_live")).alias("staged_rows"),
+        F.sum(F.when(~has_key, F.col("rows"))).alias("blank_id_rows"),
     )
-    staged_rows = latest(df, spec, [spec.id_col]).agg(F.count(F.lit(1)).alias("staged_rows"))
-    return summary.crossJoin(staged_rows).select(
+    live_rows = F.coalesce(F.col("live_rows"), F.lit(0))
+    return summary.select(
         F.lit(spec.name).alias("object_name"),
         F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.coalesce(F.col("live_rows"), F.lit(0)).cast("bigint").alias("live_rows"),
+        live_rows.cast("bigint").alias("live_rows"),
         F.col("distinct_ids").cast("bigint"),
         F.col("duplicated_ids").cast("bigint"),
-        (F.coalesce(F.col("live_rows"), F.lit(0)) - F.col("distinct_ids")).cast("bigint").alias("surplus_rows"),
+        (live_rows - F.col("distinct_ids")).cast("bigint").alias("surplus_rows"),
         F.col("staged_rows").cast("bigint"),
         F.coalesce(F.col("blank_id_rows"), F.lit(0)).cast("bigint").alias("blank_id_rows"),
     )

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import exprs as X
 from tidemark.operators import evaluate as E
+from tidemark.operators import ledger as L
 from tidemark.operators import rules as R
-from tidemark.sources.lake import RAW_TABLES, read_table, read_tables
+from tidemark.operators import staging as S
+from tidemark.operators.staging import KEY
+from tidemark.session import new_work_dir
+from tidemark.sources.lake import RAW_TABLES, object_name, read_table, read_tables
+from tidemark.spec import ObjectSpec
+from tidemark.store import AppendTable, SnapshotStore
 
 
 def campaign_core_rules() -> list[R.Rule]:
@@ -64,3 +70,291 @@ def rule_violations_capped(spark: SparkSession, base: str, cap: int = 5) -> Data
     _, _, runs = catalog_runs(spark, base)
     return E.capped(E.violations(runs), cap).select(
         "rule_id", "check_name", "record_id", "exception_value", F.col("failed_count").cast("bigint"))
+
+
+# ---------------------------------------------------------------------------
+# Full runs with results and ledger
+
+
+def full_run(spark: SparkSession, runs: list[E.ObjectRun], work: str, run_id: int = 1, run_seq: int = 1,
+             ledger_store: SnapshotStore | None = None, results: AppendTable | None = None) -> DataFrame:
+    """Full scan of compiled rules: append results, update and commit the exception ledger.
+
+    Returns the results of this run, read back from the written table. Open
+    exceptions of executed rules that no longer fail are resolved against the
+    uncapped failures; ERROR rules leave their exceptions untouched.
+    """
+    now = F.current_timestamp()
+    results = results or AppendTable(spark, f"{work}/results")
+    res = E.evaluate(runs, spark)
+    results.append(res.withColumn("checked_at", now).withColumn("run_id", F.lit(run_id).cast("bigint")))
+    written = results.read().where(F.col("run_id") == run_id).drop("run_id", "checked_at")
+    ledger_store = ledger_store or SnapshotStore(spark, f"{work}/ledger")
+    prev = ledger_store.read()
+    if prev is None:
+        prev = L.empty_ledger(spark)
+    executed = [c.rule.rule_id for r in runs for c in r.good]
+    failures = E.violations(runs)
+    if failures is None:
+        failures = L.empty_ledger(spark).select(*E.VIOLATION_COLUMNS)
+    ledger_store.commit(L.update(prev, failures, executed, run_seq, now), meta={"run_id": run_id})
+    return written
+
+
+def full_rule_run(spark: SparkSession, base: str) -> DataFrame:
+    """Full scan of every active catalog rule: one result row per rule, ledger updated."""
+    work = new_work_dir(spark, "full_rule_run")
+    _, _, runs = catalog_runs(spark, base)
+    res = full_run(spark, runs, work)
+    return res.select("rule_id", "object_name", "check_name", "severity", "rows_checked", "failed_count",
+                      "check_status", "pass_pct")
+
+
+def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-line summary of a full rule run."""
+    return E.summary(rule_results(spark, base))
+
+
+def critical_gate(spark: SparkSession, base: str) -> DataFrame:
+    """Per object: whether the clean build may proceed."""
+    catalog, _, runs = catalog_runs(spark, base)
+    return E.critical_gate(catalog, E.evaluate(runs, spark), E.violations(runs))
+
+
+def open_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    """Open exception counts and distinct failing records by object, severity and rule."""
+    viol = rule_violations(spark, base)
+    return (viol.groupBy("object_name", F.upper(F.col("severity")).alias("severity"), "check_name")
+            .agg(F.count(F.lit(1)).alias("open_count"), F.count_distinct("record_id").alias("distinct_records")))
+
+
+def worst_records(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """Records failing the most rules, with the sorted list of the rules they fail.
+
+    The per-record rule list is bounded by the number of rules.
+    """
+    viol = rule_violations(spark, base)
+    per = viol.groupBy("object_name", "record_id").agg(
+        F.count_distinct("check_name").alias("rules_failed"),
+        F.array_join(F.sort_array(F.collect_set("check_name")), ", ").alias("rules"))
+    from pyspark.sql import Window
+    top = per.orderBy(F.col("rules_failed").desc(), "object_name", "record_id").limit(k)
+    w = Window.orderBy(F.col("rules_failed").desc(), "object_name", "record_id")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "object_name", "record_id",
+                      F.col("rules_failed").cast("bigint"), "rules")
+
+
+def failures_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Recurring-donation rule failures by the year the donation started."""
+    _, _, runs = catalog_runs(spark, base, objects={"recurring_donation"})
+    viol = E.violations(runs, extra=["npsp__StartDate__c"])
+    v = viol.withColumn("start_year", F.year(X.iso_date("npsp__StartDate__c")).cast("int"))
+    per = v.groupBy("check_name", "start_year").agg(F.count(F.lit(1)).alias("failures"))
+    totals = v.groupBy("check_name").agg(F.count(F.lit(1)).alias("_total"))
+    return per.join(totals, "check_name").select(
+        "check_name", "start_year", F.col("failures").cast("bigint"),
+        X.pct(F.col("failures"), F.col("_total"), 7, 2).alias("share_pct"))
+
+
+def sampled_rule_run(spark: SparkSession, base: str, max_rows: int = 10000) -> DataFrame:
+    """Rule run over a uniform sample of each object's current rows; the ledger is not touched.
+
+    The sample is the ``max_rows`` current rows with the smallest hash of their
+    key: a pre-filter keeps a little over the needed fraction, so the final
+    ordered cut sorts only about ``max_rows`` rows. Objects with at most
+    ``max_rows`` current rows are checked whole, which makes them exact.
+    """
+    _, _, runs = catalog_runs(spark, base)
+    frames = []
+    for run in runs:
+        if run.current is None:
+            frames.append(E.counts(run, spark))
+            continue
+        n = run.current.count()
+        if n <= max_rows:
+            sample = run.current
+        else:
+            frac = min(1.0, (1.5 * max_rows + 100) / n)
+            h = F.abs(F.xxhash64(F.col(KEY)).cast("double")) / F.lit(9.223372036854775807e18)
+            sample = (run.current.withColumn("_h", h).where(F.col("_h") < frac)
+                      .orderBy("_h", KEY).limit(max_rows).drop("_h"))
+        frames.append(E.counts(run, spark, sample=sample))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    res = E.finish_results(out)
+    return res.select("rule_id", "check_name", "rows_checked", "failed_count",
+                      F.when(F.col("rows_checked") > 0,
+                             F.lit(100.0) * F.col("failed_count") / F.col("rows_checked")).alias("failed_pct"))
+
+
+def rule_status(spark: SparkSession, base: str, objects: tuple[str, ...] = ("campaign", "contact")) -> DataFrame:
+    """Latest outcome of every catalog rule after full runs of some objects; NOT RUN otherwise."""
+    work = new_work_dir(spark, "rule_status")
+    catalog, rules = load_catalog(spark, base)
+    tables = read_tables(spark, base, RAW_TABLES)
+    runs = E.prepare([r for r in rules if r.object_name in objects], tables, spark)
+    res = full_run(spark, runs, work)
+    ledger = SnapshotStore(spark, f"{work}/ledger").read()
+    opened = ledger.where(F.col("status") == L.OPEN).groupBy("rule_id").agg(F.count(F.lit(1)).alias("_open"))
+    return (catalog.select("rule_id", "object_name", "check_name", "is_active")
+            .join(res.select("rule_id", "check_status", F.col("failed_count").alias("_failed")), "rule_id", "left")
+            .join(opened, "rule_id", "left")
+            .select("rule_id", "object_name", "check_name", "is_active",
+                    F.coalesce("check_status", F.lit("NOT RUN")).alias("last_status"),
+                    F.col("_failed").cast("bigint").alias("failed_count"),
+                    F.coalesce("_open", F.lit(0)).cast("bigint").alias("open_exceptions")))
+
+
+# ---------------------------------------------------------------------------
+# Checks expressed directly over current rows
+
+
+def technical_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Technical checks per raw table, each table read once."""
+    frames = []
+    for t in RAW_TABLES:
+        raw = read_table(spark, base, t)
+        frames.append(E.technical_checks(raw, ObjectSpec.for_table(t, raw)))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+# Cross-object references: (child table, child column, parent table).
+REFERENCES = [
+    ("raw_recurring_donation", "npe03__Contact__c", "raw_contact"),
+    ("raw_recurring_donation", "npe03__Recurring_Donation_Campaign__c", "raw_campaign"),
+    ("raw_sponsorship", "Donor__c", "raw_contact"),
+    ("raw_sponsorship", "Recurring_Donation__c", "raw_recurring_donation"),
+    ("raw_sponsorship_unit", "Sponsorship__c", "raw_sponsorship"),
+    ("raw_sponsorship_unit", "GAU_Allocation__c", "raw_item_allocation"),
+    ("raw_gau", "Campaign__c", "raw_campaign"),
+    ("raw_item_allocation", "npsp__General_Accounting_Unit__c", "raw_gau"),
+]
+
+
+def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    """Present child references whose parent id exists in no raw version of the parent.
+
+    Child references are first counted per distinct value (map-side partial
+    aggregation), so a hot value such as the general fund becomes one row
+    before any shuffle; only distinct values meet the parent keys.
+    """
+    tables = read_tables(spark, base, RAW_TABLES)
+    frames = []
+    for child, col_name, parent in REFERENCES:
+        cur = S.latest(tables[child], ObjectSpec.for_table(child, tables[child]), [col_name])
+        refs = (cur.where(X.present(col_name)).groupBy(X.trimmed(col_name).alias("ref"))
+                .agg(F.count(F.lit(1)).alias("n")))
+        keys = tables[parent].where(F.col("Id").isNotNull()).select(X.trimmed("Id").alias("ref")).distinct() \
+            .withColumn("found", F.lit(True))
+        j = refs.join(keys, "ref", "left")
+        frames.append(j.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
+            F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphans"),
+        ).select(F.lit(object_name(child)).alias("child_object"), F.lit(col_name).alias("child_column"),
+                 F.lit(object_name(parent)).alias("parent_object"), "checked", "orphans"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def shared_values(cur: DataFrame, value: Column) -> DataFrame:
+    """Current rows whose present value is shared, with the size of its group.
+
+    Group sizes come from an aggregate (partially combined per partition), then
+    join back to the members; a window over the value would send a hot value's
+    rows to one task.
+    """
+    rows = cur.where(value.isNotNull()).withColumn("_v", value)
+    sizes = rows.groupBy("_v").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") > 1)
+    return rows.join(sizes, "_v")
+
+
+def duplicate_item_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every current fund whose trimmed donation item code is shared, with its group size."""
+    raw = read_table(spark, base, "raw_gau")
+    cur = S.latest(raw, ObjectSpec.for_table("raw_gau", raw), ["Donation_Item_Code__c"])
+    out = shared_values(cur, X.nz("Donation_Item_Code__c"))
+    return out.select(F.col(KEY).alias("record_id"), F.col("_v").alias("code"), F.col("group_size").cast("bigint"))
+
+
+def contact_external_id_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """External ids held by two or more current contacts, with their sorted record ids."""
+    raw = read_table(spark, base, "raw_contact")
+    cur = S.latest(raw, ObjectSpec.for_table("raw_contact", raw), ["External_Id__c"])
+    g = (cur.where(X.present("External_Id__c")).groupBy(X.trimmed("External_Id__c").alias("external_id"))
+         .agg(F.count(F.lit(1)).alias("contacts"), F.sort_array(F.collect_list(KEY)).alias("record_ids")))
+    return g.where(F.col("contacts") > 1).select("external_id", F.col("contacts").cast("bigint"), "record_ids")
+
+
+def parent_deleted_units(spark: SparkSession, base: str) -> DataFrame:
+    """Current sponsorship units whose parent sponsorship was soft-deleted in any raw version."""
+    units = read_table(spark, base, "raw_sponsorship_unit")
+    parents = read_table(spark, base, "raw_sponsorship")
+    cur = S.latest(units, ObjectSpec.for_table("raw_sponsorship_unit", units), ["Sponsorship__c"])
+    deleted = (parents.where(X.truthy("IsDeleted") & F.col("Id").isNotNull())
+               .groupBy(X.trimmed("Id").alias("sponsorship_id")).agg(F.count(F.lit(1)).alias("deleted_versions")))
+    refs = cur.where(X.present("Sponsorship__c")).select(F.col(KEY).alias("record_id"),
+                                                         X.trimmed("Sponsorship__c").alias("sponsorship_id"))
+    return refs.join(deleted, "sponsorship_id").select("record_id", "sponsorship_id",
+                                                       F.col("deleted_versions").cast("bigint"))
+
+
+def expired_active_campaigns(spark: SparkSession, base: str, as_of: str = "2026-12-31") -> DataFrame:
+    """Campaigns still flagged active although their end date has passed."""
+    raw = read_table(spark, base, "raw_campaign")
+    cur = S.latest(raw, ObjectSpec.for_table("raw_campaign", raw), ["EndDate", "IsActive"])
+    end = X.iso_date("EndDate")
+    day = F.lit(as_of).cast("date")
+    return (cur.where((end < day) & X.is_on("IsActive"))
+            .select(F.col(KEY).alias("record_id"), end.alias("end_date"),
+                    F.datediff(day, end).cast("int").alias("days_overdue")))
+
+
+def lapsed_card_donations(spark: SparkSession, base: str, as_of: str = "2026-12-31") -> DataFrame:
+    """Active card-paid recurring donations whose end date has already passed."""
+    raw = read_table(spark, base, "raw_recurring_donation")
+    cur = S.latest(raw, ObjectSpec.for_table("raw_recurring_donation", raw),
+                   ["npsp__Status__c", "npsp__PaymentMethod__c", "npsp__EndDate__c", "npe03__Amount__c",
+                    "npe03__Contact__c"])
+    end = X.iso_date("npsp__EndDate__c")
+    hit = ((X.folded("npsp__Status__c") == "active") & X.folded("npsp__PaymentMethod__c").isin("card", "credit card")
+           & (end < F.lit(as_of).cast("date")))
+    return cur.where(hit).select(F.col(KEY).alias("record_id"), end.alias("end_date"),
+                                 X.plain_decimal("npe03__Amount__c").alias("amount"),
+                                 X.trimmed("npe03__Contact__c").alias("contact_id"))
+
+
+def repeated_payment_failures(spark: SparkSession, base: str, threshold: int = 3) -> DataFrame:
+    """Recurring donations with three or more failed payments."""
+    raw = read_table(spark, base, "raw_recurring_donation")
+    cur = S.latest(raw, ObjectSpec.for_table("raw_recurring_donation", raw),
+                   ["Number_of_Failed_Payments__c", "npsp__Status__c", "npsp__PaymentMethod__c"])
+    failed = X.plain_decimal("Number_of_Failed_Payments__c", 18, 4)
+    return cur.where(failed >= threshold).select(
+        F.col(KEY).alias("record_id"), failed.alias("failed_payments"),
+        F.col("npsp__Status__c").alias("status"), F.col("npsp__PaymentMethod__c").alias("method"))
+
+
+def top_excess_campaigns(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The campaigns whose won amount exceeds the total by the most."""
+    from pyspark.sql import Window
+
+    from tidemark.operators.clean import status_clean, status_key
+
+    raw = read_table(spark, base, "raw_campaign")
+    cur = S.latest(raw, ObjectSpec.for_table("raw_campaign", raw),
+                   ["Name", "Status", "AmountWonOpportunities", "AmountAllOpportunities"])
+    won = X.plain_decimal("AmountWonOpportunities")
+    all_ = X.plain_decimal("AmountAllOpportunities")
+    hits = cur.where(won > all_).select(
+        F.col(KEY).alias("record_id"), F.col("Name").alias("name"), won.alias("won"), all_.alias("all_amount"),
+        (won - all_).cast("decimal(18,2)").alias("excess"), status_clean(status_key("Status")).alias("status_clean"))
+    top = hits.orderBy(F.col("excess").desc(), "record_id").limit(k)
+    w = Window.orderBy(F.col("excess").desc(), "record_id")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "record_id", "name", "won", "all_amount",
+                      "excess", "status_clean")
