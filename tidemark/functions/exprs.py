@@ -18,9 +18,9 @@ BOOLEAN_TOKENS = TRUTHY + FALSY
 
 # ISO-8601 date, or date and time with optional fraction and a trailing Z.
 ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?Z?$"
+ISO_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?Z?$"
 # Plain decimal: optional sign, digits, optional fraction, no exponent.
-PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+([.][0-9]+)?$"
 PLAIN_INTEGER_RE = r"^[+-]?[0-9]+$"
 # Anything that is not an ASCII letter or digit.
 NON_ALNUM_RE = r"[^0-9A-Za-z]"
@@ -32,32 +32,52 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _q(name: str) -> str:
+    """Column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql(template: str, c: str) -> Column:
+    """One SQL expression over a named column.
+
+    A whole expression travels to the JVM as one string instead of one call
+    per operator, which keeps plan construction cheap for wide rule sets.
+    """
+    return F.expr(template.replace("{c}", f"trim({_q(c)})"))
+
+
+def _tokens(values: tuple[str, ...]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
 def trimmed(c: str | Column) -> Column:
     """Value with leading and trailing spaces removed (only spaces)."""
-    return F.trim(col(c))
+    return _sql("{c}", c) if isinstance(c, str) else F.trim(c)
 
 
 def nz(c: str | Column) -> Column:
     """Trimmed value, NULL when empty."""
-    return F.nullif(trimmed(c), F.lit(""))
+    return _sql("nullif({c}, '')", c) if isinstance(c, str) else F.nullif(F.trim(c), F.lit(""))
 
 
 def blank(c: str | Column) -> Column:
     """True when the value is NULL or empty after trimming spaces."""
-    return nz(c).isNull()
+    return _sql("nullif({c}, '') IS NULL", c) if isinstance(c, str) else nz(c).isNull()
 
 
 def present(c: str | Column) -> Column:
-    return nz(c).isNotNull()
+    return _sql("nullif({c}, '') IS NOT NULL", c) if isinstance(c, str) else nz(c).isNotNull()
 
 
 def folded(c: str | Column) -> Column:
     """Lower-cased, trimmed text."""
-    return F.lower(trimmed(c))
+    return _sql("lower({c})", c) if isinstance(c, str) else F.lower(F.trim(c))
 
 
 def truthy(c: str | Column) -> Column:
     """True for true/1/yes/y (case-folded, trimmed); False otherwise, NULL stays False."""
+    if isinstance(c, str):
+        return _sql(f"coalesce(lower({{c}}) IN ({_tokens(TRUTHY)}), false)", c)
     return F.coalesce(folded(c).isin(*TRUTHY), F.lit(False))
 
 
@@ -72,6 +92,8 @@ def to_boolean(c: str | Column) -> Column:
 
 
 def is_boolean_token(c: str | Column) -> Column:
+    if isinstance(c, str):
+        return _sql(f"lower({{c}}) IN ({_tokens(BOOLEAN_TOKENS)})", c)
     return folded(c).isin(*BOOLEAN_TOKENS)
 
 
@@ -87,12 +109,14 @@ def is_off(c: str | Column) -> Column:
 
 def record_key(c: str | Column = "Id") -> Column:
     """Record key: first 18 characters of the trimmed id, NULL when blank."""
-    return F.substring(nz(c), 1, 18)
+    return _sql("substring(nullif({c}, ''), 1, 18)", c) if isinstance(c, str) else F.substring(nz(c), 1, 18)
 
 
 def valid_sf_id(c: str | Column) -> Column:
     """Trimmed value is 15 or 18 ASCII letters or digits."""
-    t = trimmed(c)
+    if isinstance(c, str):
+        return _sql(f"length({{c}}) IN (15, 18) AND NOT {{c}} RLIKE '{NON_ALNUM_RE}'", c)
+    t = F.trim(c)
     return F.length(t).isin(15, 18) & ~t.rlike(NON_ALNUM_RE)
 
 
@@ -103,7 +127,12 @@ def iso_timestamp(c: str | Column) -> Column:
     result does not depend on the session time zone. Impossible calendar
     values (month 13, February 30) give NULL.
     """
-    t = trimmed(c)
+    if isinstance(c, str):
+        return _sql(
+            f"try_cast(CASE WHEN {{c}} RLIKE '{ISO_DATE_RE}' THEN concat({{c}}, 'T00:00:00Z') "
+            f"WHEN {{c}} RLIKE '{ISO_DATETIME_RE}' AND NOT endswith({{c}}, 'Z') THEN concat({{c}}, 'Z') "
+            f"WHEN {{c}} RLIKE '{ISO_DATETIME_RE}' THEN {{c}} END AS TIMESTAMP)", c)
+    t = F.trim(c)
     as_utc = (
         F.when(t.rlike(ISO_DATE_RE), F.concat(t, F.lit("T00:00:00Z")))
         .when(t.rlike(ISO_DATETIME_RE) & ~t.endswith("Z"), F.concat(t, F.lit("Z")))
@@ -114,7 +143,9 @@ def iso_timestamp(c: str | Column) -> Column:
 
 def iso_date(c: str | Column) -> Column:
     """Date part of an ISO-8601 date or date-time text, else NULL."""
-    return F.when(iso_timestamp(c).isNotNull(), F.substring(trimmed(c), 1, 10)).try_cast("date")
+    if isinstance(c, str):
+        return F.when(iso_timestamp(c).isNotNull(), _sql("substring({c}, 1, 10)", c)).try_cast("date")
+    return F.when(iso_timestamp(c).isNotNull(), F.substring(F.trim(c), 1, 10)).try_cast("date")
 
 
 def is_iso_datetime(c: str | Column) -> Column:
@@ -127,12 +158,17 @@ def plain_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Colum
     Extra fraction digits are rounded half-up by the cast; values too wide for
     the type give NULL.
     """
-    t = trimmed(c)
+    if isinstance(c, str):
+        return _sql(f"try_cast(CASE WHEN {{c}} RLIKE '{PLAIN_DECIMAL_RE}' THEN {{c}} END "
+                    f"AS DECIMAL({precision},{scale}))", c)
+    t = F.trim(c)
     return F.when(t.rlike(PLAIN_DECIMAL_RE), t).try_cast(f"decimal({precision},{scale})")
 
 
 def plain_integer(c: str | Column) -> Column:
-    t = trimmed(c)
+    if isinstance(c, str):
+        return _sql(f"try_cast(CASE WHEN {{c}} RLIKE '{PLAIN_INTEGER_RE}' THEN {{c}} END AS BIGINT)", c)
+    t = F.trim(c)
     return F.when(t.rlike(PLAIN_INTEGER_RE), t).try_cast("bigint")
 
 

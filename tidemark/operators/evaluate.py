@@ -71,7 +71,8 @@ def prepare(rules: list[R.Rule], tables: Mapping[str, DataFrame], spark: SparkSe
             compiled = [R.Compiled(r, error=f"table not found: {src}") for r in rs]
             cur = None
         else:
-            compiled = [R.compile_rule(r, cur, tables, i, spark) for i, r in enumerate(rs)]
+            probe = R.schema_only(cur)
+            compiled = [R.compile_rule(r, cur, tables, i, spark, probe) for i, r in enumerate(rs)]
         runs.append(ObjectRun(obj, src, cur, compiled))
     return runs
 

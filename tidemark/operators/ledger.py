@@ -33,14 +33,19 @@ def empty_ledger(spark: SparkSession) -> DataFrame:
 
 
 def update(ledger: DataFrame, failures: DataFrame, rule_ids: list[int], run_seq: int, now: Column,
-           records: DataFrame | None = None) -> DataFrame:
+           records: DataFrame | None = None, groups: list[tuple[int, int]] | None = None) -> DataFrame:
     """New ledger state after a check.
 
     ``failures`` has rule_id, object_name, check_name, severity, record_id,
     exception_value, etl_run_id. The checked scope is the rules ``rule_ids``
     (a list bounded by the catalog) over all records, or, when ``records``
-    is given, only over those (object_name, record_id) pairs, as for a batch
-    of re-checked rows. Failures are always inside the scope.
+    (object_name, record_id) is given, only over those records, as for a
+    batch of re-checked rows. Batches of different rule groups go in one call:
+    ``records`` then carries a ``_group`` column and ``groups`` maps each rule
+    id to its group. Failures are always inside the scope.
+
+    The ledger is referenced once per branch of a single update, so callers
+    commit between updates rather than chaining them.
     """
     is_open = F.col("status") == F.lit(OPEN)
     open_rows = ledger.where(is_open)
@@ -50,10 +55,19 @@ def update(ledger: DataFrame, failures: DataFrame, rule_ids: list[int], run_seq:
         in_scope = open_rows.where(checked)
         untouched = open_rows.where(~checked)
     else:
-        cand = open_rows.where(checked)
-        keys = records.select("object_name", "record_id").distinct()
-        in_scope = cand.join(keys, ["object_name", "record_id"], "left_semi")
-        untouched = open_rows.where(~checked).unionByName(cand.join(keys, ["object_name", "record_id"], "left_anti"))
+        keys = ["object_name", "record_id"]
+        if groups:
+            spark = ledger.sparkSession
+            mapping = F.broadcast(spark.createDataFrame([(int(r), int(g)) for r, g in groups],
+                                                        "rule_id bigint, _group int"))
+            cand = open_rows.join(mapping, "rule_id")
+            keys = keys + ["_group"]
+        else:
+            cand = open_rows.where(checked)
+        scope = records.select(*keys).distinct()
+        in_scope = cand.join(scope, keys, "left_semi").select(*LEDGER_COLUMNS)
+        untouched = open_rows.where(~checked).unionByName(
+            cand.join(scope, keys, "left_anti").select(*LEDGER_COLUMNS))
 
     o = in_scope.alias("o")
     f = failures.alias("f")

@@ -202,6 +202,11 @@ def _resolve(cur: DataFrame, name: str | None) -> str | None:
     return lookup.get(name.strip().lower())
 
 
+def schema_only(cur: DataFrame) -> DataFrame:
+    """Empty frame with the schema of ``cur``; expressions analyse against it without the plan."""
+    return cur.sparkSession.createDataFrame([], cur.schema)
+
+
 def _check_boolean(cur: DataFrame, c: Column) -> str | None:
     try:
         dtype = cur.select(c.alias("_p")).schema[0].dataType
@@ -213,11 +218,14 @@ def _check_boolean(cur: DataFrame, c: Column) -> str | None:
 
 
 def compile_rule(rule: Rule, cur: DataFrame, tables: Mapping[str, DataFrame], index: int,
-                 spark: SparkSession | None = None) -> Compiled:
+                 spark: SparkSession | None = None, probe: DataFrame | None = None) -> Compiled:
     """Compile one rule against the current rows ``cur`` of its object.
 
-    ``tables`` maps raw table names to DataFrames, for lookups.
+    ``tables`` maps raw table names to DataFrames, for lookups. Row
+    expressions are type-checked against ``probe``, an empty frame with the
+    same schema, so checking a rule costs no analysis of the full plan.
     """
+    probe = probe if probe is not None else schema_only(cur)
     out = Compiled(rule)
     target = _resolve(cur, rule.target_column)
     out.value = X.cut(F.col(target)) if target else F.lit(None).cast("string")
@@ -280,20 +288,20 @@ def compile_rule(rule: Rule, cur: DataFrame, tables: Mapping[str, DataFrame], in
             out.error = f"invalid rule expression: {exc}"
             return out
     elif t == CUSTOM_SQL:
-        return _compile_sql(out, rule, cur, tables, flag, spark)
+        return _compile_sql(out, rule, cur, tables, flag, spark, probe)
     else:
         out.error = f"unknown check type: {rule.check_type}"
         return out
 
     if out.fails is not None and not out.lookups:
-        err = _check_boolean(cur, out.fails)
+        err = _check_boolean(probe, out.fails)
         if err:
             out.error, out.fails = err, None
     return out
 
 
 def _compile_sql(out: Compiled, rule: Rule, cur: DataFrame, tables: Mapping[str, DataFrame], flag: str,
-                 spark: SparkSession | None) -> Compiled:
+                 spark: SparkSession | None, probe: DataFrame) -> Compiled:
     text = (rule.definition or "").strip()
     if not text:
         out.error = "empty rule definition"
@@ -302,7 +310,7 @@ def _compile_sql(out: Compiled, rule: Rule, cur: DataFrame, tables: Mapping[str,
     if m and m["c1"].lower() == m["c2"].lower() and m["k1"].lower() == m["k2"].lower():
         ref = Rule(rule.rule_id, rule.object_name, rule.source_view, rule.check_name, REFERENCES, m["c1"],
                    rule.severity, parent_table=m["table"], parent_key=m["k1"])
-        compiled = compile_rule(ref, cur, tables, int(flag[3:]), spark)
+        compiled = compile_rule(ref, cur, tables, int(flag[3:]), spark, probe)
         compiled.rule = rule
         compiled.value = out.value
         return compiled
@@ -329,7 +337,7 @@ def _compile_sql(out: Compiled, rule: Rule, cur: DataFrame, tables: Mapping[str,
     except Exception as exc:
         out.error = f"invalid rule definition: {str(exc).splitlines()[0][:300]}"
         return out
-    err = _check_boolean(cur, pred)
+    err = _check_boolean(probe, pred)
     if err:
         out.error = err
         return out
@@ -357,10 +365,13 @@ def apply_lookups(cur: DataFrame, compiled: list[Compiled]) -> DataFrame:
     Build sides are distinct key sets, so no row is ever duplicated.
     """
     out = cur
+    flags = []
     for c in compiled:
         for lk in c.lookups:
-            right = lk.keys.select(F.col("_lk").alias(f"{lk.flag}_k"), F.lit(True).alias(lk.flag))
-            out = (out.join(right, lk.child == F.col(f"{lk.flag}_k"), "left")
-                   .withColumn(lk.flag, F.coalesce(F.col(lk.flag), F.lit(False)))
-                   .drop(f"{lk.flag}_k"))
-    return out
+            right = lk.keys.select(F.col("_lk").alias(f"{lk.flag}_k"), F.lit(True).alias(f"{lk.flag}_m"))
+            out = out.join(right, lk.child == F.col(f"{lk.flag}_k"), "left")
+            flags.append(lk.flag)
+    if not flags:
+        return cur
+    return out.select(*[F.col(c) for c in cur.columns],
+                      *[F.coalesce(F.col(f"{f}_m"), F.lit(False)).alias(f) for f in flags])

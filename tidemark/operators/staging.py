@@ -5,14 +5,15 @@ key is its newest version by parsed modification stamp (unparseable stamps
 last), then load run, then extraction time; a record whose current version is
 soft-deleted has no current row.
 
-The reduction is a single ``groupBy(key)`` whose partial aggregation runs on
-the map side, so a key with millions of versions never reaches one task as
-millions of rows: each input partition ships at most one candidate per key.
+The reduction ranks versions per key with a window whose rank-1 filter Spark
+turns into a per-partition group limit before the shuffle, so a key with
+millions of versions never reaches one task as millions of rows: each input
+partition ships at most one candidate per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import exprs as X
@@ -53,16 +54,27 @@ def newest_versions(df: DataFrame, spec: ObjectSpec, columns: list[str] | None =
 
     Returns the chosen columns (default: all) of the winning row, plus
     ``_key``, ``_stamp`` (parsed stamp of the winner) and ``_versions``.
+
+    The winner is ``row_number() = 1`` over the key, which Spark plans with a
+    per-partition group limit ahead of the shuffle, so each input partition
+    sends at most one row per key however many versions the key has. Version
+    counts come from a separate narrow aggregate, also combined map-side.
     """
     cols = list(columns) if columns is not None else list(df.columns)
     needed = list(dict.fromkeys(cols + [c for c in (spec.deleted_col, spec.run_col) if c]))
-    stamped = df.where(X.present(spec.id_col)).withColumn(STAMP, version_stamp(spec))
-    winner = F.max_by(F.struct(*[F.col(c) for c in needed + [STAMP]]), _order(spec, stamped))
-    reduced = (
-        stamped.groupBy(X.record_key(spec.id_col).alias(KEY))
-        .agg(F.count(F.lit(1)).alias(VERSIONS), winner.alias("_w"))
-    )
-    return reduced.select(KEY, VERSIONS, *[F.col("_w").getField(c).alias(c) for c in needed + [STAMP]])
+    run = F.col(spec.run_col) if spec.run_col else F.lit(None).cast("bigint")
+    ext = F.col(spec.extracted_col) if spec.extracted_col else F.lit(None).cast("timestamp")
+    # A row hash breaks exact ties deterministically; identical rows give identical winners.
+    row_hash = F.expr("xxhash64(" + ", ".join(X._q(c) for c in df.columns) + ")")
+    keyed_rows = df.where(X.present(spec.id_col)).select(
+        X.record_key(spec.id_col).alias(KEY), version_stamp(spec).alias(STAMP), run.alias("_r"), ext.alias("_e"),
+        row_hash.alias("_h"), *[F.col(c) for c in needed])
+    order = Window.partitionBy(KEY).orderBy(F.col(STAMP).desc_nulls_last(), F.col("_r").desc_nulls_last(),
+                                            F.col("_e").desc_nulls_last(), F.col("_h").desc())
+    winners = keyed_rows.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1)
+    counts = (df.where(X.present(spec.id_col)).groupBy(X.record_key(spec.id_col).alias(KEY))
+              .agg(F.count(F.lit(1)).alias(VERSIONS)))
+    return winners.join(counts, KEY).select(KEY, VERSIONS, *[F.col(c) for c in needed], STAMP)
 
 
 def latest(df: DataFrame, spec: ObjectSpec, columns: list[str] | None = None) -> DataFrame:

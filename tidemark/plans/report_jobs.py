@@ -22,12 +22,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _gate_by_table(spark: SparkSession, base: str, tables: dict[str, DataFrame]):
-    catalog, rules, runs = rule_jobs.catalog_runs(spark, base, tables=tables)
-    viol = E.violations(runs)
-    gate = E.critical_gate(catalog, E.evaluate(runs, spark), viol)
+def _gate_by_table(spark: SparkSession, base: str, tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    catalog, runs = rule_jobs.critical_runs(spark, base, tables)
+    gate = rule_jobs.gate_from_runs(spark, catalog, runs)
     sources = catalog.select("object_name", "source_view").distinct()
-    return catalog, runs, viol, gate.join(sources, "object_name")
+    return catalog, gate.join(sources, "object_name")
 
 
 def chain_position(spark: SparkSession, base: str) -> DataFrame:
@@ -37,7 +36,7 @@ def chain_position(spark: SparkSession, base: str) -> DataFrame:
         S.dedup_report(tables[t], ObjectSpec.for_table(t, tables[t]))
         .select("object_name", "raw_rows", F.col("staged_rows")) for t in RAW_TABLES])
     marks = ingest_jobs.watermarks(spark, base).select("object_name", F.col("watermark").alias("cursor"))
-    _, _, _, gate = _gate_by_table(spark, base, tables)
+    _, gate = _gate_by_table(spark, base, tables)
     crit = gate.select(F.regexp_replace("source_view", "^raw_", "").alias("object_name"), "open_critical")
     return (sizes.join(marks, "object_name", "left").join(crit, "object_name", "left")
             .select("object_name", "cursor", "raw_rows", "staged_rows",
@@ -50,7 +49,9 @@ def lake_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
     dedup = _union([S.dedup_report(tables[t], ObjectSpec.for_table(t, tables[t])) for t in RAW_TABLES])
     tech = rule_jobs.technical_checks(spark, base).groupBy("object_name").agg(
         F.sum("failed_count").alias("technical_failures"))
-    catalog, runs, viol, gate = _gate_by_table(spark, base, tables)
+    catalog, gate = _gate_by_table(spark, base, tables)
+    _, _, runs = rule_jobs.catalog_runs(spark, base, tables=tables)
+    viol = E.violations(runs)
     active = (catalog.where("is_active").groupBy(F.regexp_replace("source_view", "^raw_", "").alias("object_name"))
               .agg(F.count(F.lit(1)).alias("active_rules")))
     failing = (viol.join(catalog.select("rule_id", "source_view"), "rule_id")

@@ -115,10 +115,29 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
     return E.summary(rule_results(spark, base))
 
 
+def critical_runs(spark: SparkSession, base: str, tables: dict[str, DataFrame] | None = None):
+    """Catalog and compiled runs of the active CRITICAL rules only (all a gate needs)."""
+    catalog, rules = load_catalog(spark, base)
+    crit = [r for r in rules if r.severity.upper() == "CRITICAL"]
+    tables = tables or read_tables(spark, base, RAW_TABLES)
+    return catalog, E.prepare(crit, tables, spark)
+
+
+def gate_from_runs(spark: SparkSession, catalog: DataFrame, runs: list[E.ObjectRun]) -> DataFrame:
+    """Gate per catalog object from compiled critical rules: failures counted, compile errors as ERROR."""
+    errors = [(c.rule.rule_id, c.rule.object_name, c.rule.check_name, c.rule.severity, 0, 0, "ERROR", None, c.error)
+              for r in runs for c in r.errors]
+    results = spark.createDataFrame(errors, E.RESULT_SCHEMA)
+    viol = E.violations(runs)
+    if viol is None:
+        viol = spark.createDataFrame([], "rule_id bigint, object_name string")
+    return E.critical_gate(catalog, results, viol)
+
+
 def critical_gate(spark: SparkSession, base: str) -> DataFrame:
     """Per object: whether the clean build may proceed."""
-    catalog, _, runs = catalog_runs(spark, base)
-    return E.critical_gate(catalog, E.evaluate(runs, spark), E.violations(runs))
+    catalog, runs = critical_runs(spark, base)
+    return gate_from_runs(spark, catalog, runs)
 
 
 def open_exceptions(spark: SparkSession, base: str) -> DataFrame:

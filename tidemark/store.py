@@ -28,6 +28,15 @@ def max_cursor(df: DataFrame, column: str) -> str | None:
     return None if v is None else str(v)
 
 
+def cursor_from_iso(text: str) -> str:
+    """Cursor value of an ISO-8601 instant such as 2025-01-01T00:00:00Z."""
+    t = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    delta = t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return str((delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds)
+
+
 def cursor_lit(cursor: str | None):
     """Timestamp literal of a cursor value; NULL for no cursor."""
     if cursor is None:
