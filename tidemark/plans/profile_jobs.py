@@ -151,3 +151,21 @@ def approx_top_values(spark: SparkSession, base: str, table: str = "raw_item_all
     items = top.select(F.posexplode("top").alias("pos", "item"))
     return items.select((F.col("pos") + 1).cast("int").alias("rank"), F.col("item.item").alias("value"),
                         F.col("item.count").cast("bigint").alias("est_rows"))
+
+
+def _value_distribution_sql() -> str:
+    from tidemark.plans import sql_text as Q
+
+    parts = [f"SELECT '{c}' AS column_name, coalesce(nullif({Q.t(c)}, ''), '<NULL/BLANK>') AS value FROM cur"
+             for c in PICKLIST_COLUMNS]
+    return f"""
+WITH cur AS (SELECT * FROM {Q.current_rows('raw_recurring_donation')}),
+v AS ({' UNION ALL '.join(parts)})
+SELECT column_name, value, count(*) AS records,
+       round(100.0 * count(*) / (SELECT count(*) FROM cur), 2) AS pct
+FROM v GROUP BY 1, 2
+"""
+
+
+# DuckDB statement for value_distribution.
+VALUE_DISTRIBUTION_SQL = _value_distribution_sql()

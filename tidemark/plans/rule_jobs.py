@@ -11,6 +11,7 @@ from tidemark.operators import ledger as L
 from tidemark.operators import rules as R
 from tidemark.operators import staging as S
 from tidemark.operators.staging import KEY
+from tidemark.plans import sql_text as Q
 from tidemark.session import new_work_dir
 from tidemark.sources.lake import RAW_TABLES, object_name, read_table, read_tables
 from tidemark.spec import ObjectSpec
@@ -377,3 +378,90 @@ def top_excess_campaigns(spark: SparkSession, base: str, k: int = 10) -> DataFra
     w = Window.orderBy(F.col("excess").desc(), "record_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "record_id", "name", "won", "all_amount",
                       "excess", "status_clean")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements restating some of these jobs
+
+_CUR_CAMPAIGN = Q.current_rows("raw_campaign")
+
+# Core campaign rule counts over current campaigns.
+CAMPAIGN_RULE_COUNTS_SQL = f"""
+WITH cur AS (SELECT * FROM {_CUR_CAMPAIGN})
+SELECT 'CAM-001' AS check_name, 'CRITICAL' AS severity, count(*) AS rows_checked,
+       count(*) FILTER (WHERE {Q.blank('Id')}) AS failed_count FROM cur
+UNION ALL SELECT 'CAM-002', 'CRITICAL', count(*), count(*) FILTER (WHERE NOT {Q.blank('Id')} AND NOT {Q.valid_id('Id')})
+FROM cur
+UNION ALL SELECT 'CAM-003', 'HIGH', count(*), count(*) FILTER (WHERE {Q.blank('Name')}) FROM cur
+UNION ALL SELECT 'CAM-005', 'HIGH', count(*), count(*) FILTER (WHERE {Q.ts('StartDate')} > {Q.ts('EndDate')}) FROM cur
+UNION ALL SELECT 'CAM-008', 'MEDIUM', count(*),
+       count(*) FILTER (WHERE {Q.dec('AmountWonOpportunities')} > {Q.dec('AmountAllOpportunities')}) FROM cur
+"""
+
+
+def _technical_sql() -> str:
+    parts = []
+    for t in RAW_TABLES:
+        o = object_name(t)
+        checks = [
+            ("ID_NOT_NULL", Q.blank("Id")),
+            ("ID_VALID_FORMAT", f"NOT {Q.blank('Id')} AND NOT {Q.valid_id('Id')}"),
+            ("WATERMARK_NOT_NULL", Q.blank("SystemModstamp")),
+            ("WATERMARK_VALID", f"NOT {Q.blank('SystemModstamp')} AND {Q.ts('SystemModstamp')} IS NULL"),
+            ("ETL_RUN_VALID", "_etl_run_id IS NULL"),
+            ("DELETED_FLAG_VALID", f"NOT {Q.blank('IsDeleted')} AND lower({Q.t('IsDeleted')}) NOT IN "
+                                   "('true', 'false', '1', '0', 'yes', 'no', 'y', 'n')"),
+        ]
+        for name, cond in checks:
+            parts.append(f"SELECT '{o}' AS object_name, '{name}' AS check_name, count(*) AS rows_checked, "
+                         f"count(*) FILTER (WHERE {cond}) AS failed_count FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Technical checks over all raw rows (counts only).
+TECHNICAL_CHECKS_SQL = _technical_sql()
+
+
+def _orphans_sql() -> str:
+    parts = []
+    for child, col, parent in REFERENCES:
+        parts.append(f"""SELECT '{object_name(child)}' AS child_object, '{col}' AS child_column,
+  '{object_name(parent)}' AS parent_object, count(*) AS checked,
+  count(*) FILTER (WHERE {Q.t(col)} NOT IN (SELECT {Q.t('Id')} FROM {parent} WHERE Id IS NOT NULL)) AS orphans
+FROM {Q.current_rows(child)} WHERE NOT {Q.blank(col)}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Referential checks of current child rows against every raw parent version.
+ORPHAN_REFERENCES_SQL = _orphans_sql()
+
+# Current funds whose trimmed item code is shared.
+DUPLICATE_ITEM_CODES_SQL = f"""
+WITH cur AS (SELECT rk, {Q.t('Donation_Item_Code__c')} AS code FROM {Q.current_rows('raw_gau')}
+             WHERE NOT {Q.blank('Donation_Item_Code__c')})
+SELECT rk AS record_id, code, count(*) OVER (PARTITION BY code) AS group_size FROM cur QUALIFY group_size > 1
+"""
+
+# Active campaigns whose end date is before 2026-12-31.
+EXPIRED_ACTIVE_CAMPAIGNS_SQL = f"""
+SELECT rk AS record_id, CAST({Q.ts('EndDate')} AS DATE) AS end_date,
+       date_diff('day', CAST({Q.ts('EndDate')} AS DATE), DATE '2026-12-31') AS days_overdue
+FROM {_CUR_CAMPAIGN}
+WHERE CAST({Q.ts('EndDate')} AS DATE) < DATE '2026-12-31' AND lower({Q.t('IsActive')}) = 'true'
+"""
+
+# Recurring donations with three or more failed payments.
+REPEATED_PAYMENT_FAILURES_SQL = f"""
+SELECT rk AS record_id, {Q.dec('Number_of_Failed_Payments__c', 18, 4)} AS failed_payments,
+       npsp__Status__c AS status, npsp__PaymentMethod__c AS method
+FROM {Q.current_rows('raw_recurring_donation')} WHERE {Q.dec('Number_of_Failed_Payments__c', 18, 4)} >= 3
+"""
+
+# Current units whose parent sponsorship has a deleted raw version.
+PARENT_DELETED_UNITS_SQL = f"""
+WITH del AS (SELECT {Q.t('Id')} AS sponsorship_id, count(*) AS deleted_versions FROM raw_sponsorship
+             WHERE Id IS NOT NULL AND {Q.truthy('IsDeleted')} GROUP BY 1)
+SELECT u.rk AS record_id, d.sponsorship_id, d.deleted_versions
+FROM {Q.current_rows('raw_sponsorship_unit')} u JOIN del d ON {Q.t('u.Sponsorship__c')} = d.sponsorship_id
+WHERE NOT {Q.blank('u.Sponsorship__c')}
+"""

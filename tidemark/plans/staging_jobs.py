@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import exprs as X
 from tidemark.operators import staging as S
+from tidemark.plans import sql_text as Q
 from tidemark.sources.lake import RAW_TABLES, object_name, read_table
 from tidemark.spec import ObjectSpec
 
@@ -95,9 +96,9 @@ def dedup_report(spark: SparkSession, base: str) -> DataFrame:
 def latest_with_raw_evidence(spark: SparkSession, base: str, table: str = "raw_recurring_donation") -> DataFrame:
     """Current rows beside the newest raw version of their key, found by an independent ranking.
 
-    The right side ranks versions with a window (planned with a per-partition
-    group limit) rather than the aggregate used for current rows, so the
-    ``same_version`` column cross-checks the two orderings.
+    The right side ranks every version again, deleted ones included, in a
+    plan of its own, so the ``same_version`` column cross-checks the
+    reduction that produced the current rows.
     """
     raw = read_table(spark, base, table)
     spec = ObjectSpec.for_table(table, raw)
@@ -127,3 +128,21 @@ def latest_with_raw_evidence(spark: SparkSession, base: str, table: str = "raw_r
 def staging_cursor(df: DataFrame, spec: ObjectSpec) -> DataFrame:
     """Staging cursor: max parsable stamp over all raw rows."""
     return df.agg(F.max(X.iso_timestamp(spec.ts_col)).alias("cursor"))
+
+
+def _latest_views_sql() -> str:
+    parts = [f"SELECT '{object_name(t)}' AS object_name, rk AS record_id, vts AS version_stamp, "
+             f"_etl_run_id AS etl_run_id, versions FROM {Q.current_rows(t)}" for t in RAW_TABLES]
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement for latest_views: current row per key of every raw table.
+LATEST_VIEWS_SQL = _latest_views_sql()
+
+# DuckDB statement for changed_keys: keys of raw_contact with a version past 2026-06-30T00:00:00Z.
+CHANGED_KEYS_SQL = f"""
+SELECT substr({Q.t('Id')}, 1, 18) AS record_id, max({Q.ts('SystemModstamp')}) AS newest_stamp,
+       count(*) FILTER (WHERE {Q.ts('SystemModstamp')} > TIMESTAMP '2026-06-30 00:00:00') AS changed_versions
+FROM raw_contact WHERE nullif({Q.t('Id')}, '') IS NOT NULL
+GROUP BY 1 HAVING changed_versions > 0
+"""
