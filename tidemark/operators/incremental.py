@@ -8,6 +8,7 @@ candidate at or below it is taken.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,10 +122,16 @@ class IncrementalRunner:
                 self.states[rid].done = False
 
     def call(self) -> dict[int, RuleState]:
-        """One runner call over every rule not yet finished."""
+        """One runner call over every rule not yet finished.
+
+        Objects are independent, so their batch boundaries and counts are
+        computed concurrently (Spark schedules jobs from several threads);
+        the ledger and state are then committed once for the whole call.
+        """
         self.call_no += 1
         now = F.current_timestamp()
         failures, scopes, result_rows = [], [], []
+        work = []
         for src, run in self.runs.items():
             by_cursor: dict[str | None, list[R.Compiled]] = {}
             for c in run.compiled:
@@ -138,30 +145,39 @@ class IncrementalRunner:
                     result_rows.append(st)
                     continue
                 by_cursor.setdefault(st.cursor, []).append(c)
-            for cursor, group in by_cursor.items():
-                batch = next_batch(run.current, cursor, self.max_rows)
-                if batch.empty:
-                    for c in group:
-                        st = self.states[c.rule.rule_id]
-                        st.calls += 1
-                        st.status, st.done, st.rows_checked, st.failed_count, st.behind = "CAUGHT_UP", True, 0, 0, 0
-                        result_rows.append(st)
-                    continue
-                sub = E.ObjectRun(run.object_name, src, batch.rows, group)
-                counts = {r.rule_id: (r.rows_checked, r.failed_count) for r in E.counts(sub, self.spark).collect()}
-                viol = E.violations([sub])
-                failures.append(viol)
-                gid = len(scopes)
-                scopes.append((batch.rows.select(F.lit(run.object_name).alias("object_name"),
-                                                 F.col(KEY).alias("record_id"), F.lit(gid).alias("_group")),
-                               [c.rule.rule_id for c in group]))
+            work += [(src, run, cursor, group) for cursor, group in by_cursor.items()]
+
+        def step(item):
+            src, run, cursor, group = item
+            batch = next_batch(run.current, cursor, self.max_rows)
+            if batch.empty:
+                return item, batch, None
+            sub = E.ObjectRun(run.object_name, src, batch.rows, group)
+            counts = {r.rule_id: (r.rows_checked, r.failed_count) for r in E.counts(sub, self.spark).collect()}
+            return item, batch, counts
+
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(work)))) as pool:
+            outcomes = list(pool.map(step, work))
+        for (src, run, cursor, group), batch, counts in outcomes:
+            if batch.empty:
                 for c in group:
                     st = self.states[c.rule.rule_id]
-                    checked, failed = counts[c.rule.rule_id]
                     st.calls += 1
-                    st.cursor, st.rows_checked, st.failed_count, st.behind = batch.boundary, checked, failed, batch.behind
-                    st.status = "BATCHED" if batch.behind > 0 else ("CAUGHT_UP" if failed == 0 else "FAIL")
+                    st.status, st.done, st.rows_checked, st.failed_count, st.behind = "CAUGHT_UP", True, 0, 0, 0
                     result_rows.append(st)
+                continue
+            failures.append(E.violations([E.ObjectRun(run.object_name, src, batch.rows, group)]))
+            gid = len(scopes)
+            scopes.append((batch.rows.select(F.lit(run.object_name).alias("object_name"),
+                                             F.col(KEY).alias("record_id"), F.lit(gid).alias("_group")),
+                           [c.rule.rule_id for c in group]))
+            for c in group:
+                st = self.states[c.rule.rule_id]
+                checked, failed = counts[c.rule.rule_id]
+                st.calls += 1
+                st.cursor, st.rows_checked, st.failed_count, st.behind = batch.boundary, checked, failed, batch.behind
+                st.status = "BATCHED" if batch.behind > 0 else ("CAUGHT_UP" if failed == 0 else "FAIL")
+                result_rows.append(st)
         self._commit(failures, scopes, now)
         self._append_results(result_rows)
         return self.states
@@ -178,11 +194,15 @@ class IncrementalRunner:
             groups = [(rid, g) for g, (_, rids) in enumerate(scopes) for rid in rids]
             ledger = L.update(ledger, viol, [rid for _, rids in scopes for rid in rids], self.call_no, now,
                               records=records, groups=groups)
-        if failures or self.ledger_store.head() is None:
-            self.ledger_store.commit(ledger, meta={"call": self.call_no})
         rows = [(s.rule_id, s.object_name, s.check_name, s.cursor, s.calls, s.status, s.rows_checked, s.failed_count,
                  s.error, self.signatures.get(s.rule_id)) for s in self.states.values()]
-        self.state_store.commit(self.spark.createDataFrame(rows, STATE_SCHEMA), meta={"call": self.call_no})
+        state = self.spark.createDataFrame(rows, STATE_SCHEMA)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [pool.submit(self.state_store.commit, state, None, {"call": self.call_no})]
+            if failures or self.ledger_store.head() is None:
+                jobs.append(pool.submit(self.ledger_store.commit, ledger, None, {"call": self.call_no}))
+            for j in jobs:
+                j.result()
 
     def _append_results(self, states: list[RuleState]) -> None:
         if not states:

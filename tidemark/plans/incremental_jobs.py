@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +36,19 @@ def stage_snapshots(spark: SparkSession, tables: dict[str, DataFrame], sources:
     Files then cover disjoint stamp ranges, so a batch filter past a cursor
     skips whole files through Parquet statistics.
     """
-    out = {}
-    for src in sorted(sources):
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+
+    def write(src: str) -> tuple[str, DataFrame]:
         raw = tables[src]
         store = SnapshotStore(spark, f"{work}/staging/{src}")
         cur = INC.with_batch_stamp(S.latest(raw, ObjectSpec.for_table(src, raw)))
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
         store.commit(cur.repartitionByRange(n, INC.BATCH_STAMP).sortWithinPartitions(INC.BATCH_STAMP).drop(
             INC.BATCH_STAMP))
-        out[src] = store.read()
-    return out
+        return src, store.read()
+
+    # Objects are independent; their snapshot jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(sources)))) as pool:
+        return dict(pool.map(write, sorted(sources)))
 
 
 def runner(spark: SparkSession, base: str, work: str, max_rows: int = 5000) -> INC.IncrementalRunner:

@@ -47,7 +47,7 @@ def lake_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """One row per raw table combining volume, duplicates, technical and rule failures and the gate."""
     tables = read_tables(spark, base, RAW_TABLES)
     dedup = _union([S.dedup_report(tables[t], ObjectSpec.for_table(t, tables[t])) for t in RAW_TABLES])
-    tech = rule_jobs.technical_checks(spark, base).groupBy("object_name").agg(
+    tech = rule_jobs.technical_results(spark, base).groupBy("object_name").agg(
         F.sum("failed_count").alias("technical_failures"))
     catalog, gate = _gate_by_table(spark, base, tables)
     _, _, runs = rule_jobs.catalog_runs(spark, base, tables=tables)

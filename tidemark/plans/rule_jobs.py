@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,19 +89,27 @@ def full_run(spark: SparkSession, runs: list[E.ObjectRun], work: str, run_id: in
     """
     now = F.current_timestamp()
     results = results or AppendTable(spark, f"{work}/results")
-    res = E.evaluate(runs, spark)
-    results.append(res.withColumn("checked_at", now).withColumn("run_id", F.lit(run_id).cast("bigint")))
-    written = results.read().where(F.col("run_id") == run_id).drop("run_id", "checked_at")
     ledger_store = ledger_store or SnapshotStore(spark, f"{work}/ledger")
-    prev = ledger_store.read()
-    if prev is None:
-        prev = L.empty_ledger(spark)
-    executed = [c.rule.rule_id for r in runs for c in r.good]
-    failures = E.violations(runs)
-    if failures is None:
-        failures = L.empty_ledger(spark).select(*E.VIOLATION_COLUMNS)
-    ledger_store.commit(L.update(prev, failures, executed, run_seq, now), meta={"run_id": run_id})
-    return written
+
+    def write_results() -> None:
+        res = E.evaluate(runs, spark)
+        results.append(res.withColumn("checked_at", now).withColumn("run_id", F.lit(run_id).cast("bigint")))
+
+    def write_ledger() -> None:
+        prev = ledger_store.read()
+        if prev is None:
+            prev = L.empty_ledger(spark)
+        executed = [c.rule.rule_id for r in runs for c in r.good]
+        failures = E.violations(runs)
+        if failures is None:
+            failures = L.empty_ledger(spark).select(*E.VIOLATION_COLUMNS)
+        ledger_store.commit(L.update(prev, failures, executed, run_seq, now), meta={"run_id": run_id})
+
+    # The results and the ledger are independent writes; Spark runs both jobs at once.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for f in [pool.submit(write_results), pool.submit(write_ledger)]:
+            f.result()
+    return results.read().where(F.col("run_id") == run_id).drop("run_id", "checked_at")
 
 
 def full_rule_run(spark: SparkSession, base: str) -> DataFrame:
@@ -230,7 +240,7 @@ def rule_status(spark: SparkSession, base: str, objects: tuple[str, ...] = ("cam
 # Checks expressed directly over current rows
 
 
-def technical_checks(spark: SparkSession, base: str) -> DataFrame:
+def technical_results(spark: SparkSession, base: str) -> DataFrame:
     """Technical checks per raw table, each table read once."""
     frames = []
     for t in RAW_TABLES:
@@ -242,6 +252,14 @@ def technical_checks(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def technical_checks(spark: SparkSession, base: str, run_id: int = 1) -> DataFrame:
+    """Technical checks per raw table, appended to the technical results under a run id."""
+    store = AppendTable(spark, f"{new_work_dir(spark, 'technical_checks')}/technical_results")
+    store.append(technical_results(spark, base).withColumn("checked_at", F.current_timestamp())
+                 .withColumn("run_id", F.lit(run_id).cast("bigint")))
+    return store.read().where(F.col("run_id") == run_id).drop("run_id", "checked_at")
+
+
 # Cross-object references: (child table, child column, parent table).
 REFERENCES = [
     ("raw_recurring_donation", "npe03__Contact__c", "raw_contact"),

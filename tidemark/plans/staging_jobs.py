@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from tidemark.functions import exprs as X
 from tidemark.operators import staging as S
 from tidemark.plans import sql_text as Q
 from tidemark.sources.lake import RAW_TABLES, object_name, read_table
+from tidemark.session import new_work_dir
 from tidemark.spec import ObjectSpec
+from tidemark.store import SnapshotStore, max_cursor
 
 # Curated column sets of the staging snapshots, in output order.
 CAMPAIGN_COLUMNS = ["Id", "Name", "ParentId", "Status", "StartDate", "EndDate", "CurrencyIsoCode", "IsActive",
@@ -28,10 +32,10 @@ def current_table(spark: SparkSession, base: str, table: str, columns: list[str]
     return S.latest(raw, ObjectSpec.for_table(table, raw), columns)
 
 
-def latest_summary(raw: DataFrame, table: str) -> DataFrame:
+def latest_summary(raw: DataFrame, table: str, current: DataFrame | None = None) -> DataFrame:
     """Current-row summary of one raw table: key, winner stamp, run id and version count."""
     spec = ObjectSpec.for_table(table, raw)
-    cur = S.latest(raw, spec, [c for c in (spec.id_col, spec.run_col) if c])
+    cur = current if current is not None else S.latest(raw, spec, [c for c in (spec.id_col, spec.run_col) if c])
     run = F.col(spec.run_col) if spec.run_col else F.lit(None).cast("bigint")
     return cur.select(
         F.lit(object_name(table)).alias("object_name"),
@@ -42,9 +46,28 @@ def latest_summary(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
+def write_current(spark: SparkSession, tables: dict[str, DataFrame], work: str) -> dict[str, DataFrame]:
+    """Write one current snapshot per raw table (all columns of the winning row), side by side.
+
+    Each snapshot is committed with its staging cursor, the newest parsable
+    stamp of the raw table.
+    """
+    def one(table: str) -> tuple[str, DataFrame]:
+        raw = tables[table]
+        spec = ObjectSpec.for_table(table, raw)
+        store = SnapshotStore(spark, f"{work}/{object_name(table)}")
+        store.commit(S.latest(raw, spec), cursor=max_cursor(raw.select(S.version_stamp(spec).alias("t")), "t"))
+        return table, store.read()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        return dict(pool.map(one, sorted(tables)))
+
+
 def latest_views(spark: SparkSession, base: str) -> DataFrame:
-    """Current live version of every record of every raw table."""
-    frames = [latest_summary(read_table(spark, base, t), t) for t in RAW_TABLES]
+    """Current live version of every record of every raw table, each kept as a snapshot."""
+    tables = {t: read_table(spark, base, t) for t in RAW_TABLES}
+    snaps = write_current(spark, tables, new_work_dir(spark, "latest_views"))
+    frames = [latest_summary(tables[t], t, snaps[t]) for t in RAW_TABLES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -52,8 +75,13 @@ def latest_views(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stage(spark: SparkSession, base: str, table: str, columns: list[str]) -> DataFrame:
+    """Curated staging snapshot, written with its cursor (newest parsable stamp) and read back."""
     raw = read_table(spark, base, table)
-    return S.staged(raw, ObjectSpec.for_table(table, raw), columns)
+    spec = ObjectSpec.for_table(table, raw)
+    store = SnapshotStore(spark, f"{new_work_dir(spark, 'staging')}/{object_name(table)}")
+    store.commit(S.staged(raw, spec, columns),
+                 cursor=max_cursor(raw.select(S.version_stamp(spec).alias("t")), "t"))
+    return store.read()
 
 
 def stage_campaign(spark: SparkSession, base: str) -> DataFrame:

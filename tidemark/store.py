@@ -50,6 +50,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._head: dict | None = None
 
     @property
     def log_path(self) -> str:
@@ -59,7 +60,13 @@ class SnapshotStore:
         return f"{self.root}/v={version:08d}"
 
     def head(self) -> dict | None:
-        """Newest commit: version, cursor and metadata, or None before the first commit."""
+        """Newest commit: version, cursor and metadata, or None before the first commit.
+
+        The commit log is read once per store object; later commits through the
+        same object keep the cached head current (one writer per store).
+        """
+        if self._head is not None:
+            return self._head
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
             row = log.orderBy(F.col("version").desc()).limit(1).collect()
@@ -68,7 +75,8 @@ class SnapshotStore:
         if not row:
             return None
         r = row[0]
-        return {"version": r.version, "cursor": r.cursor, "meta": json.loads(r.meta or "{}")}
+        self._head = {"version": r.version, "cursor": r.cursor, "meta": json.loads(r.meta or "{}")}
+        return self._head
 
     def read(self) -> DataFrame | None:
         h = self.head()
@@ -89,6 +97,7 @@ class SnapshotStore:
         out.write.mode("errorifexists").parquet(self.version_path(version))
         row = [(version, cursor, json.dumps(meta or {}, default=str), dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._head = {"version": version, "cursor": cursor, "meta": json.loads(row[0][2])}
         return version
 
 
