@@ -123,3 +123,15 @@ def test_row_rule_constructor(spark):
     rule = R.row_rule(1, "c", "raw_c", "WON", "Won", lambda: X.plain_decimal("Won") > X.plain_decimal("All"))
     runs = E.prepare([rule], {"raw_c": raw}, spark)
     assert [r.record_id for r in E.violations(runs).collect()] == [k[0]]
+
+
+def test_rule_failing_at_run_time_is_isolated(spark, tmp_path):
+    from tidemark.plans import rule_jobs
+
+    k = ids(2)
+    raw = raw_frame(spark, [{"Id": k[0], "Name": "12"}, {"Id": k[1], "Name": "abc"}])
+    rules = [R.custom_sql(1, "c", "raw_c", "STRICT_CAST", "Name", "CAST(Name AS INT) > 5"),
+             R.required(2, "c", "raw_c", "NAME", "Name")]
+    runs = E.prepare(rules, {"raw_c": raw}, spark)
+    res = {r.check_name: r.check_status for r in rule_jobs.full_run(spark, runs, str(tmp_path)).collect()}
+    assert res == {"STRICT_CAST": "ERROR", "NAME": "PASS"}

@@ -110,6 +110,26 @@ def counts(run: ObjectRun, spark: SparkSession, sample: DataFrame | None = None)
     return frame
 
 
+def isolate_failing_rules(runs: list[ObjectRun], spark: SparkSession) -> int:
+    """Run each rule on its own and mark those that fail at run time as errors.
+
+    Used after a fused job failed (for example an ANSI cast error inside a
+    user's SQL): the culprits become ERROR results and the other rules can be
+    fused again. Returns the number of rules marked.
+    """
+    marked = 0
+    for run in runs:
+        for c in run.good:
+            single = ObjectRun(run.object_name, run.source_view, run.current, [c])
+            try:
+                counts(single, spark).collect()
+            except Exception as exc:
+                c.error = f"rule failed at run time: {str(exc).splitlines()[0][:300]}"
+                c.fails, c.lookups = None, []
+                marked += 1
+    return marked
+
+
 def finish_results(raw: DataFrame) -> DataFrame:
     """Status and pass percentage from rows_checked / failed_count / error_message."""
     status = (F.when(F.col("error_message").isNotNull(), F.lit("ERROR"))

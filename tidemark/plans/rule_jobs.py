@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,10 +106,27 @@ def full_run(spark: SparkSession, runs: list[E.ObjectRun], work: str, run_id: in
             failures = L.empty_ledger(spark).select(*E.VIOLATION_COLUMNS)
         ledger_store.commit(L.update(prev, failures, executed, run_seq, now), meta={"run_id": run_id})
 
-    # The results and the ledger are independent writes; Spark runs both jobs at once.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        for f in [pool.submit(write_results), pool.submit(write_ledger)]:
-            f.result()
+    # Both writes read every object's current rows; keep them for the two jobs
+    # (spilling to disk when large) instead of reducing the raw versions twice.
+    held = [r.current.persist(StorageLevel.MEMORY_AND_DISK) for r in runs if r.current is not None]
+
+    def write_both() -> None:
+        # The results and the ledger are independent writes; Spark runs both jobs at once.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for f in [pool.submit(write_results), pool.submit(write_ledger)]:
+                f.result()
+
+    try:
+        try:
+            write_both()
+        except Exception:
+            # A rule failed while running; find it, report it as ERROR, run the rest.
+            if E.isolate_failing_rules(runs, spark) == 0:
+                raise
+            write_both()
+    finally:
+        for df in held:
+            df.unpersist()
     return results.read().where(F.col("run_id") == run_id).drop("run_id", "checked_at")
 
 
