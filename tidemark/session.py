@@ -29,14 +29,19 @@ def build_session(master: str | None = None, partitions: int = 8, app: str = "ti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder named by spark.checkpoint.dir; a private one only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """Shared folder named by spark.checkpoint.dir.
+
+    Only a local session without the setting gets a private temporary folder;
+    on a cluster the setting must name storage every executor can reach.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tidemark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
