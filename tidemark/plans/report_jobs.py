@@ -244,3 +244,46 @@ def campaign_hierarchy(spark: SparkSession, base: str, max_iterations: int = 10_
         F.col("id").alias("record_id"), "root_id", F.col("depth").cast("int"), "in_cycle",
         (size - 1).cast("bigint").alias("descendants"), hsum.cast("bigint").alias("hierarchy_sum"),
         F.col("reported").cast("bigint"), (hsum == F.col("reported")).alias("matches"))
+
+
+def _allocation_sql() -> str:
+    from tidemark.plans import sql_text as Q
+
+    gau = "npsp__General_Accounting_Unit__c"
+    return f"""
+WITH per AS (SELECT {Q.t(gau)} AS gau_id, count(*) AS allocations,
+                    coalesce(sum({Q.dec('npsp__Amount__c')}), 0) AS amount_total,
+                    count(*) FILTER (WHERE NOT {Q.blank('npsp__Amount__c')} AND {Q.dec('npsp__Amount__c')} IS NULL)
+                      AS unparsable
+             FROM {Q.current_rows('raw_item_allocation')} WHERE NOT {Q.blank(gau)} GROUP BY 1),
+funds AS (SELECT rk AS gau_id, {Q.dec('npsp__Total_Allocations__c')} AS reported_total FROM {Q.current_rows('raw_gau')})
+SELECT per.gau_id, allocations, amount_total, unparsable, funds.gau_id IS NOT NULL AS gau_found, reported_total,
+       amount_total - reported_total AS difference
+FROM per LEFT JOIN funds ON per.gau_id = funds.gau_id
+"""
+
+
+# DuckDB statement for allocation_gau_totals.
+ALLOCATION_GAU_TOTALS_SQL = _allocation_sql()
+
+
+def _funding_sql() -> str:
+    from tidemark.plans import sql_text as Q
+
+    amt = Q.dec("Deferred_Amount_in_GBP__c")
+    return f"""
+WITH sp AS (SELECT rk AS sponsorship_id, {Q.truthy('IsActive__c')} AS is_active FROM {Q.current_rows('raw_sponsorship')}),
+su AS (SELECT nullif({Q.t('Sponsorship__c')}, '') AS ref, {amt} AS amount FROM {Q.current_rows('raw_sponsorship_unit')}),
+matched AS (SELECT sp.sponsorship_id, count(su.ref) AS units, coalesce(sum(su.amount), 0) AS deferred_gbp,
+                   count(*) FILTER (WHERE su.amount < 0) AS negative_units, sp.is_active
+            FROM sp LEFT JOIN su ON su.ref = sp.sponsorship_id GROUP BY sp.sponsorship_id, sp.is_active)
+SELECT sponsorship_id, units, deferred_gbp, negative_units, is_active,
+       CASE WHEN is_active AND units = 0 THEN 'ACTIVE_NO_UNITS' ELSE 'OK' END AS flag FROM matched
+UNION ALL
+SELECT NULL, count(*), coalesce(sum(amount), 0), count(*) FILTER (WHERE amount < 0), NULL, 'UNMATCHED_UNITS'
+FROM su WHERE ref IS NULL OR ref NOT IN (SELECT sponsorship_id FROM sp)
+"""
+
+
+# DuckDB statement for sponsorship_funding_reconciliation.
+SPONSORSHIP_FUNDING_RECONCILIATION_SQL = _funding_sql()

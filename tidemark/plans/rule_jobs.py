@@ -501,3 +501,38 @@ SELECT u.rk AS record_id, d.sponsorship_id, d.deleted_versions
 FROM {Q.current_rows('raw_sponsorship_unit')} u JOIN del d ON {Q.t('u.Sponsorship__c')} = d.sponsorship_id
 WHERE NOT {Q.blank('u.Sponsorship__c')}
 """
+
+# Active card-paid recurring donations whose end date is before 2026-12-31.
+LAPSED_CARD_DONATIONS_SQL = f"""
+SELECT rk AS record_id, CAST({Q.ts('npsp__EndDate__c')} AS DATE) AS end_date,
+       {Q.dec('npe03__Amount__c')} AS amount, {Q.t('npe03__Contact__c')} AS contact_id
+FROM {Q.current_rows('raw_recurring_donation')}
+WHERE lower({Q.t('npsp__Status__c')}) = 'active' AND lower({Q.t('npsp__PaymentMethod__c')}) IN ('card', 'credit card')
+  AND CAST({Q.ts('npsp__EndDate__c')} AS DATE) < DATE '2026-12-31'
+"""
+
+_STATUS_KEY = "trim(replace(replace(replace(lower(Status), chr(9), ' '), '  ', ' '), '  ', ' '), ' ')"
+_STATUS_CLEAN = (f"CASE WHEN {_STATUS_KEY} IS NULL OR {_STATUS_KEY} = '' THEN 'Aborted' "
+                 f"WHEN {_STATUS_KEY} = 'in progress' THEN 'In Progress' WHEN {_STATUS_KEY} = 'completed' "
+                 f"THEN 'Completed' WHEN {_STATUS_KEY} = 'planned' THEN 'Planned' WHEN {_STATUS_KEY} = 'aborted' "
+                 f"THEN 'Aborted' ELSE {_STATUS_KEY} END")
+
+# The ten campaigns whose won amount exceeds the total by the most.
+TOP_EXCESS_CAMPAIGNS_SQL = f"""
+WITH hits AS (SELECT rk AS record_id, Name AS name, {Q.dec('AmountWonOpportunities')} AS won,
+                     {Q.dec('AmountAllOpportunities')} AS all_amount,
+                     {Q.dec('AmountWonOpportunities')} - {Q.dec('AmountAllOpportunities')} AS excess,
+                     {_STATUS_CLEAN} AS status_clean
+              FROM {_CUR_CAMPAIGN}
+              WHERE {Q.dec('AmountWonOpportunities')} > {Q.dec('AmountAllOpportunities')})
+SELECT CAST(row_number() OVER (ORDER BY excess DESC, record_id) AS INTEGER) AS rank, record_id, name, won,
+       all_amount, excess, status_clean
+FROM hits ORDER BY excess DESC, record_id LIMIT 10
+"""
+
+# External ids shared by two or more current contacts, with their sorted record ids.
+CONTACT_EXTERNAL_ID_DUPLICATES_SQL = f"""
+SELECT {Q.t('External_Id__c')} AS external_id, count(*) AS contacts, list(rk ORDER BY rk) AS record_ids
+FROM {Q.current_rows('raw_contact')} WHERE NOT {Q.blank('External_Id__c')}
+GROUP BY 1 HAVING count(*) > 1
+"""

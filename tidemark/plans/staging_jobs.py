@@ -174,3 +174,21 @@ SELECT substr({Q.t('Id')}, 1, 18) AS record_id, max({Q.ts('SystemModstamp')}) AS
 FROM raw_contact WHERE nullif({Q.t('Id')}, '') IS NOT NULL
 GROUP BY 1 HAVING changed_versions > 0
 """
+
+
+def _dedup_report_sql() -> str:
+    parts = []
+    for t in RAW_TABLES:
+        key = f"substr(nullif({Q.t('Id')}, ''), 1, 18)"
+        parts.append(f"""SELECT '{object_name(t)}' AS object_name, (SELECT count(*) FROM {t}) AS raw_rows,
+  sum(n_live) AS live_rows, count(*) FILTER (WHERE n_live > 0) AS distinct_ids,
+  count(*) FILTER (WHERE n_live > 1) AS duplicated_ids, sum(n_live) - count(*) FILTER (WHERE n_live > 0) AS surplus_rows,
+  (SELECT count(*) FROM {Q.current_rows(t)}) AS staged_rows,
+  (SELECT count(*) FROM {t} WHERE {key} IS NULL) AS blank_id_rows
+FROM (SELECT {key} AS k, count(*) FILTER (WHERE NOT {Q.truthy('IsDeleted')}) AS n_live FROM {t}
+      WHERE {key} IS NOT NULL GROUP BY 1)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement for dedup_report.
+DEDUP_REPORT_SQL = _dedup_report_sql()
