@@ -45,12 +45,6 @@ def status_clean(key: Column) -> Column:
     return out.otherwise(key)
 
 
-def canonicalize(df: DataFrame, c: str = "Status") -> DataFrame:
-    key = status_key(c)
-    return df.withColumn("status_key", key).withColumn("status_clean", status_clean(F.col("status_key"))) \
-             .withColumn("status_known", status_known(F.col("status_key")))
-
-
 @dataclass(frozen=True)
 class CampaignCleanSpec:
     """Columns of the campaign clean layer."""

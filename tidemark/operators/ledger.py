@@ -99,13 +99,3 @@ def update(ledger: DataFrame, failures: DataFrame, rule_ids: list[int], run_seq:
     return history.select(*LEDGER_COLUMNS).unionByName(untouched.select(*LEDGER_COLUMNS)).unionByName(merged)
 
 
-def resolve_missing(ledger: DataFrame, live_keys: DataFrame, object_name: str, run_seq: int, now: Column) -> DataFrame:
-    """Resolve Open rows of an object whose record no longer has a current row (deleted)."""
-    is_target = (F.col("status") == OPEN) & (F.col("object_name") == object_name)
-    keep = ledger.where(~is_target)
-    target = ledger.where(is_target)
-    gone = target.join(live_keys.select(F.col("_key").alias("record_id")), "record_id", "left_anti")
-    alive = target.join(live_keys.select(F.col("_key").alias("record_id")), "record_id", "left_semi")
-    gone = gone.withColumn("status", F.lit(RESOLVED)).withColumn("resolved_run", F.lit(run_seq).cast("int")) \
-               .withColumn("resolved_at", now)
-    return keep.unionByName(alive.select(*LEDGER_COLUMNS)).unionByName(gone.select(*LEDGER_COLUMNS))

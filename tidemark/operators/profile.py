@@ -8,11 +8,9 @@ two-stage aggregate as a 5-column one, and no column gets a scan of its own.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, NumericType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType, TimestampType
 
 from tidemark.functions import exprs as X
 
@@ -212,5 +210,3 @@ def value_distribution(df: DataFrame, columns: list[str]) -> DataFrame:
         .alias("pct"))
 
 
-def safe_name(name: str) -> str:
-    return re.sub(r"[^0-9A-Za-z_]", "_", name)

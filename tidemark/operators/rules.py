@@ -180,17 +180,6 @@ def rules_from_catalog(catalog: DataFrame) -> list[Rule]:
     ]
 
 
-def catalog_frame(spark: SparkSession, rules: list[Rule]) -> DataFrame:
-    """Rule metadata as a DataFrame (rule_id, object_name, source_view, check_name, severity, is_active)."""
-    schema = "rule_id bigint, object_name string, source_view string, check_name string, check_type string, " \
-             "target_column string, severity string, is_active boolean"
-    return spark.createDataFrame(
-        [(r.rule_id, r.object_name, r.source_view, r.check_name, r.check_type, r.target_column, r.severity,
-          r.is_active) for r in rules],
-        schema,
-    )
-
-
 # ---------------------------------------------------------------------------
 # Compilation
 

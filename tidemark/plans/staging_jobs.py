@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import exprs as X
 from tidemark.operators import staging as S
 from tidemark.plans import sql_text as Q
 from tidemark.sources.lake import RAW_TABLES, object_name, read_table
@@ -27,11 +26,6 @@ RECURRING_DONATION_COLUMNS = ["Id", "npe03__Contact__c", "npe03__Amount__c", "np
                               "Number_of_Failed_Payments__c", "SystemModstamp"]
 
 
-def current_table(spark: SparkSession, base: str, table: str, columns: list[str] | None = None) -> DataFrame:
-    raw = read_table(spark, base, table)
-    return S.latest(raw, ObjectSpec.for_table(table, raw), columns)
-
-
 def latest_summary(raw: DataFrame, table: str, current: DataFrame | None = None) -> DataFrame:
     """Current-row summary of one raw table: key, winner stamp, run id and version count."""
     spec = ObjectSpec.for_table(table, raw)
@@ -153,11 +147,6 @@ def latest_with_raw_evidence(spark: SparkSession, base: str, table: str = "raw_r
     )
 
 
-def staging_cursor(df: DataFrame, spec: ObjectSpec) -> DataFrame:
-    """Staging cursor: max parsable stamp over all raw rows."""
-    return df.agg(F.max(X.iso_timestamp(spec.ts_col)).alias("cursor"))
-
-
 def _latest_views_sql() -> str:
     parts = [f"SELECT '{object_name(t)}' AS object_name, rk AS record_id, vts AS version_stamp, "
              f"_etl_run_id AS etl_run_id, versions FROM {Q.current_rows(t)}" for t in RAW_TABLES]
