@@ -90,3 +90,20 @@ def rule_progress(spark: SparkSession, base: str, max_rows: int = 5000) -> DataF
     data = [(o, v["caught_up"], v["batched"], v["failing"], v["errored"], v["behind"]) for o, v in sorted(rows.items())]
     return spark.createDataFrame(data, "object_name string, caught_up bigint, batched bigint, failing bigint, "
                                        "errored bigint, rows_behind bigint")
+
+
+def _batch_window_sql() -> str:
+    from tidemark.plans import sql_text as Q
+
+    return f"""
+WITH cand AS (SELECT rk, coalesce(vts, TIMESTAMP '0001-01-01 00:00:00') AS stamp
+              FROM {Q.current_rows('raw_sponsorship_unit')}
+              WHERE coalesce(vts, TIMESTAMP '0001-01-01 00:00:00') > TIMESTAMP '2025-01-01 00:00:00'),
+b AS (SELECT max(stamp) AS boundary FROM (SELECT stamp FROM cand ORDER BY stamp LIMIT 1000)),
+behind AS (SELECT count(*) AS rows_behind FROM cand, b WHERE cand.stamp > b.boundary)
+SELECT rk AS record_id, stamp, boundary AS new_cursor, rows_behind FROM cand, b, behind WHERE stamp <= boundary
+"""
+
+
+# DuckDB statement for rule_batch_window (cursor 2025-01-01T00:00:00Z, 1000 rows).
+RULE_BATCH_WINDOW_SQL = _batch_window_sql()
