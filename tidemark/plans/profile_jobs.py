@@ -169,3 +169,29 @@ FROM v GROUP BY 1, 2
 
 # DuckDB statement for value_distribution.
 VALUE_DISTRIBUTION_SQL = _value_distribution_sql()
+
+# DuckDB statement for null_analysis over raw_contact (cells unpivoted as text, NULLs kept).
+NULL_ANALYSIS_SQL = """
+WITH cols AS (SELECT column_name, ordinal_position AS ordinal,
+                     CASE WHEN data_type = 'VARCHAR' THEN 'string' WHEN data_type = 'BIGINT' THEN 'bigint'
+                          WHEN data_type LIKE 'TIMESTAMP%' THEN 'timestamp' ELSE lower(data_type) END AS data_type
+              FROM information_schema.columns WHERE table_name = 'raw_contact'),
+cells AS (SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_contact)
+          UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+per AS (SELECT column_name, count(*) AS total_rows, count(DISTINCT v) AS distinct_values,
+               count(*) FILTER (WHERE v IS NULL) AS nulls, count(*) FILTER (WHERE trim(v, ' ') = '') AS empties
+        FROM cells GROUP BY 1),
+ids AS (SELECT count(DISTINCT Id) AS distinct_ids FROM raw_contact)
+SELECT 'raw_contact' AS source_table, CAST(cols.ordinal AS INTEGER) AS ordinal, cols.column_name, cols.data_type,
+       per.total_rows, ids.distinct_ids,
+       per.nulls + CASE WHEN cols.data_type = 'string' THEN per.empties ELSE 0 END AS null_empty_count,
+       round(100.0 * (per.nulls + CASE WHEN cols.data_type = 'string' THEN per.empties ELSE 0 END) / per.total_rows, 2)
+         AS null_pct,
+       per.distinct_values,
+       CASE WHEN per.nulls + CASE WHEN cols.data_type = 'string' THEN per.empties ELSE 0 END = 0 THEN 'clean'
+            WHEN round(100.0 * (per.nulls + CASE WHEN cols.data_type = 'string' THEN per.empties ELSE 0 END)
+                       / per.total_rows, 2) < 5 THEN 'low'
+            WHEN round(100.0 * (per.nulls + CASE WHEN cols.data_type = 'string' THEN per.empties ELSE 0 END)
+                       / per.total_rows, 2) < 30 THEN 'medium' ELSE 'high' END AS flag
+FROM cols JOIN per USING (column_name), ids
+"""
