@@ -40,6 +40,17 @@ def _order(spec: ObjectSpec, df: DataFrame) -> Column:
     return F.struct(F.col(STAMP).alias("s"), run.alias("r"), ext.alias("e"), row_hash.alias("h"))
 
 
+def needed_columns(spec: ObjectSpec, columns: list[str]) -> list[str]:
+    """Columns a reduction returns: the chosen ones plus the delete flag and run id."""
+    return list(dict.fromkeys(list(columns) + [c for c in (spec.deleted_col, spec.run_col) if c]))
+
+
+def tie_break(spec: ObjectSpec, needed: list[str]) -> Column:
+    """Hash over the role columns and the returned columns, last in the version order."""
+    read = list(dict.fromkeys([c for c in (spec.id_col, spec.ts_col, spec.extracted_col) if c] + needed))
+    return F.expr("xxhash64(" + ", ".join(X._q(c) for c in read) + ")")
+
+
 def keyed(df: DataFrame, spec: ObjectSpec) -> DataFrame:
     """Rows with a usable id, with their key and parsed stamp."""
     return (
@@ -61,11 +72,13 @@ def newest_versions(df: DataFrame, spec: ObjectSpec, columns: list[str] | None =
     counts come from a separate narrow aggregate, also combined map-side.
     """
     cols = list(columns) if columns is not None else list(df.columns)
-    needed = list(dict.fromkeys(cols + [c for c in (spec.deleted_col, spec.run_col) if c]))
+    needed = needed_columns(spec, cols)
     run = F.col(spec.run_col) if spec.run_col else F.lit(None).cast("bigint")
     ext = F.col(spec.extracted_col) if spec.extracted_col else F.lit(None).cast("timestamp")
-    # A row hash breaks exact ties deterministically; identical rows give identical winners.
-    row_hash = F.expr("xxhash64(" + ", ".join(X._q(c) for c in df.columns) + ")")
+    # A hash of the columns read breaks exact ties deterministically; identical rows give
+    # identical winners. Hashing only what is read keeps Parquet column pruning intact, so
+    # a narrow reduction of a wide table reads a handful of columns, not all of them.
+    row_hash = tie_break(spec, needed)
     keyed_rows = df.where(X.present(spec.id_col)).select(
         X.record_key(spec.id_col).alias(KEY), version_stamp(spec).alias(STAMP), run.alias("_r"), ext.alias("_e"),
         row_hash.alias("_h"), *[F.col(c) for c in needed])

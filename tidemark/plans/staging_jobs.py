@@ -124,8 +124,9 @@ def latest_with_raw_evidence(spark: SparkSession, base: str, table: str = "raw_r
     """
     raw = read_table(spark, base, table)
     spec = ObjectSpec.for_table(table, raw)
-    left = S.latest(raw, spec, ["npsp__Status__c", "SystemModstamp", "_etl_run_id"])
-    row_hash = F.xxhash64(*[F.col(c) for c in raw.columns])
+    shown = ["npsp__Status__c", "SystemModstamp", "_etl_run_id"]
+    left = S.latest(raw, spec, shown)
+    row_hash = S.tie_break(spec, S.needed_columns(spec, shown))
     ranked = S.keyed(raw, spec).withColumn(
         "_rn",
         F.row_number().over(Window.partitionBy(S.KEY).orderBy(
