@@ -451,7 +451,11 @@ def _technical_sql() -> str:
         for name, cond in checks:
             parts.append(f"SELECT '{o}' AS object_name, '{name}' AS check_name, count(*) AS rows_checked, "
                          f"count(*) FILTER (WHERE {cond}) AS failed_count FROM {t}")
-    return "\nUNION ALL\n".join(parts)
+    body = "\nUNION ALL\n".join(parts)
+    return f"""SELECT object_name, check_name, rows_checked, failed_count,
+  CASE WHEN rows_checked > 0 THEN round(100.0 * failed_count / rows_checked, 4) END AS failed_pct,
+  CASE WHEN rows_checked = 0 THEN 'WARNING' WHEN failed_count > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM ({body})"""
 
 
 # Technical checks over all raw rows (counts only).
