@@ -50,6 +50,11 @@ class LedgerOnChange:
         self.spec = spec
         self.ledger = SnapshotStore(spark, ledger_root)
 
+    def last_batch(self) -> int:
+        """Last micro-batch whose ledger update is committed (-1 before the first)."""
+        head = self.ledger.head()
+        return -1 if head is None else int(head["meta"].get("batch_id", -1))
+
     def check(self, state: DataFrame, changed: DataFrame, batch_id: int) -> tuple[DataFrame, list[E.ObjectRun]]:
         current = current_from_state(state, self.spec).join(changed, KEY, "left_semi")
         runs = E.prepare(self.rules, self.tables, self.spark, current={self.spec.table: current})
@@ -80,6 +85,14 @@ class CurateOnChange(LedgerOnChange):
         self.alerts = SnapshotStore(spark, f"{work}/alerts")
         self.log = f"{work}/run_log"
 
+    def last_batch(self) -> int:
+        """Last micro-batch whose whole chain finished: its run-log row is written last."""
+        try:
+            v = self.spark.read.parquet(self.log).agg(F.max("batch_id")).first()[0]
+        except Exception:
+            return -1
+        return -1 if v is None else int(v)
+
     def __call__(self, state: DataFrame, changed: DataFrame, batch_id: int) -> None:
         current, _ = self.check(state, changed, batch_id)
         ledger = self.ledger.read()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import exprs as X
-from tidemark.operators.staging import KEY, STAMP, VERSIONS, version_stamp
+from tidemark.operators.staging import KEY, STAMP, VERSIONS, needed_columns, tie_break, version_stamp
 from tidemark.spec import ObjectSpec
 from tidemark.store import SnapshotStore
 
@@ -29,7 +29,8 @@ def versions_frame(raw: DataFrame, spec: ObjectSpec, raw_columns: list[str]) ->
     """Raw rows as weighted candidates: key, ordering fields, weight 1, and the raw columns."""
     run = F.col(spec.run_col) if spec.run_col else F.lit(None).cast("bigint")
     ext = F.col(spec.extracted_col) if spec.extracted_col else F.lit(None).cast("timestamp")
-    row_hash = F.expr("xxhash64(" + ", ".join(X._q(c) for c in raw_columns) + ")")
+    # Same tie-break as the batch reduction over all columns, so stream and batch agree on exact ties.
+    row_hash = tie_break(spec, needed_columns(spec, raw_columns))
     return raw.where(X.present(spec.id_col)).select(
         X.record_key(spec.id_col).alias(KEY), version_stamp(spec).alias(STAMP), run.alias("_r"), ext.alias("_e"),
         row_hash.alias("_h"), F.lit(1).cast("bigint").alias(VERSIONS), *[F.col(c) for c in raw_columns])
@@ -76,13 +77,20 @@ class LatestState:
         return -1 if head is None else int(head["meta"].get("batch_id", -1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.last_batch():
-            return
-        new_state, changed = merge(self.store.read(), versions_frame(batch, self.spec, self.raw_columns))
-        self.store.commit(new_state, meta={"batch_id": batch_id})
-        if self.on_change is not None:
-            state = self.store.read()
-            self.on_change(state, changed, batch_id)
+        candidates = versions_frame(batch, self.spec, self.raw_columns)
+        if batch_id > self.last_batch():
+            new_state, changed = merge(self.store.read(), candidates)
+            self.store.commit(new_state, meta={"batch_id": batch_id})
+        else:
+            # Replayed after a restart: the state already holds this batch.
+            changed = candidates.select(KEY).distinct()
+        if self.on_change is not None and self._downstream_behind(batch_id):
+            self.on_change(self.store.read(), changed, batch_id)
+
+    def _downstream_behind(self, batch_id: int) -> bool:
+        """Whether the follow-up work has not committed this batch yet (it may have failed before)."""
+        done = getattr(self.on_change, "last_batch", None)
+        return True if done is None else done() < batch_id
 
 
 def run_file_stream(spark: SparkSession, source_dir: str, schema, handler, checkpoint: str,
