@@ -8,6 +8,7 @@ object is read once no matter how many rules it has.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -48,16 +49,41 @@ class ObjectRun:
         return R.apply_lookups(self.current, self.good)
 
 
-def current_rows(tables: Mapping[str, DataFrame], source_view: str) -> DataFrame | None:
+def current_rows(tables: Mapping[str, DataFrame], source_view: str,
+                 columns: list[str] | None = None) -> DataFrame | None:
     raw = tables.get(source_view)
     if raw is None:
         return None
-    return latest(raw, ObjectSpec.for_table(source_view, raw))
+    return latest(raw, ObjectSpec.for_table(source_view, raw), columns)
+
+
+_WORD = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+
+def columns_for(rules: list[R.Rule], schema_columns: list[str]) -> list[str] | None:
+    """Columns the rules can touch, so the current-row reduction reads only those.
+
+    Catalog SQL is matched word by word against the table's column names (an
+    over-approximation: any word that names a column is kept). A typed
+    predicate rule without declared columns needs every column (None).
+    """
+    by_lower = {c.lower(): c for c in schema_columns}
+    keep: set[str] = set()
+    for r in rules:
+        if r.check_type == R.ROW_PREDICATE and not r.columns:
+            return None
+        words = [r.target_column or "", *r.columns, *_WORD.findall(r.definition or "")]
+        keep |= {by_lower[w.lower()] for w in words if w and w.lower() in by_lower}
+    return [c for c in schema_columns if c in keep]
 
 
 def prepare(rules: list[R.Rule], tables: Mapping[str, DataFrame], spark: SparkSession | None = None,
-            current: Mapping[str, DataFrame] | None = None) -> list[ObjectRun]:
-    """Group active rules by source table and compile them against its current rows."""
+            current: Mapping[str, DataFrame] | None = None, keep: list[str] | None = None) -> list[ObjectRun]:
+    """Group active rules by source table and compile them against its current rows.
+
+    Unless ``current`` supplies them, current rows are reduced from the raw
+    table keeping only the columns the rules touch, plus ``keep``.
+    """
     by_source: dict[tuple[str, str], list[R.Rule]] = {}
     for r in rules:
         if r.is_active:
@@ -65,8 +91,11 @@ def prepare(rules: list[R.Rule], tables: Mapping[str, DataFrame], spark: SparkSe
     runs = []
     for (obj, src), rs in sorted(by_source.items()):
         cur = (current or {}).get(src)
-        if cur is None:
-            cur = current_rows(tables, src)
+        if cur is None and src in tables:
+            cols = columns_for(rs, tables[src].columns)
+            if cols is not None and keep:
+                cols = cols + [c for c in keep if c in tables[src].columns and c not in cols]
+            cur = current_rows(tables, src, cols)
         if cur is None:
             compiled = [R.Compiled(r, error=f"table not found: {src}") for r in rs]
             cur = None

@@ -142,11 +142,13 @@ def parent_not_deleted(rule_id: int, obj: str, table: str, name: str, c: str, pa
 
 
 def row_rule(rule_id: int, obj: str, table: str, name: str, target: str | None,
-             predicate: Callable[[], Column], severity: str = "MEDIUM", full_scan: bool = False) -> Rule:
+             predicate: Callable[[], Column], severity: str = "MEDIUM", full_scan: bool = False,
+             columns: tuple[str, ...] = ()) -> Rule:
     """Any boolean row predicate (comparisons, ranges, allowed values, patterns,
-    conditional requirements, contradictions, clock-based checks)."""
+    conditional requirements, contradictions, clock-based checks). ``columns``
+    names what the predicate reads; without it every column is kept."""
     return Rule(rule_id, obj, table, name, ROW_PREDICATE, target, severity, predicate=predicate,
-                full_scan=full_scan)
+                full_scan=full_scan, columns=tuple(columns))
 
 
 def custom_sql(rule_id: int, obj: str, table: str, name: str, target: str | None, definition: str,

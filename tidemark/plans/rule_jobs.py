@@ -29,10 +29,11 @@ def campaign_core_rules() -> list[R.Rule]:
         R.valid_id(2, o, t, "CAM-002", "Id", severity="CRITICAL"),
         R.required(3, o, t, "CAM-003", "Name", severity="HIGH"),
         R.row_rule(5, o, t, "CAM-005", "StartDate",
-                   lambda: X.iso_timestamp("StartDate") > X.iso_timestamp("EndDate"), severity="HIGH"),
+                   lambda: X.iso_timestamp("StartDate") > X.iso_timestamp("EndDate"), severity="HIGH",
+                   columns=("StartDate", "EndDate")),
         R.row_rule(8, o, t, "CAM-008", "AmountWonOpportunities",
                    lambda: X.plain_decimal("AmountWonOpportunities") > X.plain_decimal("AmountAllOpportunities"),
-                   severity="MEDIUM"),
+                   severity="MEDIUM", columns=("AmountWonOpportunities", "AmountAllOpportunities")),
     ]
 
 
@@ -49,12 +50,13 @@ def load_catalog(spark: SparkSession, base: str) -> tuple[DataFrame, list[R.Rule
 
 
 def catalog_runs(spark: SparkSession, base: str, objects: set[str] | None = None,
-                 tables: dict[str, DataFrame] | None = None) -> tuple[DataFrame, list[R.Rule], list[E.ObjectRun]]:
+                 tables: dict[str, DataFrame] | None = None,
+                 keep: list[str] | None = None) -> tuple[DataFrame, list[R.Rule], list[E.ObjectRun]]:
     catalog, rules = load_catalog(spark, base)
     if objects is not None:
         rules = [r for r in rules if r.object_name in objects]
     tables = tables or read_tables(spark, base, RAW_TABLES)
-    return catalog, rules, E.prepare(rules, tables, spark)
+    return catalog, rules, E.prepare(rules, tables, spark, keep=keep)
 
 
 def rule_results(spark: SparkSession, base: str) -> DataFrame:
@@ -194,7 +196,7 @@ def worst_records(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 def failures_per_year(spark: SparkSession, base: str) -> DataFrame:
     """Recurring-donation rule failures by the year the donation started."""
-    _, _, runs = catalog_runs(spark, base, objects={"recurring_donation"})
+    _, _, runs = catalog_runs(spark, base, objects={"recurring_donation"}, keep=["npsp__StartDate__c"])
     viol = E.violations(runs, extra=["npsp__StartDate__c"])
     v = viol.withColumn("start_year", F.year(X.iso_date("npsp__StartDate__c")).cast("int"))
     per = v.groupBy("check_name", "start_year").agg(F.count(F.lit(1)).alias("failures"))
