@@ -62,3 +62,11 @@ def test_staging_refresh_equals_full_rebuild_and_rerun_is_a_no_op(spark):
     again = INC.refresh_latest(store, all_rows, SPEC)
     assert again["deleted"] == 0 and again["inserted"] == 0
     assert rows_of(store.read(), S.KEY, "Name") == rows_of(full, S.KEY, "Name")
+
+
+def test_incremental_runner_matches_full_run_on_the_lake(spark, lake):
+    from tidemark.plans import incremental_jobs, rule_jobs
+
+    inc = {r.rule_id: r.open_exceptions for r in incremental_jobs.incremental_rule_run(spark, lake).collect()}
+    full = {r.rule_id: r.failed_count for r in rule_jobs.full_rule_run(spark, lake).collect()}
+    assert inc == full

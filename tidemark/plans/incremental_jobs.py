@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import evaluate as E
 from tidemark.operators import incremental as INC
 from tidemark.operators import ledger as L
 from tidemark.operators import staging as S
@@ -30,18 +31,21 @@ def rule_batch_window(spark: SparkSession, base: str, table: str = "raw_sponsors
 
 
 def stage_snapshots(spark: SparkSession, tables: dict[str, DataFrame], sources: set[str], work: str,
-                    partitions: int | None = None) -> dict[str, DataFrame]:
+                    partitions: int | None = None,
+                    columns: dict[str, list[str] | None] | None = None) -> dict[str, DataFrame]:
     """Write the current rows of each source once, range-partitioned by batch stamp.
 
     Files then cover disjoint stamp ranges, so a batch filter past a cursor
-    skips whole files through Parquet statistics.
+    skips whole files through Parquet statistics. ``columns`` limits each
+    snapshot to the columns its consumers need (None keeps all).
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
 
     def write(src: str) -> tuple[str, DataFrame]:
         raw = tables[src]
         store = SnapshotStore(spark, f"{work}/staging/{src}")
-        cur = INC.with_batch_stamp(S.latest(raw, ObjectSpec.for_table(src, raw)))
+        cols = (columns or {}).get(src)
+        cur = INC.with_batch_stamp(S.latest(raw, ObjectSpec.for_table(src, raw), cols))
         store.commit(cur.repartitionByRange(n, INC.BATCH_STAMP).sortWithinPartitions(INC.BATCH_STAMP).drop(
             INC.BATCH_STAMP))
         return src, store.read()
@@ -55,7 +59,9 @@ def runner(spark: SparkSession, base: str, work: str, max_rows: int = 5000) -> I
     catalog, rules = rule_jobs.load_catalog(spark, base)
     tables = read_tables(spark, base, RAW_TABLES)
     sources = {r.source_view for r in rules if r.is_active and r.source_view in tables}
-    current = stage_snapshots(spark, tables, sources, work)
+    needed = {src: E.columns_for([r for r in rules if r.is_active and r.source_view == src], tables[src].columns)
+              for src in sources}
+    current = stage_snapshots(spark, tables, sources, work, columns=needed)
     sigs = {r.rule_id: r.signature for r in catalog.select(
         "rule_id", catalog_jobs.rule_signature(catalog).alias("signature")).collect()}
     return INC.IncrementalRunner(spark, rules, tables, current, work, max_rows=max_rows, signatures=sigs)
