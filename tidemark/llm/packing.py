@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.frames import with_columns
-from tidemark.llm.token_files import TokenEncoder
+from tidemark.llm.token_files import shared_encoder
 
 #: Permitted sequence lengths in tokens.
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -70,11 +70,8 @@ def with_token_count(docs: DataFrame, tokenizer: str, text: str = "text", name:
     """Adds every whole text's number of tokens, with one end token; null texts hold only that."""
 
     def compute(batch: pa.RecordBatch) -> list:
-        nonlocal encoder
-        encoder = encoder or TokenEncoder(tokenizer, 0)
-        return [[len(codes) // 4 for codes in encoder.encode(batch.column(text))]]
+        return [[len(codes) // 4 for codes in shared_encoder(tokenizer, 0).encode(batch.column(text))]]
 
-    encoder = None
     return with_columns(docs, [T.StructField(name, T.LongType())], compute)
 
 

@@ -24,6 +24,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,12 @@ class TokenEncoder:
                 yield b"".join(map(known, words)) + self.end
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str, end_id: int) -> TokenEncoder:
+    """The encoder of this Python process, which keeps the words it knows from task to task."""
+    return TokenEncoder(tokenizer, end_id)
+
+
 def _level(values: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     more = values > 255
     ranks = np.concatenate([[0], np.cumsum(more)])[::STRIDE].astype("<u4")
@@ -154,7 +161,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = TokenEncoder(tokenizer, end_id), TaskContext.get().partitionId()
+        encoder, partition = shared_encoder(tokenizer, end_id), TaskContext.get().partitionId()
         ids, tokens, size, number = [], [], 0, 0
         for batch in batches:
             for key, codes in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
