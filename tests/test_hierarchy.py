@@ -19,3 +19,29 @@ def test_roots_depths_cycles_and_totals(spark, tmp_path):
         "E": (None, None, True, 2, 18), "F": (None, None, True, 2, 18), "G": (None, None, False, 0, 7),
     }
     assert out[ids["A"]].matches is True and out[ids["B"]].matches is None
+
+
+def _hierarchy(spark, folder, parents):
+    rows = [{"Id": f"701{i:012d}AAA", "ParentId": None if p is None else f"701{p:012d}AAA", "NumberOfOpportunities": "1",
+             "SystemModstamp": "2025-01-01"} for i, p in parents.items()]
+    raw_frame(spark, rows, ["ParentId", "NumberOfOpportunities", "HierarchyNumberOfOpportunities"]) \
+        .write.parquet(f"{folder}/raw_campaign.parquet")
+    return {int(r.record_id[3:15]): r for r in report_jobs.campaign_hierarchy(spark, str(folder)).collect()}
+
+
+def test_long_chain_and_wide_root(spark, tmp_path):
+    chain = {i: i - 1 if i else None for i in range(37)}
+    wide = {i: 100 for i in range(101, 160)} | {100: None}
+    out = _hierarchy(spark, tmp_path, chain | wide)
+    assert all((out[i].depth, out[i].descendants, out[i].hierarchy_sum) == (i, 36 - i, 37 - i) for i in chain)
+    assert {out[i].root_id for i in chain} == {out[0].record_id}
+    assert out[100].descendants == 59 and out[130].depth == 1
+
+
+def test_long_ring_with_tails(spark, tmp_path):
+    ring = {i: (i + 1) % 11 for i in range(11)}
+    tails = {20: 3, 21: 20, 22: 21, 23: 22, 24: 23, 30: 7}
+    out = _hierarchy(spark, tmp_path, ring | tails)
+    assert {i for i, r in out.items() if r.in_cycle} == set(ring)
+    assert all((out[i].root_id, out[i].depth, out[i].descendants) == (None, None, 16) for i in ring)
+    assert [(out[i].root_id, out[i].depth, out[i].descendants) for i in (20, 24, 30)] == [(None, None, 4), (None, None, 0), (None, None, 0)]

@@ -70,3 +70,17 @@ def test_incremental_runner_matches_full_run_on_the_lake(spark, lake):
     inc = {r.rule_id: r.open_exceptions for r in incremental_jobs.incremental_rule_run(spark, lake).collect()}
     full = {r.rule_id: r.failed_count for r in rule_jobs.full_rule_run(spark, lake).collect()}
     assert inc == full
+
+
+def test_two_objects_over_one_table_both_finish_in_many_small_batches(spark):
+    k = keys(9)
+    raw = raw_frame(spark, [{"Id": i, "Name": "" if n % 2 else "x", "SystemModstamp": f"2025-01-{n + 1:02d}"} for n, i in enumerate(k)])
+    rules = [R.required(1, "first", "raw_c", "NAME", "Name"), R.required(2, "second", "raw_c", "NAME", "Name")]
+    run = INC.IncrementalRunner(spark, rules, {"raw_c": raw}, {"raw_c": S.latest(raw, SPEC)}, tempfile.mkdtemp(prefix="inc-"), max_rows=2)
+    run.call()
+    assert [run.states[i].behind for i in (1, 2)] == [7, 7]
+    run.call()
+    assert [run.states[i].behind for i in (1, 2)] == [5, 5]
+    run.run_until_caught_up()
+    opened = run.ledger_store.read().where(F.col("status") == L.OPEN).groupBy("object_name").count()
+    assert rows_of(opened, "object_name", "count") == [("first", 4), ("second", 4)]

@@ -54,7 +54,7 @@ def current_rows(tables: Mapping[str, DataFrame], source_view: str,
     raw = tables.get(source_view)
     if raw is None:
         return None
-    return latest(raw, ObjectSpec.for_table(source_view, raw), columns)
+    return latest(raw, ObjectSpec.for_table(source_view, raw), columns, versions=False)
 
 
 _WORD = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")

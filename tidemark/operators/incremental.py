@@ -35,19 +35,20 @@ def with_batch_stamp(current: DataFrame) -> DataFrame:
 class Batch:
     rows: DataFrame
     boundary: str | None
-    behind: int
+    behind: int | None
 
     @property
     def empty(self) -> bool:
         return self.boundary is None
 
 
-def next_batch(stamped: DataFrame, cursor: str | None, max_rows: int) -> Batch:
+def next_batch(stamped: DataFrame, cursor: str | None, max_rows: int, backlog: int | None = None) -> Batch:
     """Oldest ``max_rows`` candidates past the cursor, widened to every row tied with the last.
 
     Only two numbers reach the driver: the boundary stamp and the backlog.
     The boundary comes from an ordered limit, so each task forwards at most
-    ``max_rows`` stamps.
+    ``max_rows`` stamps. With a known ``backlog`` past the cursor, what stays
+    behind is left to the caller, who subtracts the rows of the batch.
     """
     cand = stamped if cursor is None else stamped.where(F.col(BATCH_STAMP) > cursor_lit(cursor))
     first_n = cand.select(BATCH_STAMP).orderBy(BATCH_STAMP).limit(max_rows)
@@ -55,7 +56,7 @@ def next_batch(stamped: DataFrame, cursor: str | None, max_rows: int) -> Batch:
     if boundary is None:
         return Batch(cand.limit(0), None, 0)
     b = cursor_lit(boundary)
-    behind = cand.where(F.col(BATCH_STAMP) > b).count()
+    behind = cand.where(F.col(BATCH_STAMP) > b).count() if backlog is None else None
     return Batch(cand.where(F.col(BATCH_STAMP) <= b), boundary, behind)
 
 
@@ -100,7 +101,8 @@ class IncrementalRunner:
         self.ledger_store = SnapshotStore(spark, f"{work}/ledger")
         self.results = AppendTable(spark, f"{work}/results", ("run_id",))
         self.states = self._load_states()
-        self.runs = {r.source_view: r for r in E.prepare(self.rules, tables, spark, current=self.current)}
+        self.runs = E.prepare(self.rules, tables, spark, current=self.current)
+        self.backlog: dict[tuple[int, str | None], int] = {}
         self.call_no = max([s.calls for s in self.states.values()] + [0])
 
     def _load_states(self) -> dict[int, RuleState]:
@@ -131,7 +133,7 @@ class IncrementalRunner:
         now = F.current_timestamp()
         failures, scopes, result_rows = [], [], []
         work = []
-        for src, run in self.runs.items():
+        for number, run in enumerate(self.runs):
             by_cursor: dict[str | None, list[R.Compiled]] = {}
             for c in run.compiled:
                 st = self.states[c.rule.rule_id]
@@ -144,20 +146,23 @@ class IncrementalRunner:
                     result_rows.append(st)
                     continue
                 by_cursor.setdefault(st.cursor, []).append(c)
-            work += [(src, run, cursor, group) for cursor, group in by_cursor.items()]
+            work += [(number, run, cursor, group) for cursor, group in by_cursor.items()]
 
         def step(item):
-            src, run, cursor, group = item
-            batch = next_batch(run.current, cursor, self.max_rows)
+            number, run, cursor, group = item
+            batch = next_batch(run.current, cursor, self.max_rows, self.backlog.get((number, cursor)))
             if batch.empty:
                 return item, batch, None
-            sub = E.ObjectRun(run.object_name, src, batch.rows, group)
+            sub = E.ObjectRun(run.object_name, run.source_view, batch.rows, group)
             counts = {r.rule_id: (r.rows_checked, r.failed_count) for r in E.counts(sub, self.spark).collect()}
+            if batch.behind is None:
+                batch.behind = self.backlog[number, cursor] - max(n for n, _ in counts.values())
+            self.backlog[number, batch.boundary] = batch.behind
             return item, batch, counts
 
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(work)))) as pool:
             outcomes = list(pool.map(step, work))
-        for (src, run, cursor, group), batch, counts in outcomes:
+        for (_, run, _, group), batch, counts in outcomes:
             if batch.empty:
                 for c in group:
                     st = self.states[c.rule.rule_id]
@@ -165,7 +170,7 @@ class IncrementalRunner:
                     st.status, st.done, st.rows_checked, st.failed_count, st.behind = "CAUGHT_UP", True, 0, 0, 0
                     result_rows.append(st)
                 continue
-            failures.append(E.violations([E.ObjectRun(run.object_name, src, batch.rows, group)]))
+            failures.append(E.violations([E.ObjectRun(run.object_name, run.source_view, batch.rows, group)]))
             gid = len(scopes)
             scopes.append((batch.rows.select(F.lit(run.object_name).alias("object_name"),
                                              F.col(KEY).alias("record_id"), F.lit(gid).alias("_group")),
@@ -213,10 +218,13 @@ class IncrementalRunner:
                                               "cursor string")
         self.results.append(df.withColumn("checked_at", F.current_timestamp()))
 
-    def run_until_caught_up(self, max_calls: int = 10_000) -> int:
-        """Call until every rule has finished (an empty batch, or an error); returns calls made."""
+    def run_until_caught_up(self) -> int:
+        """Call until every rule has finished (an empty batch, or an error); returns calls made.
+
+        Every call moves each unfinished rule's cursor forward, so this ends.
+        """
         made = 0
-        while made < max_calls and not all(s.done for s in self.states.values()):
+        while not all(s.done for s in self.states.values()):
             self.call()
             made += 1
         return made

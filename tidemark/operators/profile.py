@@ -29,6 +29,14 @@ def long_format(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.select(F.inline(cells))
 
 
+def _every_column(df: DataFrame, columns: list[str], per: DataFrame, counts: list[str]) -> DataFrame:
+    """One row per column even if the table has no rows; missing counts are 0."""
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    listed = df.sparkSession.createDataFrame([(df.columns.index(c) + 1, c, types[c]) for c in columns],
+                                             "ordinal int, column_name string, data_type string")
+    return listed.join(per.drop("ordinal"), "column_name", "left").fillna(0, counts)
+
+
 def null_profile(df: DataFrame, id_col: str = "Id") -> DataFrame:
     """Per column: rows, distinct ids, null-or-blank count and %, exact distinct values, flag.
 
@@ -37,16 +45,18 @@ def null_profile(df: DataFrame, id_col: str = "Id") -> DataFrame:
     """
     cells = long_format(df)
     null_empty = F.col("v").isNull() | (F.col("is_string") & (F.trim("v") == ""))
-    pairs = cells.groupBy("ordinal", "column_name", "data_type", "v").agg(
+    # Values are counted by their hash, so long texts never travel.
+    pairs = cells.groupBy("ordinal", "column_name", "data_type", F.sha2("v", 256).alias("v")).agg(
         F.count(F.lit(1)).alias("n"), F.max(null_empty).alias("ne"))
     per = pairs.groupBy("ordinal", "column_name", "data_type").agg(
         F.sum("n").alias("total_rows"), F.sum(F.when(F.col("ne"), F.col("n")).otherwise(0)).alias("null_empty_count"),
         F.count("v").alias("distinct_values"))
     # One row per column, so a window over the whole (schema-sized) result is cheap.
     ids = F.max(F.when(F.col("column_name") == id_col, F.col("distinct_values"))).over(Window.partitionBy())
-    per = per.withColumn("distinct_ids", ids)
+    per = _every_column(df, df.columns, per.withColumn("distinct_ids", ids).drop("data_type"),
+                        ["total_rows", "distinct_ids", "null_empty_count", "distinct_values"])
     pct = X.pct(F.col("null_empty_count"), F.col("total_rows"), 7, 2)
-    flag = (F.when(pct == 0, F.lit("clean")).when(pct < 5, F.lit("low")).when(pct < 30, F.lit("medium"))
+    flag = (F.when(F.coalesce(pct, F.lit(0)) == 0, F.lit("clean")).when(pct < 5, F.lit("low")).when(pct < 30, F.lit("medium"))
             .otherwise(F.lit("high")))
     return per.select(
         F.col("ordinal").cast("int"), "column_name", "data_type", F.col("total_rows").cast("bigint"),
@@ -58,7 +68,7 @@ def field_profile(df: DataFrame, columns: list[str], exact: bool = False) -> Dat
     """Per column: null, blank, populated, completeness, distinct populated values, lengths, flag.
 
     Distinct values are approximate (HyperLogLog, 2% relative error) unless
-    ``exact``; the flag uses the same count.
+    ``exact``; whether a column is constant is always exact.
     """
     cells = long_format(df, columns).withColumn("t", F.trim("v"))
     populated = F.col("v").isNotNull() & (F.col("t") != "")
@@ -69,7 +79,7 @@ def field_profile(df: DataFrame, columns: list[str], exact: bool = False) -> Dat
             F.sum(F.when(F.col("isnull"), F.col("n")).otherwise(0)).alias("null_count"),
             F.sum(F.when(~F.col("isnull") & F.col("pv").isNull(), F.col("n")).otherwise(0)).alias("blank_count"),
             F.sum(F.when(F.col("pv").isNotNull(), F.col("n")).otherwise(0)).alias("populated_count"),
-            F.count("pv").alias("distinct_count"),
+            F.count("pv").alias("distinct_count"), (F.min("pv") == F.max("pv")).alias("constant"),
             F.min(F.length("pv")).alias("min_length"), F.max(F.length("pv")).alias("max_length"))
     else:
         per = cells.groupBy("ordinal", "column_name").agg(
@@ -77,15 +87,17 @@ def field_profile(df: DataFrame, columns: list[str], exact: bool = False) -> Dat
             F.count_if(F.col("v").isNotNull() & (F.col("t") == "")).alias("blank_count"),
             F.count_if(populated).alias("populated_count"),
             F.approx_count_distinct(F.when(populated, F.col("t")), 0.02).alias("distinct_count"),
+            (F.min(F.when(populated, F.col("t"))) == F.max(F.when(populated, F.col("t")))).alias("constant"),
             F.min(F.when(populated, F.length("t"))).alias("min_length"),
             F.max(F.when(populated, F.length("t"))).alias("max_length"))
+    per = _every_column(df, columns, per, ["null_count", "blank_count", "populated_count", "distinct_count"])
     rows = F.col("null_count") + F.col("blank_count") + F.col("populated_count")
     comp = X.pct(F.col("populated_count"), rows, 12, 4)
     flag = (F.when(F.col("populated_count") == 0, F.lit("EMPTY"))
             .when(comp < 25, F.lit("VERY_LOW_COMPLETENESS"))
             .when(comp < 50, F.lit("LOW_COMPLETENESS"))
             .when(comp < 90, F.lit("REVIEW_COMPLETENESS"))
-            .when(F.col("distinct_count") == 1, F.lit("CONSTANT_VALUE"))
+            .when(F.col("constant"), F.lit("CONSTANT_VALUE"))
             .otherwise(F.lit("PROFILED")))
     return per.select(
         "ordinal", "column_name", F.col("null_count").cast("bigint"), F.col("blank_count").cast("bigint"),

@@ -28,16 +28,21 @@ def version_stamp(spec: ObjectSpec) -> Column:
     return X.iso_timestamp(spec.ts_col) if spec.ts_col else F.lit(None).cast("timestamp")
 
 
-def _order(spec: ObjectSpec, df: DataFrame) -> Column:
+def _order(spec: ObjectSpec) -> Column:
     """Ordering struct: larger is newer. NULL sorts below any value.
 
-    Expects the parsed stamp in ``_stamp``.
+    Expects the parsed stamp in ``_stamp``. Versions that tie here in full also
+    agree on the delete flag.
     """
     run = F.col(spec.run_col) if spec.run_col else F.lit(None).cast("bigint")
     ext = F.col(spec.extracted_col) if spec.extracted_col else F.lit(None).cast("timestamp")
-    # A row hash breaks exact ties deterministically; identical rows give identical winners.
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns if c != STAMP])
-    return F.struct(F.col(STAMP).alias("s"), run.alias("r"), ext.alias("e"), row_hash.alias("h"))
+    return F.struct(F.col(STAMP).alias("s"), run.alias("r"), ext.alias("e"), _role_hash(spec).alias("h"))
+
+
+def _role_hash(spec: ObjectSpec) -> Column:
+    """Hash of the columns every reduction reads: id, stamp, run, extraction time and delete flag."""
+    roles = [c for c in (spec.id_col, spec.ts_col, spec.run_col, spec.extracted_col, spec.deleted_col) if c]
+    return F.expr("xxhash64(" + ", ".join(X._q(c) for c in roles) + ")")
 
 
 def needed_columns(spec: ObjectSpec, columns: list[str]) -> list[str]:
@@ -46,9 +51,14 @@ def needed_columns(spec: ObjectSpec, columns: list[str]) -> list[str]:
 
 
 def tie_break(spec: ObjectSpec, needed: list[str]) -> Column:
-    """Hash over the role columns and the returned columns, last in the version order."""
-    read = list(dict.fromkeys([c for c in (spec.id_col, spec.ts_col, spec.extracted_col) if c] + needed))
-    return F.expr("xxhash64(" + ", ".join(X._q(c) for c in read) + ")")
+    """Last in the version order: a hash of the role columns, then one of the returned columns.
+
+    The first settles whether a tied record is live, so every query sees the same
+    set of current records whatever columns it asks for; the second only chooses
+    among versions that agree on all roles.
+    """
+    content = F.expr("xxhash64(" + ", ".join(X._q(c) for c in needed) + ")") if needed else F.lit(0).cast("bigint")
+    return F.struct(_role_hash(spec).alias("roles"), content.alias("content"))
 
 
 def keyed(df: DataFrame, spec: ObjectSpec) -> DataFrame:
@@ -60,11 +70,13 @@ def keyed(df: DataFrame, spec: ObjectSpec) -> DataFrame:
     )
 
 
-def newest_versions(df: DataFrame, spec: ObjectSpec, columns: list[str] | None = None) -> DataFrame:
+def newest_versions(df: DataFrame, spec: ObjectSpec, columns: list[str] | None = None,
+                    versions: bool = True) -> DataFrame:
     """Newest version of every key, deleted or not, with its version count.
 
     Returns the chosen columns (default: all) of the winning row, plus
-    ``_key``, ``_stamp`` (parsed stamp of the winner) and ``_versions``.
+    ``_key``, ``_stamp`` (parsed stamp of the winner) and, unless ``versions``
+    is off, ``_versions``. Without it the table is scanned once only.
 
     The winner is ``row_number() = 1`` over the key, which Spark plans with a
     per-partition group limit ahead of the shuffle, so each input partition
@@ -85,14 +97,16 @@ def newest_versions(df: DataFrame, spec: ObjectSpec, columns: list[str] | None =
     order = Window.partitionBy(KEY).orderBy(F.col(STAMP).desc_nulls_last(), F.col("_r").desc_nulls_last(),
                                             F.col("_e").desc_nulls_last(), F.col("_h").desc())
     winners = keyed_rows.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1)
+    if not versions:
+        return winners.select(KEY, *[F.col(c) for c in needed], STAMP)
     counts = (df.where(X.present(spec.id_col)).groupBy(X.record_key(spec.id_col).alias(KEY))
               .agg(F.count(F.lit(1)).alias(VERSIONS)))
     return winners.join(counts, KEY).select(KEY, VERSIONS, *[F.col(c) for c in needed], STAMP)
 
 
-def latest(df: DataFrame, spec: ObjectSpec, columns: list[str] | None = None) -> DataFrame:
+def latest(df: DataFrame, spec: ObjectSpec, columns: list[str] | None = None, versions: bool = True) -> DataFrame:
     """Current rows: the newest version per key, dropped when that version is soft-deleted."""
-    newest = newest_versions(df, spec, columns)
+    newest = newest_versions(df, spec, columns, versions)
     if spec.deleted_col:
         newest = newest.where(~X.truthy(spec.deleted_col))
     return newest
@@ -121,12 +135,9 @@ def changed_keys(df: DataFrame, spec: ObjectSpec, cursor: Column | None) -> Data
     ``changed_versions`` (versions above the cursor, repeats included).
     """
     k = keyed(df, spec)
-    above = F.lit(True) if cursor is None else (F.col(STAMP) > cursor)
-    return (
-        k.groupBy(KEY)
-        .agg(F.max(STAMP).alias("newest_stamp"), F.count_if(F.coalesce(above, F.lit(False))).alias("changed_versions"))
-        .where(F.col("changed_versions") > 0)
-    )
+    if cursor is not None:
+        k = k.where(F.col(STAMP) > cursor)  # the newest stamp of a changed key is above the cursor too
+    return k.groupBy(KEY).agg(F.max(STAMP).alias("newest_stamp"), F.count(F.lit(1)).alias("changed_versions"))
 
 
 def dedup_report(df: DataFrame, spec: ObjectSpec) -> DataFrame:
@@ -140,7 +151,7 @@ def dedup_report(df: DataFrame, spec: ObjectSpec) -> DataFrame:
     per_key = (
         stamped.groupBy(X.record_key(spec.id_col).alias(KEY))
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_live")).alias("live"),
-             F.max_by(F.col("_live"), _order(spec, stamped.drop("_live"))).alias("newest_live"))
+             F.max_by(F.col("_live"), _order(spec)).alias("newest_live"))
     )
     has_key = F.col(KEY).isNotNull()
     summary = per_key.agg(

@@ -23,7 +23,7 @@ def rule_batch_window(spark: SparkSession, base: str, table: str = "raw_sponsors
                       cursor: str = "2025-01-01T00:00:00Z", max_rows: int = 1000) -> DataFrame:
     """The next incremental batch of a rule: oldest rows past its cursor, ties never split."""
     raw = read_table(spark, base, table)
-    cur = INC.with_batch_stamp(S.latest(raw, ObjectSpec.for_table(table, raw), ["Id"]))
+    cur = INC.with_batch_stamp(S.latest(raw, ObjectSpec.for_table(table, raw), ["Id"], versions=False))
     batch = INC.next_batch(cur, cursor_from_iso(cursor) if cursor else None, max_rows)
     return batch.rows.select(F.col(KEY).alias("record_id"), F.col(INC.BATCH_STAMP).alias("stamp"),
                              cursor_lit(batch.boundary).alias("new_cursor"),
@@ -45,7 +45,7 @@ def stage_snapshots(spark: SparkSession, tables: dict[str, DataFrame], sources:
         raw = tables[src]
         store = SnapshotStore(spark, f"{work}/staging/{src}")
         cols = (columns or {}).get(src)
-        cur = INC.with_batch_stamp(S.latest(raw, ObjectSpec.for_table(src, raw), cols))
+        cur = INC.with_batch_stamp(S.latest(raw, ObjectSpec.for_table(src, raw), cols, versions=False))
         store.commit(cur.repartitionByRange(n, INC.BATCH_STAMP).sortWithinPartitions(INC.BATCH_STAMP).drop(
             INC.BATCH_STAMP))
         return src, store.read()

@@ -89,7 +89,7 @@ PICKLIST_COLUMNS = ["npsp__Status__c", "npe03__Installment_Period__c", "npsp__Pa
 def value_distribution(spark: SparkSession, base: str, table: str = "raw_recurring_donation") -> DataFrame:
     """Count of each trimmed value of picklist-like columns on current records."""
     raw = read_table(spark, base, table)
-    cur = S.latest(raw, ObjectSpec.for_table(table, raw), PICKLIST_COLUMNS)
+    cur = S.latest(raw, ObjectSpec.for_table(table, raw), PICKLIST_COLUMNS, versions=False)
     return P.value_distribution(cur, PICKLIST_COLUMNS)
 
 
@@ -104,8 +104,8 @@ def column_equivalence(spark: SparkSession, base: str) -> DataFrame:
     """How often column pairs agree, and whether a total equals the sum of its parts."""
     camp_raw = read_table(spark, base, "raw_campaign")
     gau_raw = read_table(spark, base, "raw_gau")
-    camp = S.latest(camp_raw, ObjectSpec.for_table("raw_campaign", camp_raw))
-    gau = S.latest(gau_raw, ObjectSpec.for_table("raw_gau", gau_raw))
+    camp = S.latest(camp_raw, ObjectSpec.for_table("raw_campaign", camp_raw), versions=False)
+    gau = S.latest(gau_raw, ObjectSpec.for_table("raw_gau", gau_raw), versions=False)
     def dec(c: str):
         return X.plain_decimal(c, 38, 10)
 

@@ -105,8 +105,8 @@ def allocation_gau_totals(spark: SparkSession, base: str) -> DataFrame:
     alloc_raw = read_table(spark, base, "raw_item_allocation")
     gau_raw = read_table(spark, base, "raw_gau")
     alloc = S.latest(alloc_raw, ObjectSpec.for_table("raw_item_allocation", alloc_raw),
-                     ["npsp__General_Accounting_Unit__c", "npsp__Amount__c"])
-    gau = S.latest(gau_raw, ObjectSpec.for_table("raw_gau", gau_raw), ["npsp__Total_Allocations__c"])
+                     ["npsp__General_Accounting_Unit__c", "npsp__Amount__c"], versions=False)
+    gau = S.latest(gau_raw, ObjectSpec.for_table("raw_gau", gau_raw), ["npsp__Total_Allocations__c"], versions=False)
     amount = X.plain_decimal("npsp__Amount__c")
     per = (alloc.where(X.present("npsp__General_Accounting_Unit__c"))
            .groupBy(X.trimmed("npsp__General_Accounting_Unit__c").alias("gau_id"))
@@ -125,9 +125,9 @@ def sponsorship_funding_reconciliation(spark: SparkSession, base: str) -> DataFr
     """Per current sponsorship: its units and deferred amounts; one extra row for unmatched units."""
     sp_raw = read_table(spark, base, "raw_sponsorship")
     su_raw = read_table(spark, base, "raw_sponsorship_unit")
-    sp = S.latest(sp_raw, ObjectSpec.for_table("raw_sponsorship", sp_raw), ["IsActive__c"])
+    sp = S.latest(sp_raw, ObjectSpec.for_table("raw_sponsorship", sp_raw), ["IsActive__c"], versions=False)
     su = S.latest(su_raw, ObjectSpec.for_table("raw_sponsorship_unit", su_raw),
-                  ["Sponsorship__c", "Deferred_Amount_in_GBP__c"])
+                  ["Sponsorship__c", "Deferred_Amount_in_GBP__c"], versions=False)
     amount = X.plain_decimal("Deferred_Amount_in_GBP__c")
     per = (su.groupBy(X.nz("Sponsorship__c").alias("_ref"))
            .agg(F.count(F.lit(1)).alias("units"), F.sum(amount).alias("_sum"),
@@ -157,92 +157,82 @@ def _reliable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def campaign_hierarchy(spark: SparkSession, base: str, max_iterations: int = 10_000) -> DataFrame:
+def _cycle_members(parents: DataFrame) -> DataFrame:
+    """(id, cycle) of every node that is its own ancestor; cycle is the smallest id on it.
+
+    ``parents`` has (id, parent). Each round doubles how far every node looks up.
+    Nodes above which the chain ends drop out; the ancestors that the others reach
+    narrow down to the cycles. A round that changes neither, nor any smallest id,
+    is the last, so their number follows the logarithm of the longest chain.
+    """
+    far = _reliable(parents.where(F.col("parent").isNotNull()).select(
+        "id", F.col("parent").alias("up"), F.least("id", "parent").alias("least")))
+    before = None
+    while True:
+        reached = far.select(F.col("up").alias("id")).distinct().join(far, "id")
+        now = (far.count(), *reached.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "least"))).first())
+        if now == before:
+            return reached.select("id", F.col("least").alias("cycle"))
+        before = now
+        above = far.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("least").alias("_least"))
+        far = _reliable(far.join(above, "up").select("id", F.col("_up").alias("up"), F.least("least", "_least").alias("least")))
+
+
+def _forest_totals(nodes: DataFrame) -> DataFrame:
+    """(id, top, depth, size, total) of a forest given as (id, parent, value).
+
+    ``size`` and ``total`` cover a node and everything below it. In round k each
+    node knows its ancestor 2^k steps up, or its root, and the totals of what lies
+    less than 2^k steps below; both double at once.
+    """
+    state = _reliable(nodes.select(
+        "id", F.coalesce("parent", "id").alias("top"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth"),
+        F.lit(1).cast("bigint").alias("size"), F.col("value").cast("bigint").alias("total")))
+    reach = 1
+    while True:
+        moving = state.where(F.col("depth") == reach)
+        if moving.isEmpty():
+            return state
+        below = moving.groupBy(F.col("top").alias("id")).agg(F.sum("size").alias("_size"), F.sum("total").alias("_total"))
+        above = state.select(F.col("id").alias("_id"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
+        steps = (F.col("top") == F.col("_id")) & (F.col("depth") == reach)
+        state = _reliable(state.join(above, steps, "left").join(below, "id", "left").select(
+            "id", F.coalesce("_top", "top").alias("top"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+            (F.col("size") + F.coalesce("_size", F.lit(0))).alias("size"),
+            (F.col("total") + F.coalesce("_total", F.lit(0))).alias("total")))
+        reach *= 2
+
+
+def campaign_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     """Walk campaign parent chains: root, depth, cycles, descendants and hierarchy totals.
 
-    Parents are current campaigns only. Cycle members are found by repeatedly
-    removing leaves (whatever survives lies on a cycle). Depth and root come
-    from a level-by-level walk down from the roots, and descendant totals from
-    a walk back up, both as joins per level; the cycle members then share the
-    totals of their whole component. Each step's state is checkpointed, so
-    the plan never grows with the depth of the hierarchy.
+    Parents are current campaigns only. Members of a cycle become roots of what
+    hangs below them, and share the totals of their whole cycle. All walks double
+    their distance each round, and each round's state is checkpointed, so neither
+    the plan nor the number of jobs grows with the depth of the hierarchy.
     """
     raw = read_table(spark, base, "raw_campaign")
     cur = S.latest(raw, ObjectSpec.for_table("raw_campaign", raw),
-                   ["ParentId", "NumberOfOpportunities", "HierarchyNumberOfOpportunities"])
+                   ["ParentId", "NumberOfOpportunities", "HierarchyNumberOfOpportunities"], versions=False)
     ids = cur.select(F.col(KEY).alias("_pid"))
     nodes = _reliable(cur.select(
         F.col(KEY).alias("id"), X.nz("ParentId").alias("_pref"),
-        F.coalesce(X.plain_integer("NumberOfOpportunities"), F.lit(0)).alias("opp"),
+        F.coalesce(X.plain_integer("NumberOfOpportunities"), F.lit(0)).alias("value"),
         X.plain_integer("HierarchyNumberOfOpportunities").alias("reported"))
         .join(ids, F.col("_pref") == F.col("_pid"), "left")
-        .select("id", F.col("_pid").alias("parent"), "opp", "reported"))
-
-    # Cycle members: peel leaves until nothing changes.
-    alive = nodes.select("id", "parent")
-    n_alive = alive.count()
-    for _ in range(max_iterations):
-        has_child = alive.where(F.col("parent").isNotNull()).select(F.col("parent").alias("id")).distinct()
-        nxt = _reliable(alive.join(has_child, "id", "left_semi"))
-        n = nxt.count()
-        alive = nxt
-        if n == n_alive:
-            break
-        n_alive = n
-    cyc = alive.select("id", F.lit(True).alias("in_cycle"))
-
-    # Forest: cycle members become roots of their tails.
-    forest = nodes.join(cyc, "id", "left").withColumn("in_cycle", F.coalesce("in_cycle", F.lit(False))) \
-        .withColumn("fparent", F.when(F.col("in_cycle"), F.lit(None)).otherwise(F.col("parent")))
-    frontier = _reliable(forest.where(F.col("fparent").isNull()).select(
-        "id", F.when(F.col("in_cycle"), F.lit(None)).otherwise(F.col("id")).alias("root_id"),
-        F.when(F.col("in_cycle"), F.lit(None)).otherwise(F.lit(0)).cast("int").alias("depth"),
-        F.lit(0).alias("level"), F.col("id").alias("froot")))
-    levels = frontier
-    for _ in range(max_iterations):
-        kids = forest.select("id", "fparent").join(
-            frontier.select(F.col("id").alias("fparent"), "root_id", "depth", "level", "froot"), "fparent")
-        nxt = _reliable(kids.select("id", "root_id", (F.col("depth") + 1).cast("int").alias("depth"),
-                                    (F.col("level") + 1).alias("level"), "froot"))
-        if nxt.count() == 0:
-            break
-        levels = _reliable(levels.unionByName(nxt))
-        frontier = nxt
-    placed = _reliable(forest.join(levels, "id"))
-
-    # Totals up the forest, deepest level first.
-    max_level = placed.agg(F.max("level")).first()[0] or 0
-    totals = _reliable(placed.select("id", "fparent", "level", F.lit(1).cast("bigint").alias("size"),
-                                     F.col("opp").cast("bigint").alias("sub_opp")))
-    for lvl in range(max_level, 0, -1):
-        up = (totals.where(F.col("level") == lvl).groupBy(F.col("fparent").alias("id"))
-              .agg(F.sum("size").alias("_s"), F.sum("sub_opp").alias("_o")))
-        totals = _reliable(totals.join(up, "id", "left").select(
-            "id", "fparent", "level", (F.col("size") + F.coalesce("_s", F.lit(0))).alias("size"),
-            (F.col("sub_opp") + F.coalesce("_o", F.lit(0))).alias("sub_opp")))
-
-    # Cycle members share their component's totals (component = forest root set of one cycle).
-    comp = cyc.select("id", F.col("id").alias("cid"))
-    parents = nodes.select("id", "parent")
-    for _ in range(max_iterations):
-        step = (comp.join(parents, "id").join(comp.select(F.col("id").alias("parent"), F.col("cid").alias("_pc")),
-                                              "parent")
-                .select("id", F.least("cid", "_pc").alias("cid")))
-        changed = step.join(comp.select("id", F.col("cid").alias("_old")), "id").where(F.col("cid") != F.col("_old"))
-        if changed.count() == 0:
-            break
-        comp = _reliable(step)
-    comp_tot = (totals.join(comp, "id").groupBy("cid")
-                .agg(F.sum("size").alias("_csize"), F.sum("sub_opp").alias("_copp")))
-    cyc_tot = comp.join(comp_tot, "cid").select("id", "_csize", "_copp")
-
-    out = placed.select("id", "root_id", "depth", "in_cycle", "reported").join(totals.select("id", "size", "sub_opp"),
-                                                                             "id").join(cyc_tot, "id", "left")
-    size = F.when(F.col("in_cycle"), F.col("_csize")).otherwise(F.col("size"))
-    hsum = F.when(F.col("in_cycle"), F.col("_copp")).otherwise(F.col("sub_opp"))
+        .select("id", F.col("_pid").alias("parent"), "value", "reported"))
+    cycles = _reliable(_cycle_members(nodes.select("id", "parent")))
+    placed = nodes.join(cycles, "id", "left")
+    forest = _forest_totals(placed.select("id", F.when(F.col("cycle").isNull(), F.col("parent")).alias("parent"), "value"))
+    shared = forest.join(cycles, "id").groupBy("cycle").agg(F.sum("size").alias("_size"), F.sum("total").alias("_total"))
+    hangs = cycles.select(F.col("id").alias("top"), F.lit(True).alias("_hangs"))
+    out = (placed.select("id", "cycle", "reported").join(forest, "id").join(shared, "cycle", "left").join(hangs, "top", "left"))
+    rooted = F.col("_hangs").isNull()
+    hsum = F.coalesce("_total", "total")
     return out.select(
-        F.col("id").alias("record_id"), "root_id", F.col("depth").cast("int"), "in_cycle",
-        (size - 1).cast("bigint").alias("descendants"), hsum.cast("bigint").alias("hierarchy_sum"),
+        F.col("id").alias("record_id"), F.when(rooted, F.col("top")).alias("root_id"),
+        F.when(rooted, F.col("depth")).cast("int").alias("depth"), F.col("cycle").isNotNull().alias("in_cycle"),
+        (F.coalesce("_size", "size") - 1).cast("bigint").alias("descendants"), hsum.cast("bigint").alias("hierarchy_sum"),
         F.col("reported").cast("bigint"), (hsum == F.col("reported")).alias("matches"))
 
 

@@ -303,7 +303,7 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     tables = read_tables(spark, base, RAW_TABLES)
     frames = []
     for child, col_name, parent in REFERENCES:
-        cur = S.latest(tables[child], ObjectSpec.for_table(child, tables[child]), [col_name])
+        cur = S.latest(tables[child], ObjectSpec.for_table(child, tables[child]), [col_name], versions=False)
         refs = (cur.where(X.present(col_name)).groupBy(X.trimmed(col_name).alias("ref"))
                 .agg(F.count(F.lit(1)).alias("n")))
         keys = tables[parent].where(F.col("Id").isNotNull()).select(X.trimmed("Id").alias("ref")).distinct() \
@@ -335,7 +335,7 @@ def shared_values(cur: DataFrame, value: Column) -> DataFrame:
 def duplicate_item_codes(spark: SparkSession, base: str) -> DataFrame:
     """Every current fund whose trimmed donation item code is shared, with its group size."""
     raw = read_table(spark, base, "raw_gau")
-    cur = S.latest(raw, ObjectSpec.for_table("raw_gau", raw), ["Donation_Item_Code__c"])
+    cur = S.latest(raw, ObjectSpec.for_table("raw_gau", raw), ["Donation_Item_Code__c"], versions=False)
     out = shared_values(cur, X.nz("Donation_Item_Code__c"))
     return out.select(F.col(KEY).alias("record_id"), F.col("_v").alias("code"), F.col("group_size").cast("bigint"))
 
@@ -343,7 +343,7 @@ def duplicate_item_codes(spark: SparkSession, base: str) -> DataFrame:
 def contact_external_id_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """External ids held by two or more current contacts, with their sorted record ids."""
     raw = read_table(spark, base, "raw_contact")
-    cur = S.latest(raw, ObjectSpec.for_table("raw_contact", raw), ["External_Id__c"])
+    cur = S.latest(raw, ObjectSpec.for_table("raw_contact", raw), ["External_Id__c"], versions=False)
     g = (cur.where(X.present("External_Id__c")).groupBy(X.trimmed("External_Id__c").alias("external_id"))
          .agg(F.count(F.lit(1)).alias("contacts"), F.sort_array(F.collect_list(KEY)).alias("record_ids")))
     return g.where(F.col("contacts") > 1).select("external_id", F.col("contacts").cast("bigint"), "record_ids")
@@ -353,7 +353,7 @@ def parent_deleted_units(spark: SparkSession, base: str) -> DataFrame:
     """Current sponsorship units whose parent sponsorship was soft-deleted in any raw version."""
     units = read_table(spark, base, "raw_sponsorship_unit")
     parents = read_table(spark, base, "raw_sponsorship")
-    cur = S.latest(units, ObjectSpec.for_table("raw_sponsorship_unit", units), ["Sponsorship__c"])
+    cur = S.latest(units, ObjectSpec.for_table("raw_sponsorship_unit", units), ["Sponsorship__c"], versions=False)
     deleted = (parents.where(X.truthy("IsDeleted") & F.col("Id").isNotNull())
                .groupBy(X.trimmed("Id").alias("sponsorship_id")).agg(F.count(F.lit(1)).alias("deleted_versions")))
     refs = cur.where(X.present("Sponsorship__c")).select(F.col(KEY).alias("record_id"),
@@ -365,7 +365,7 @@ def parent_deleted_units(spark: SparkSession, base: str) -> DataFrame:
 def expired_active_campaigns(spark: SparkSession, base: str, as_of: str = "2026-12-31") -> DataFrame:
     """Campaigns still flagged active although their end date has passed."""
     raw = read_table(spark, base, "raw_campaign")
-    cur = S.latest(raw, ObjectSpec.for_table("raw_campaign", raw), ["EndDate", "IsActive"])
+    cur = S.latest(raw, ObjectSpec.for_table("raw_campaign", raw), ["EndDate", "IsActive"], versions=False)
     end = X.iso_date("EndDate")
     day = F.lit(as_of).cast("date")
     return (cur.where((end < day) & X.is_on("IsActive"))
@@ -378,7 +378,7 @@ def lapsed_card_donations(spark: SparkSession, base: str, as_of: str = "2026-12-
     raw = read_table(spark, base, "raw_recurring_donation")
     cur = S.latest(raw, ObjectSpec.for_table("raw_recurring_donation", raw),
                    ["npsp__Status__c", "npsp__PaymentMethod__c", "npsp__EndDate__c", "npe03__Amount__c",
-                    "npe03__Contact__c"])
+                    "npe03__Contact__c"], versions=False)
     end = X.iso_date("npsp__EndDate__c")
     hit = ((X.folded("npsp__Status__c") == "active") & X.folded("npsp__PaymentMethod__c").isin("card", "credit card")
            & (end < F.lit(as_of).cast("date")))
@@ -391,7 +391,7 @@ def repeated_payment_failures(spark: SparkSession, base: str, threshold: int = 3
     """Recurring donations with three or more failed payments."""
     raw = read_table(spark, base, "raw_recurring_donation")
     cur = S.latest(raw, ObjectSpec.for_table("raw_recurring_donation", raw),
-                   ["Number_of_Failed_Payments__c", "npsp__Status__c", "npsp__PaymentMethod__c"])
+                   ["Number_of_Failed_Payments__c", "npsp__Status__c", "npsp__PaymentMethod__c"], versions=False)
     failed = X.plain_decimal("Number_of_Failed_Payments__c", 18, 4)
     return cur.where(failed >= threshold).select(
         F.col(KEY).alias("record_id"), failed.alias("failed_payments"),
@@ -406,7 +406,7 @@ def top_excess_campaigns(spark: SparkSession, base: str, k: int = 10) -> DataFra
 
     raw = read_table(spark, base, "raw_campaign")
     cur = S.latest(raw, ObjectSpec.for_table("raw_campaign", raw),
-                   ["Name", "Status", "AmountWonOpportunities", "AmountAllOpportunities"])
+                   ["Name", "Status", "AmountWonOpportunities", "AmountAllOpportunities"], versions=False)
     won = X.plain_decimal("AmountWonOpportunities")
     all_ = X.plain_decimal("AmountAllOpportunities")
     hits = cur.where(won > all_).select(

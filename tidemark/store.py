@@ -3,9 +3,10 @@
 Parquet has no MERGE, and a path being read must never be overwritten. A
 snapshot store therefore writes every new state to its own version folder and
 then appends one row to a small commit log naming that version and its
-cursor. Readers take the newest logged version. A crash between the two steps
-leaves an unlogged folder and the previous state current, so a snapshot and
-its cursor always change together. Writing a snapshot also cuts the lineage of
+cursor. Readers take the newest logged version. Every attempt writes to a folder of its own, named in the
+log, so a crash between the two steps leaves an unlogged folder, the previous
+state current and the next attempt free to commit; a snapshot and its cursor
+always change together. Writing a snapshot also cuts the lineage of
 the plans that built it, so later stages restart from files, not from
 recomputation, when an executor is lost.
 """
@@ -14,12 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "version bigint, cursor string, meta string, committed_at timestamp"
+LOG_SCHEMA = "version bigint, folder string, cursor string, meta string, committed_at timestamp"
 
 
 def max_cursor(df: DataFrame, column: str) -> str | None:
@@ -56,9 +58,6 @@ class SnapshotStore:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
     def head(self) -> dict | None:
         """Newest commit: version, cursor and metadata, or None before the first commit.
 
@@ -75,14 +74,14 @@ class SnapshotStore:
         if not row:
             return None
         r = row[0]
-        self._head = {"version": r.version, "cursor": r.cursor, "meta": json.loads(r.meta or "{}")}
+        self._head = {"version": r.version, "folder": r.folder, "cursor": r.cursor, "meta": json.loads(r.meta or "{}")}
         return self._head
 
     def read(self) -> DataFrame | None:
         h = self.head()
         if h is None:
             return None
-        return self.spark.read.parquet(self.version_path(h["version"]))
+        return self.spark.read.parquet(f"{self.root}/{h['folder']}")
 
     def cursor(self) -> str | None:
         h = self.head()
@@ -93,11 +92,12 @@ class SnapshotStore:
         """Write ``df`` as the next version, then log it with its cursor."""
         h = self.head()
         version = (h["version"] + 1) if h else 1
+        folder = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
         out = df.repartition(partitions) if partitions else df
-        out.write.mode("errorifexists").parquet(self.version_path(version))
-        row = [(version, cursor, json.dumps(meta or {}, default=str), dt.datetime.now(dt.timezone.utc))]
+        out.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        row = [(version, folder, cursor, json.dumps(meta or {}, default=str), dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._head = {"version": version, "cursor": cursor, "meta": json.loads(row[0][2])}
+        self._head = {"version": version, "folder": folder, "cursor": cursor, "meta": json.loads(row[0][3])}
         return version
 
 

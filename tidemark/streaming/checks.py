@@ -64,7 +64,8 @@ class LedgerOnChange:
         viol = E.violations(runs)
         if viol is None:
             viol = L.empty_ledger(self.spark).select(*E.VIOLATION_COLUMNS)
-        scope = changed.select(F.lit(self.spec.name).alias("object_name"), F.col(KEY).alias("record_id"))
+        names = sorted({r.object_name for r in self.rules}) or [self.spec.name]
+        scope = changed.select(F.explode(F.array(*map(F.lit, names))).alias("object_name"), F.col(KEY).alias("record_id"))
         executed = [c.rule.rule_id for r in runs for c in r.good]
         updated = L.update(prev, viol, executed, batch_id + 1, F.current_timestamp(), records=scope)
         self.ledger.commit(updated, meta={"batch_id": batch_id})
@@ -76,13 +77,17 @@ class LedgerOnChange:
 
 class CurateOnChange(LedgerOnChange):
     """The campaign chain per micro-batch: check and ledger, then, if the gate is open,
-    upsert the changed keys into the clean table and refresh their alerts."""
+    upsert the changed keys into the clean table and refresh their alerts.
+
+    Keys that change while the gate is shut wait, and are upserted when it opens.
+    """
 
     def __init__(self, spark: SparkSession, rules: list[R.Rule], tables: Mapping[str, DataFrame], spec: ObjectSpec,
                  work: str):
         super().__init__(spark, rules, tables, spec, f"{work}/ledger")
         self.clean = SnapshotStore(spark, f"{work}/clean")
         self.alerts = SnapshotStore(spark, f"{work}/alerts")
+        self.waiting = SnapshotStore(spark, f"{work}/waiting")
         self.log = f"{work}/run_log"
 
     def last_batch(self) -> int:
@@ -94,11 +99,16 @@ class CurateOnChange(LedgerOnChange):
         return -1 if v is None else int(v)
 
     def __call__(self, state: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        current, _ = self.check(state, changed, batch_id)
+        _, runs = self.check(state, changed, batch_id)
         ledger = self.ledger.read()
         open_crit = ledger.where((F.col("status") == L.OPEN) & (F.upper("severity") == "CRITICAL")).count()
-        gate_open = open_crit == 0
+        errored = any((c.rule.severity or "").upper() == "CRITICAL" for r in runs for c in r.errors)
+        gate_open = open_crit == 0 and not errored
         now = F.current_timestamp()
+        waiting = self.waiting.read()
+        if waiting is not None:
+            changed = changed.unionByName(waiting).distinct()
+        current = current_from_state(state, self.spec).join(changed, KEY, "left_semi")
         if gate_open:
             rows = C.clean_rows(current)
             prev = self.clean.read()
@@ -113,6 +123,8 @@ class CurateOnChange(LedgerOnChange):
                 out = kept.unionByName(upserts.select(*kept.columns))
             self.clean.commit(out, meta={"batch_id": batch_id})
             self.alerts.commit(C.sync_alerts(self.alerts.read(), current, changed, now), meta={"batch_id": batch_id})
+        if not gate_open or waiting is not None:
+            self.waiting.commit(changed.limit(0) if gate_open else changed, meta={"batch_id": batch_id})
         log = self.spark.createDataFrame(
             [(batch_id, self.spec.name, "OPEN" if gate_open else "BLOCKED", open_crit)],
             "batch_id bigint, object_name string, gate string, open_critical bigint")
