@@ -125,7 +125,11 @@ def _fit_chain(words: np.ndarray, text: np.ndarray, truth: np.ndarray, rounds: i
 
 
 def _features(chance: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    expected = np.bincount(text, chance, texts) + 0.02
+    """A constant, and how many toxic words each text has and what share they are, as logarithms.
+
+    Chances below a tenth count as none, or ordinary words would add up in very long texts.
+    """
+    expected = np.bincount(text, np.where(chance >= 0.1, chance, 0), texts) + 0.02
     return np.stack([np.ones(texts), np.log(expected), np.log(expected / (np.bincount(text, minlength=texts) + 5))], axis=1)
 
 
