@@ -34,9 +34,13 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def with_columns(df: DataFrame, fields: list[T.StructField], compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
-    """Adds columns that `compute` derives from each Arrow batch; columns of the same names are replaced."""
-    added = {f.name.lower() for f in fields}
+def with_columns(df: DataFrame, fields: list[T.StructField], compute: Callable[[pa.RecordBatch], list],
+                 without: tuple[str, ...] = ()) -> DataFrame:
+    """Adds columns that `compute` derives from each Arrow batch; columns of the same names are replaced.
+
+    Columns in `without` are read but not returned, which spares long texts the way back.
+    """
+    added = {name.lower() for name in (*(f.name for f in fields), *without)}
     kept = [f for f in df.schema.fields if f.name.lower() not in added]
     names = [f.name for f in kept]
     types = T.StructType(fields)

@@ -55,8 +55,8 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(votes * 2 > len(starts)).tobytes(), "big", signed=True)
 
 
-def with_fingerprint(docs: DataFrame, text: str, name: str, shingle_words: int = 3) -> DataFrame:
-    """Adds the fingerprint of `text` as a bigint column; null texts count as empty."""
+def fingerprinted(docs: DataFrame, text: str, name: str, shingle_words: int = 3) -> DataFrame:
+    """Replaces `text` by its fingerprint, a bigint column; null texts count as empty."""
 
     def compute(batch: pa.RecordBatch) -> list:
         return [[
@@ -64,7 +64,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, shingle_words: int =
             for block in text_blocks(batch.column(text)) for a, b in zip(block.edges[:-1], block.edges[1:])
         ]]
 
-    return with_columns(docs, [T.StructField(name, T.LongType())], compute)
+    return with_columns(docs, [T.StructField(name, T.LongType())], compute, without=(text,))
 
 
 def _cut(prints: np.ndarray, max_bits: int, rng: np.random.Generator) -> tuple[np.uint64, int] | None:
@@ -164,7 +164,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     results. Other columns are ignored, whatever their names.
     """
     own = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    prints = written(with_fingerprint(own, "text", "print", shingle_words).select("id", "print"), "fingerprints")
+    prints = written(fingerprinted(own, "text", "print", shingle_words), "fingerprints")
     classes = written(prints.groupBy("print").agg(F.min("id").alias("least")), "fingerprint-classes")
     components = link_fingerprints(classes, "print", max_bits).withColumnRenamed("node", "print")
     classes = classes.join(components, "print", "left").withColumn("component", F.coalesce("component", "print"))

@@ -66,13 +66,13 @@ def pack(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS) -> tuple[np.ndarra
     return sequence, offset, final[sequence]
 
 
-def with_token_count(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
-    """Adds every whole text's number of tokens, with one end token; null texts hold only that."""
+def token_counts(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
+    """Replaces every whole text by its number of tokens, with one end token; null texts hold only that."""
 
     def compute(batch: pa.RecordBatch) -> list:
-        return [[len(codes) // 4 for codes in shared_encoder(tokenizer, 0).encode(batch.column(text))]]
+        return [list(shared_encoder(tokenizer, counting=True).count(batch.column(text)))]
 
-    return with_columns(docs, [T.StructField(name, T.LongType())], compute)
+    return with_columns(docs, [T.StructField(name, T.LongType())], compute, without=(text,))
 
 
 def pack_documents(docs: DataFrame, id_column: str = "doc_id", size: str = "n_tokens", lengths: Sequence[int] = LENGTHS) -> DataFrame:

@@ -62,19 +62,25 @@ def term_counts(block: Block) -> np.ndarray:
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-12)[:, None]
+    return rows
 
 
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    return _unit(np.sqrt(counts, dtype=np.float32) * idf)
+    rows = np.sqrt(counts, dtype=np.float32, casting="unsafe")
+    rows *= idf
+    return _unit(rows)
 
 
 def fit_quality(counts: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 15) -> QualityModel:
     """Latent-semantic axes and vectors of labelled texts, given their term counts."""
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     rows = _weighted(counts, idf)
-    values, axes = np.linalg.eigh(rows.T @ rows)
-    axes = np.ascontiguousarray(axes[:, ::-1][:, :dimensions], np.float32)
+    axes = np.random.default_rng(42).standard_normal((rows.shape[1], dimensions + 10)).astype(np.float32)
+    for _ in range(8):  # subspace iteration: the leading right singular vectors, without a square matrix of all terms
+        axes = np.linalg.qr(rows.T @ (rows @ axes))[0]
+    turn = np.linalg.svd(rows @ axes, full_matrices=False)[2][:dimensions].T
+    axes = np.ascontiguousarray(axes @ turn)
     return QualityModel(idf, axes, _unit(rows @ axes), labels.astype(np.float32), min(neighbours, len(labels)), float(labels.mean()))
 
 
@@ -105,7 +111,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 part = batch.slice(block.first, len(block.edges) - 1)
-                counts = [row.tobytes() for row in term_counts(block).astype(np.float32)]
+                counts = [row.tobytes() for row in np.minimum(term_counts(block), 65535).astype(np.uint16)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"), pa.array(counts, pa.binary())],
                                                  names=["id", "label", "counts"])
 
@@ -113,7 +119,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     found = rows.select("id", "text", "label").mapInArrow(count, schema).toArrow().sort_by([("id", "ascending")])
     if not len(found):
         raise ValueError("no labelled documents to learn from")
-    counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.float32).reshape(-1, TERMS)
+    counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.uint16).reshape(-1, TERMS)
     return fit_quality(counts, found["label"].to_numpy())
 
 

@@ -39,54 +39,68 @@ MAGIC = b"DAC1"
 _HEAD = struct.Struct("<4sIIIIQ")
 #: Entries between two ranks; tokens in a segment (a longer document makes a longer one).
 STRIDE, SEGMENT_TOKENS = 512, 1 << 22
-#: Words whose ids a task remembers, twice over: a full generation replaces the one before.
-KNOWN_WORDS = 400_000
+#: Words that an encoder remembers, twice over: a full generation replaces the one before.
+KNOWN_WORDS, COUNTED_WORDS = 400_000, 200_000
 
 
 class TokenEncoder:
     """Encodes whole texts with a tokenizer whose tokens never span white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so each
-    word is encoded once and remembered. Special tokens are not added.
+    word is encoded once and remembered: its ids, or with `counting` only their
+    number. Special tokens are not added.
     """
 
-    def __init__(self, tokenizer: str, end_id: int | None = None):
+    def __init__(self, tokenizer: str, counting: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        one, two, both = self._ids(["Ab,", "cd", " Ab,\n cd "])
+        self.counting = False
+        one, two, both, lower = self._values(["Ab,", "cd", " Ab,\n cd ", "ab, cd"])
         if one + two != both:
             raise ValueError("this tokenizer's ids depend on white space")
-        self.end = b"" if end_id is None else struct.pack("<I", end_id)
-        self.fresh: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.ignores_case = both == lower
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.counting = counting
+        self.fresh: dict[bytes, bytes | int] = {}
+        self.older: dict[bytes, bytes | int] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _values(self, texts: list[str]) -> list[bytes] | list[int]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
+        return [len(e) if self.counting else struct.pack(f"<{len(e)}I", *e) for e in (x.ids for x in found)]
 
-    def encode(self, column: pa.Array) -> Iterator[bytes]:
-        """Ids of every text as little-endian uint32, each text closed by the end id; null texts are empty."""
+    def _word_values(self, column: pa.Array) -> Iterator[Iterator]:
         for block in text_blocks(column):
-            texts = [block.data[a:b].tobytes().split() for a, b in zip(block.edges[:-1], block.edges[1:])]
+            data = block.data.tobytes()
+            if self.ignores_case and not any(s in data.lower() for s in self.special):  # special tokens keep their case
+                data = data.lower()
+            texts = [data[a:b].split() for a, b in zip(block.edges[:-1].tolist(), block.edges[1:].tolist())]
             new = set().union(*texts).difference(self.fresh)
-            if len(self.fresh) + len(new) > KNOWN_WORDS:
+            if len(self.fresh) + len(new) > (COUNTED_WORDS if self.counting else KNOWN_WORDS):
                 self.older, self.fresh = self.fresh, {}
                 new = set().union(*texts)
             again = {w: self.older[w] for w in new if w in self.older}
             self.fresh.update(again)
             new = list(new.difference(again))
-            self.fresh.update(zip(new, self._ids([w.decode() for w in new])))
-            known = self.fresh.__getitem__
+            self.fresh.update(zip(new, self._values([w.decode() for w in new])))
             for words in texts:
-                yield b"".join(map(known, words)) + self.end
+                yield map(self.fresh.__getitem__, words)
+
+    def encode(self, column: pa.Array, end_id: int) -> Iterator[bytes]:
+        """Ids of every text as little-endian uint32, each text closed by the end id; null texts are empty."""
+        end = struct.pack("<I", end_id)
+        return (b"".join(values) + end for values in self._word_values(column))
+
+    def count(self, column: pa.Array) -> Iterator[int]:
+        """Number of ids that a counting encoder finds in every text, with one end id."""
+        return (sum(values) + 1 for values in self._word_values(column))
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(tokenizer: str, end_id: int) -> TokenEncoder:
+def shared_encoder(tokenizer: str, counting: bool = False) -> TokenEncoder:
     """The encoder of this Python process, which keeps the words it knows from task to task."""
-    return TokenEncoder(tokenizer, end_id)
+    return TokenEncoder(tokenizer, counting)
 
 
 def _level(values: np.ndarray) -> tuple[list[bytes], np.ndarray]:
@@ -161,10 +175,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = shared_encoder(tokenizer, end_id), TaskContext.get().partitionId()
+        encoder, partition = shared_encoder(tokenizer), TaskContext.get().partitionId()
         ids, tokens, size, number = [], [], 0, 0
         for batch in batches:
-            for key, codes in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+            for key, codes in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1), end_id)):
                 ids.append(key)
                 tokens.append(codes)
                 size += len(codes) // 4

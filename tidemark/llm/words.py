@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together up to this many bytes and texts; one longer text forms a block of its own.
-BLOCK_BYTES = 1 << 22
-BLOCK_TEXTS = 1024
+BLOCK_BYTES = 1 << 20
+BLOCK_TEXTS = 512
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _FINISH = np.uint64(0xBF58476D1CE4E5B9)
