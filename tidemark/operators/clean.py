@@ -149,14 +149,18 @@ ALERT_SCHEMA = ("object_name string, record_id string, check_name string, severi
                 "current_value string, cleaned boolean, alert_status string, created_at timestamp")
 
 
+def won_exceeds_total() -> Column:
+    """Whether a campaign's won amount exceeds its total amount; false unless both are numbers."""
+    return F.coalesce(X.plain_decimal("AmountWonOpportunities") > X.plain_decimal("AmountAllOpportunities"), F.lit(False))
+
+
 def excess_alerts(current: DataFrame, now: Column) -> DataFrame:
     """Alerts for campaigns whose won amount exceeds the total amount (both present)."""
     won = X.plain_decimal("AmountWonOpportunities")
     all_ = X.plain_decimal("AmountAllOpportunities")
-    hit = X.present("AmountWonOpportunities") & X.present("AmountAllOpportunities") & (won > all_)
     value = F.concat(F.lit("Won="), F.col("AmountWonOpportunities"), F.lit("; All="),
                      F.col("AmountAllOpportunities"), F.lit("; Excess="), (won - all_).cast("decimal(19,2)").cast("string"))
-    return current.where(F.coalesce(hit, F.lit(False))).select(
+    return current.where(won_exceeds_total()).select(
         F.lit("Campaign").alias("object_name"), F.col(KEY).alias("record_id"), F.lit("CAM-008").alias("check_name"),
         F.lit("MEDIUM").alias("severity"),
         F.lit("AmountWonOpportunities exceeds AmountAllOpportunities").alias("issue"),

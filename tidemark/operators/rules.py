@@ -39,6 +39,7 @@ CUSTOM_SQL = "CUSTOM_SQL"
 REFERENCES = "REFERENCES"
 UNIQUE = "UNIQUE"
 PARENT_NOT_DELETED = "PARENT_NOT_DELETED"
+SELF_REFERENCES = "SELF_REFERENCES"
 ROW_PREDICATE = "ROW_PREDICATE"
 
 # Catalog SQL of the form
@@ -151,6 +152,84 @@ def row_rule(rule_id: int, obj: str, table: str, name: str, target: str | None,
                 full_scan=full_scan, columns=tuple(columns))
 
 
+def self_references(rule_id: int, obj: str, table: str, name: str, c: str, key: str = "Id",
+                    severity: str = "HIGH") -> Rule:
+    """Fails when the present trimmed value is the trimmed key of no current record of the same object."""
+    return Rule(rule_id, obj, table, name, SELF_REFERENCES, c, severity, columns=(c, key))
+
+
+def valid_number(rule_id: int, obj: str, table: str, name: str, c: str, severity: str = "MEDIUM") -> Rule:
+    """Fails when the value is present but no plain decimal."""
+    return row_rule(rule_id, obj, table, name, c, lambda: X.present(c) & ~X.trimmed(c).rlike(X.PLAIN_DECIMAL_RE),
+                    severity, columns=(c,))
+
+
+def in_range(rule_id: int, obj: str, table: str, name: str, c: str, low: float | None = None,
+             high: float | None = None, form: str = X.PLAIN_DECIMAL_RE, also: tuple[str, ...] = (),
+             severity: str = "MEDIUM") -> Rule:
+    """Fails when a present value does not match ``form`` or lies outside low..high.
+
+    Values in ``also`` (lower case) pass whatever their form.
+    """
+    def outside() -> Column:
+        number = X.trimmed(c).try_cast("double")
+        good = X.trimmed(c).rlike(form)
+        if low is not None:
+            good = good & (number >= low)
+        if high is not None:
+            good = good & (number <= high)
+        if also:
+            good = good | X.folded(c).isin(*also)
+        return X.present(c) & ~F.coalesce(good, F.lit(False))
+
+    return row_rule(rule_id, obj, table, name, c, outside, severity, columns=(c,))
+
+
+def compare(rule_id: int, obj: str, table: str, name: str, left: str, right: str,
+            fails: Callable[[Column, Column], Column], parse: Callable[[str], Column] = X.plain_decimal,
+            severity: str = "MEDIUM") -> Rule:
+    """Fails when ``fails`` holds for the two parsed values; a value that does not parse passes."""
+    return row_rule(rule_id, obj, table, name, left, lambda: fails(parse(left), parse(right)), severity,
+                    columns=(left, right))
+
+
+def allowed_values(rule_id: int, obj: str, table: str, name: str, c: str, values: tuple[str, ...],
+                   allow_blank: bool = True, severity: str = "MEDIUM") -> Rule:
+    """Fails when the trimmed value, ignoring case, is none of ``values`` (lower case)."""
+    return row_rule(rule_id, obj, table, name, c,
+                    lambda: F.when(X.blank(c), F.lit(not allow_blank)).otherwise(~X.folded(c).isin(*values)),
+                    severity, columns=(c,))
+
+
+def matches(rule_id: int, obj: str, table: str, name: str, c: str, pattern: str, severity: str = "MEDIUM") -> Rule:
+    """Fails when the present trimmed value does not match the regular expression."""
+    return row_rule(rule_id, obj, table, name, c, lambda: X.present(c) & ~X.trimmed(c).rlike(pattern), severity,
+                    columns=(c,))
+
+
+def forbids(rule_id: int, obj: str, table: str, name: str, c: str, text: str, severity: str = "MEDIUM") -> Rule:
+    """Fails when the value contains ``text``."""
+    return row_rule(rule_id, obj, table, name, c, lambda: F.col(c).contains(text), severity, columns=(c,))
+
+
+def required_when(rule_id: int, obj: str, table: str, name: str, condition: Callable[[], Column], *cols: str,
+                  reads: tuple[str, ...], severity: str = "MEDIUM") -> Rule:
+    """Fails when the condition, which reads the columns ``reads``, holds and any of ``cols`` is blank."""
+    return row_rule(rule_id, obj, table, name, cols[0], lambda: condition() & _any([X.blank(c) for c in cols]),
+                    severity, columns=(*cols, *reads))
+
+
+def forbid(rule_id: int, obj: str, table: str, name: str, condition: Callable[[], Column], *reads: str,
+           severity: str = "MEDIUM") -> Rule:
+    """Fails when a contradictory combination of the columns ``reads`` holds."""
+    return row_rule(rule_id, obj, table, name, reads[0], condition, severity, columns=reads)
+
+
+def listing(rule_id: int, obj: str, table: str, name: str, c: str, severity: str = "INFO") -> Rule:
+    """Report only: lists every record with a present value for review."""
+    return row_rule(rule_id, obj, table, name, c, lambda: X.present(c), severity, columns=(c,))
+
+
 def custom_sql(rule_id: int, obj: str, table: str, name: str, target: str | None, definition: str,
                severity: str = "MEDIUM") -> Rule:
     return Rule(rule_id, obj, table, name, CUSTOM_SQL, target, severity, definition=definition)
@@ -224,7 +303,7 @@ def compile_rule(rule: Rule, cur: DataFrame, tables: Mapping[str, DataFrame], in
     flag = f"_lf{index}"
 
     if t in (NOT_NULL, VALID_SALESFORCE_ID, VALID_BOOLEAN, VALID_DATETIME, REFERENCES, UNIQUE,
-             PARENT_NOT_DELETED):
+             PARENT_NOT_DELETED, SELF_REFERENCES):
         cols = rule.columns or ((rule.target_column,) if rule.target_column else ())
         resolved = [_resolve(cur, c) for c in cols]
         missing = [c for c, r in zip(cols, resolved) if r is None]
@@ -266,6 +345,11 @@ def compile_rule(rule: Rule, cur: DataFrame, tables: Mapping[str, DataFrame], in
                 keys = parent.where(X.truthy(pdel)).select(X.trimmed(pkey).alias("_lk")).distinct()
                 out.lookups.append(Lookup(flag, X.trimmed(c), keys))
                 out.fails = X.present(c) & F.col(flag)
+        elif t == SELF_REFERENCES:
+            c, key = resolved
+            keys = cur.where(X.present(key)).select(X.trimmed(key).alias("_lk")).distinct()
+            out.lookups.append(Lookup(flag, X.trimmed(c), keys))
+            out.fails = X.present(c) & ~F.col(flag)
         elif t == UNIQUE:
             c = resolved[0]
             keys = (cur.where(X.present(c)).groupBy(X.trimmed(c).alias("_lk")).count()
