@@ -23,6 +23,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -53,6 +54,14 @@ _REFERENCE_SQL = re.compile(
     r"FROM\s+(?P<table>\w+)\s+WHERE\s+(?P<k2>\w+)\s+IS\s+NOT\s+NULL\s*\)\s*$",
     re.IGNORECASE,
 )
+# Other wordings, anywhere in a definition: [trim(]C[)] NOT IN (SELECT [trim(]K[)] FROM T [WHERE ...]).
+# The operand must start a condition, so that longer expressions are left to Spark.
+_NOT_IN = re.compile(
+    r"(?P<before>^|\(|\bAND\b|\bOR\b|\bWHEN\b)(?P<gap>\s*)(?P<child>trim\s*\(\s*\w+\s*\)|\w+)\s+NOT\s+IN\s*\(\s*SELECT\s+"
+    r"(?:DISTINCT\s+)?(?P<key>trim\s*\(\s*\w+\s*\)|\w+)\s+FROM\s+(?P<table>\w+)"
+    r"(?:\s+WHERE\s+(?P<where>[^()]*(?:\([^()]*\)[^()]*)*))?\s*\)",
+    re.IGNORECASE,
+)
 _SUBQUERY = re.compile(r"\bSELECT\b", re.IGNORECASE)
 
 
@@ -80,11 +89,16 @@ class Rule:
 
 @dataclass
 class Lookup:
-    """Left join of current rows with a distinct key set; adds boolean ``flag``."""
+    """Left join of current rows with a distinct key set; adds boolean ``flag``.
+
+    With ``kind``, one row saying whether the set is EMPTY, has NULLS or is PLAIN, the
+    flag follows SQL's IN: NULL where a missing value leaves the answer open.
+    """
 
     flag: str
     child: Column
     keys: DataFrame  # one column named "_lk"
+    kind: DataFrame | None = None
 
 
 @dataclass
@@ -389,24 +403,31 @@ def _compile_sql(out: Compiled, rule: Rule, cur: DataFrame, tables: Mapping[str,
         compiled.rule = rule
         compiled.value = out.value
         return compiled
+    text, out.lookups = _membership_lookups(text, tables, flag)
     if _SUBQUERY.search(text):
         # General SQL with subqueries: Spark evaluates it as a filter over the
-        # current rows; the failing keys then become a lookup flag.
+        # current rows; the failing keys then become a lookup flag. Raw tables are
+        # named inside the statement only, so the session's own views stay as they are.
+        out.lookups = []
         if spark is None:
             out.error = "subquery rules need a session"
             return out
-        view = f"_tidemark_rule_{rule.rule_id}"
+        text = (rule.definition or "").strip()
+        words = {w.lower() for w in re.findall(r"\w+", text)}
+        named = {name: df for name, df in tables.items() if name.lower() in words}
+        with_tables = ", ".join(f"{name} AS (SELECT * FROM {{table_{name}}})" for name in named)
+        condition = text.replace("{", "{{").replace("}", "}}")
         try:
-            for name, df in tables.items():
-                df.createOrReplaceTempView(name)
-            cur.createOrReplaceTempView(view)
-            keys = spark.sql(f"SELECT DISTINCT {KEY} AS _lk FROM {view} WHERE ({text})")
+            keys = spark.sql(f"{'WITH ' if named else ''}{with_tables} SELECT DISTINCT {KEY} AS _lk FROM {{current_rows}} "
+                             f"WHERE ({condition})", current_rows=cur, **{f"table_{n}": df for n, df in named.items()})
         except Exception as exc:
             out.error = f"invalid rule definition: {str(exc).splitlines()[0][:300]}"
             return out
         out.lookups.append(Lookup(flag, F.col(KEY), keys))
         out.fails = F.col(flag)
         return out
+    if out.lookups:
+        probe = probe.withColumns({lk.flag: F.lit(False) for lk in out.lookups})
     try:
         pred = F.expr(text)
     except Exception as exc:
@@ -420,6 +441,31 @@ def _compile_sql(out: Compiled, rule: Rule, cur: DataFrame, tables: Mapping[str,
     return out
 
 
+def _membership_lookups(text: str, tables: Mapping[str, DataFrame], flag: str) -> tuple[str, list[Lookup]]:
+    """Replace each uncorrelated NOT IN (SELECT ...) by a lookup flag.
+
+    Spark would run it as a null-aware join that must broadcast the whole parent, or as
+    a nested loop below an OR. A subquery that does not stand on its own is left as it is.
+    """
+    lookups: list[Lookup] = []
+
+    def replace(m: re.Match) -> str:
+        parent = tables.get(m["table"])
+        if parent is None or _SUBQUERY.search(m["where"] or ""):
+            return m[0]
+        try:
+            keys = (parent.where(m["where"]) if m["where"] else parent).select(F.expr(m["key"]).alias("_lk"))
+        except AnalysisException:
+            return m[0]
+        kind = keys.agg(F.when(F.count("*") == 0, F.lit("EMPTY")).when(F.count("_lk") < F.count("*"), F.lit("NULLS"))
+                        .otherwise(F.lit("PLAIN")).alias("kind"))
+        name = f"{flag}_{len(lookups)}"
+        lookups.append(Lookup(name, F.expr(m["child"]), keys.where("_lk is not null").distinct(), kind))
+        return f"{m['before']}{m['gap']} (NOT {name})"
+
+    return _NOT_IN.sub(replace, text), lookups
+
+
 def _any(parts: list[Column]) -> Column:
     acc = parts[0]
     for p in parts[1:]:
@@ -445,8 +491,17 @@ def apply_lookups(cur: DataFrame, compiled: list[Compiled]) -> DataFrame:
         for lk in c.lookups:
             right = lk.keys.select(F.col("_lk").alias(f"{lk.flag}_k"), F.lit(True).alias(f"{lk.flag}_m"))
             out = out.join(right, lk.child == F.col(f"{lk.flag}_k"), "left")
-            flags.append(lk.flag)
+            flags.append(_found(lk))
     if not flags:
         return cur
     return out.select(*[F.col(c) for c in cur.columns],
-                      *[F.coalesce(F.col(f"{f}_m"), F.lit(False)).alias(f) for f in flags])
+                      *flags)
+
+
+def _found(lookup: Lookup) -> Column:
+    found = F.coalesce(F.col(f"{lookup.flag}_m"), F.lit(False))
+    if lookup.kind is not None:
+        kind = lookup.kind.scalar()
+        unknown = (kind == "NULLS") | ((kind == "PLAIN") & lookup.child.isNull())
+        found = F.when(found, F.lit(True)).when(~unknown, F.lit(False))
+    return found.alias(lookup.flag)
