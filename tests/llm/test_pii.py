@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from tidemark.llm.pii import boost, checked_spans, luhn, redact, redact_pii, train_pii, with_pii
+from tidemark.llm.pii import boost, checked_spans, find_spans, luhn, redact, redact_pii, train_pii, with_pii
 
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -57,6 +57,17 @@ def test_a_mistyped_card_is_found_where_cards_are_usual(spark):
     assert redact_pii(wrong, model).first().text == "card <CARD> end"
 
 
+@pytest.mark.parametrize(("text", "redacted"), [  # made-up texts with card numbers for testing
+    ("paid 2024-01-05 4111 1111 1111 1111", "paid 2024-01-05 <CARD>"),
+    ("4111 1111 1111 1111 5500 0000 0000 0004", "<CARD> <CARD>"),
+    ("4111111111111111 5500000000000004 17", "<CARD> <CARD> 17"),
+    ("call +1 555 010 0199 2024-01-05", "call <PHONE> 2024-01-05"),
+    ("years 1998 1999 2000 2001 2002 2003 2004", "years 1998 1999 2000 2001 2002 2003 2004"),
+])
+def test_numbers_next_to_other_digits(text, redacted):
+    assert redact(text, find_spans(text, None)[1]) == redacted
+
+
 def test_overlaps_are_redacted_once():
     assert redact("call +1 555 0100 now", [(3, 5, 16), (2, 6, 16)]) == "call <PHONE> now"
 

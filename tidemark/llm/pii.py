@@ -2,7 +2,9 @@
 
 Spans that match a kind's format and pass its check (number ranges, digit counts, the
 Luhn checksum) are always found. Around them, generous generators propose spans of any
-kind that looks possible, overlapping ones included. Gradient-boosted trees judge each
+kind that looks possible, overlapping ones included. A number may stand next to other
+digits, such as a date, so every stretch of digit groups is proposed too, and those that
+are a usual card or phone number are found as well. Gradient-boosted trees judge each other
 proposal by its format and its surroundings only. They learn which proposals the checks
 confirm, so a proposal that fails a check but has a form and place that nearly always
 hold personal data, such as a card number with a mistyped digit, scores high. Each
@@ -34,6 +36,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![0-9])\+?\(?[0-9](?:[ ()./-]{0,3}[0-9])+")
 _AROUND = re.compile(r"[^\s@]*")
+_GROUP = re.compile("[0-9]+")
+_DATE = re.compile(r"(?<![0-9])(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])")
+#: First digits of card numbers, and the groups that cards print them in.
+_ISSUER = re.compile("2[2-7]|3[04-9]|[4-6]")
+_CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3)}
 
 
 def luhn(digits: str) -> bool:
@@ -72,7 +79,10 @@ def checked_spans(text: str) -> list[Span]:
 
 
 def proposals(text: str) -> list[Span]:
-    """Generous guesses: any run around an @, and any run of digit groups for each kind it could be."""
+    """Generous guesses: any run around an @, and any run or stretch of digit groups for each kind it could be.
+
+    A stretch has at most 20 digits, which bounds how many begin at one group.
+    """
     found: list[Span] = []
     at, last = text.find("@"), 0
     while at >= 0:
@@ -84,9 +94,42 @@ def proposals(text: str) -> list[Span]:
         if m.end() - m.start() >= 7:
             n = len(_digits(m[0]))
             found += [(kind, *m.span()) for kind, fits in ((1, m[0].count(".") >= 3), (2, 12 <= n <= 20), (3, 7 <= n <= 16)) if fits]
+            found += _stretches(text, *m.span())
     return found
 
 
+def _stretches(text: str, start: int, end: int) -> Iterator[Span]:
+    """Proposals for whole digit groups inside a run, the run itself left out."""
+    groups = [m.span() for m in _GROUP.finditer(text, start, end)]
+    for i, (first, _) in enumerate(groups):
+        begin, n = start if i == 0 else first - (text[first - 1] == "("), 0
+        for j in range(i, len(groups)):
+            a, b = groups[j]
+            n += b - a
+            if n > 20:
+                break
+            if n >= 7 and (i or b < end):
+                if j == i + 3 and text.count(".", first, b) == 3:
+                    yield 1, begin, b
+                if n >= 12:
+                    yield 2, begin, b
+                if n <= 16:
+                    yield 3, begin, b
+
+
+def usual_number(text: str, span: Span) -> bool:
+    """Whether a stretch is a valid card number in usual groups, or an international phone number without a date in it."""
+    kind, start, end = span
+    if kind == 2 and _ISSUER.match(text, start):
+        groups = re.split("[ -]", text[start:end])
+        digits = "".join(groups)
+        return (len(groups) == 1 or tuple(map(len, groups)) in _CARD_GROUPS) and digits.isdecimal() and 13 <= len(digits) <= 19 and luhn(digits)
+    if kind == 3 and text[start] == "+" and _PHONE.fullmatch(text, start, end) and 9 <= len(_digits(text[start:end])) <= 15:
+        date = _DATE.search(text, start)
+        return not date or end <= date.start()
+    return False
+
+
 def _side(char: str) -> int:
     return 0 if not char else 1 if char.isspace() else 2 if char.isalpha() else 3 if char.isdigit() else 4
 
@@ -175,25 +218,46 @@ def fit_pii(rows: np.ndarray, truth: np.ndarray, precision: float = 0.98) -> Pii
 
 
 def find_spans(text: str, model: PiiModel | None) -> tuple[list[Span], list[Span]]:
-    """(checked spans, all spans). Added spans overlap no other; the likelier of two goes first."""
+    """(checked spans, all spans).
+
+    Usual numbers next to other digits are added unless they lie inside a longer one. Of
+    the other proposals, which overlap no span, the likelier of two goes first.
+    """
     base = checked_spans(text)
-    guesses = [p for p in proposals(text) if not any(a < p[2] and p[1] < b for _, a, b in base)] if model else []
+    guesses = proposals(text)
     if not guesses:
         return base, base
-    rows = np.clip([features(text, g) for g in guesses], 0, 63)
-    chance = model.trees.chance(rows)
-    taken: list[Span] = []
-    for i in np.argsort(-chance, kind="stable"):
-        kind, start, end = guesses[i]
-        if chance[i] >= model.thresholds[kind] and not any(a < end and start < b for _, a, b in taken):
-            taken.append(guesses[i])
-    return base, sorted(base + taken)
+    used = bytearray(len(text))
+
+    def free(span: Span) -> bool:
+        return used.find(1, span[1], span[2]) < 0
+
+    def use(span: Span) -> None:
+        used[span[1]:span[2]] = b"\1" * (span[2] - span[1])
+
+    for span in base:
+        use(span)
+    guesses = [g for g in guesses if free(g)]
+    added: list[Span] = []
+    for span in sorted((g for g in guesses if usual_number(text, g)), key=lambda s: (s[1], -s[2])):
+        if not added or span[2] > added[-1][2]:
+            added.append(span)
+    for span in added:
+        use(span)
+    guesses = [g for g in guesses if free(g)] if model else []
+    if guesses:
+        chance = model.trees.chance(np.clip([features(text, g) for g in guesses], 0, 63))
+        for i in np.argsort(-chance, kind="stable"):
+            if chance[i] >= model.thresholds[guesses[i][0]] and free(guesses[i]):
+                added.append(guesses[i])
+                use(guesses[i])
+    return base, sorted(base + added)
 
 
 def train_pii(docs: DataFrame, id_column: str = "doc_id", text: str = "text", max_docs: int = 20_000) -> PiiModel | None:
     """A model from the proposals in at most `max_docs` documents with a digit or an @, chosen by a hash of their id.
 
-    None if those hold no proposals: then only checked spans are found.
+    None if those hold no proposals: then only checked spans and usual numbers are found.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]"))
     chosen = rows.select("id").filter("id is not null").orderBy(F.xxhash64("id"), "id").limit(max_docs).distinct()
@@ -206,7 +270,7 @@ def train_pii(docs: DataFrame, id_column: str = "doc_id", text: str = "text", ma
                     yield pa.RecordBatch.from_pydict({
                         "id": pa.array([key.as_py()] * len(guesses), batch.schema.types[0]),
                         "row": pa.array([features(text, g) for g in guesses], pa.list_(pa.int32())),
-                        "truth": pa.array([int(g in base) for g in guesses], pa.int32())})
+                        "truth": pa.array([int(g in base or usual_number(text, g)) for g in guesses], pa.int32())})
 
     schema = T.StructType([rows.schema["id"], T.StructField("row", T.ArrayType(T.IntegerType())), T.StructField("truth", T.IntegerType())])
     found = rows.join(F.broadcast(chosen), "id", "left_semi").select("id", "text").mapInArrow(propose, schema).toArrow()
