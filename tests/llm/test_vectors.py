@@ -56,6 +56,11 @@ def test_neighbours_equal_brute_force(table, points, monkeypatch):
     assert hits >= 0.9 * 5 * len(range(0, len(points), 20)) and not {r.vec_id for r in rows} & {i for i, *_ in ODD}
 
 
+def test_repeated_rows_take_no_places(table):
+    once, twice = (sorted(nearest_neighbours(t, lambda i: i % 20 == 0, k=5).collect()) for t in (table, table.unionByName(table)))
+    assert once == twice and len(once) == 5 * 45
+
+
 def test_no_vectors(spark):
     for rows in ([], ODD[:4]):
         none = spark.createDataFrame(rows, SCHEMA)

@@ -159,7 +159,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Callable[[Column], Column],
     go to the smaller id; a query is not its own neighbour; with fewer than k other
     rows all are returned. Repeated rows of one id count once.
     """
-    rows = written(usable_vectors(vectors.withColumn(id_column, F.col(id_column).cast("long")), id_column, vector), "vectors")
+    rows = written(usable_vectors(vectors.withColumn(id_column, F.col(id_column).cast("long")), id_column, vector).distinct(), "vectors")
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     total, longest = rows.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     asking = rows.filter(is_query(F.col("id")))
