@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 
+from tidemark.llm import toxicity
 from tidemark.llm.toxicity import marginals, train_toxicity, with_toxicity
 
 
@@ -28,6 +29,23 @@ def _texts(n, seed):
         yield i + seed * 10_000, " ".join(own), int(i % 4 == 0)
 
 
+def test_long_texts_are_learned_from(spark):
+    long = [(i, f"{text} {' '.join(text.split()[::-1] * 40)}", toxic) for i, text, toxic in _texts(120, 3)]
+    known = spark.createDataFrame(long, "doc_id bigint, text string, toxic int")
+    model = train_toxicity(known.drop("toxic"), known.select("doc_id", "toxic"))
+    assert all((row.score >= 0.5) == row.toxic for row in with_toxicity(known, model).collect())
+
+
+def test_pieces_do_not_change_the_model(monkeypatch):
+    rng = np.random.default_rng(4)
+    text, toxic = np.repeat(np.arange(90), 40), (np.arange(90) % 3 == 0).astype(int)
+    words = rng.integers(1, 30, len(text)).astype(np.uint64)
+    words[(toxic[text] == 1) & (rng.random(len(text)) < 0.1)] = 99
+    whole = toxicity.fit_toxicity(words, text, toxic, rounds=10)
+    monkeypatch.setattr(toxicity, "PIECE_WORDS", 100)
+    assert all(np.allclose(a, b) for a, b in zip(whole, toxicity.fit_toxicity(words, text, toxic, rounds=10)))
+
+
 def test_toxic_texts_are_found_with_their_spans(spark, odd_docs, no_docs):
     known = spark.createDataFrame(list(_texts(240, 1)), "doc_id bigint, text string, toxic int")
     model = train_toxicity(known.drop("toxic"), known.select("doc_id", "toxic"))

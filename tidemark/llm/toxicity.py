@@ -24,6 +24,10 @@ from tidemark.llm.frames import with_columns
 from tidemark.llm.words import Block, Words, block_words, text_blocks
 
 
+#: In training, chances are computed for about this many words at a time.
+PIECE_WORDS = 1 << 18
+
+
 class ToxicityModel(NamedTuple):
     """exp of the chain's weights: `odds` per known word hash and `default` for others, `steps` between states.
 
@@ -99,6 +103,15 @@ def toxic_tokens(words: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.n
     return np.isin(words, marked) & toxic[text].astype(bool)
 
 
+def _pieces(text: np.ndarray) -> Iterator[slice]:
+    """Ranges of whole texts with about PIECE_WORDS words each, or one longer text."""
+    ends, start = np.append(np.flatnonzero(np.diff(text)) + 1, len(text)), 0
+    while start < len(text):
+        end = int(ends[min(np.searchsorted(ends, start + PIECE_WORDS), len(ends) - 1)])
+        yield slice(start, end)
+        start = end
+
+
 def _fit_chain(words: np.ndarray, text: np.ndarray, truth: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
     """Known words, their odds, other words' odds and the steps, by regularised likelihood."""
     known, own, count = np.unique(words, return_inverse=True, return_counts=True)
@@ -111,10 +124,13 @@ def _fit_chain(words: np.ndarray, text: np.ndarray, truth: np.ndarray, rounds: i
     aim = np.concatenate([np.bincount(slot, truth, slots), [truth.sum()], seen[1:]])
     weight, speed, last = np.zeros(len(aim)), np.full(len(aim), 0.5), np.zeros(len(aim))
     weight[slots] = np.log((truth.sum() + 1) / len(truth))
+    pieces = list(_pieces(text))
     for _ in range(rounds):  # each weight's step grows while its slope keeps its sign
         steps = np.exp([[0, weight[-3]], [weight[-2], weight[-1]]])
-        chance, pairs = marginals(np.exp(weight[:slots][slot] + weight[slots]), steps, first)
-        expected = np.concatenate([np.bincount(slot, chance, slots), [chance.sum()], pairs[~first].sum(axis=0).ravel()[1:]])
+        expected = np.zeros(len(aim))
+        for piece in pieces:
+            chance, pairs = marginals(np.exp(weight[:slots][slot[piece]] + weight[slots]), steps, first[piece])
+            expected += np.concatenate([np.bincount(slot[piece], chance, slots), [chance.sum()], pairs[~first[piece]].sum(axis=0).ravel()[1:]])
         slope = aim - expected - 0.05 * weight
         same = slope * last
         speed = np.clip(np.where(same > 0, speed * 1.2, np.where(same < 0, speed * 0.5, speed)), 1e-6, 1)
@@ -154,7 +170,8 @@ def fit_toxicity(words: np.ndarray, text: np.ndarray, toxic: np.ndarray, rounds:
     chosen[clean] = True
     part = chosen[text]
     model = ToxicityModel(*_fit_chain(words[part], text[part], truth[part], rounds), np.zeros(3))
-    return model._replace(curve=_fit_curve(_features(_word_chances(model, words, text), text, len(toxic)), toxic))
+    chance = np.concatenate([_word_chances(model, words[piece], text[piece]) for piece in _pieces(text)])
+    return model._replace(curve=_fit_curve(_features(chance, text, len(toxic)), toxic))
 
 
 def _word_chances(model: ToxicityModel, words: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -166,8 +183,8 @@ def _word_chances(model: ToxicityModel, words: np.ndarray, text: np.ndarray) ->
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic",
-                   max_labelled: int = 5000, max_words: int = 2000) -> ToxicityModel:
-    """A model from at most `max_labelled` labelled documents of at most `max_words` words, chosen by a hash of their id.
+                   max_labelled: int = 5000) -> ToxicityModel:
+    """A model from all words of at most `max_labelled` labelled documents, chosen by a hash of their id.
 
     Null labels and labels without a document are ignored.
     """
@@ -181,7 +198,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
             for block in text_blocks(batch.column("text")):
                 words, texts = block_words(block), len(block.edges) - 1
                 cuts = np.searchsorted(words.text, np.arange(texts + 1))
-                own = [words.hash[a:b].tobytes() if b - a <= max_words else b"" for a, b in zip(cuts[:-1], cuts[1:])]
+                own = [words.hash[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
                 part = batch.slice(block.first, texts)
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"), pa.array(own, pa.binary())],
                                                  names=["id", "label", "words"])
