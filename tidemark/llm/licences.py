@@ -1,9 +1,11 @@
 """Licences of files in a tree: by their own notices, else from the nearest directory above.
 
-Lines that may state a licence are compared with the lines of known notices by the
-cosine of their TF-IDF weights. A file has the licence of its most similar line, if
-that is similar enough. A licence file also speaks for its directory: files without a
-notice inherit from the nearest directory above them that has one.
+Overlapping windows of a file's words, across line breaks and comment signs, are compared
+with standard headers, whole licences and notices by the runs of three words they share.
+The passage that shares most decides. Where there is none, lines that may state a licence
+are compared with known notices by the cosine of their TF-IDF weights, and the most
+similar line decides, if that is similar enough. A licence file also speaks for its
+directory: files without a notice inherit from the nearest directory above them that has one.
 
 Equal lines are compared once, however many files hold them, and directories are
 resolved once for all their files.
@@ -11,27 +13,19 @@ resolved once for all their files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import written
+from tidemark.llm.licence_texts import NOTICES, PASSAGES
 
-#: Usual one-line notices of common licences, by SPDX name.
-NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0", "Apache License Version 2.0, January 2004"),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause"),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0", "SPDX-License-Identifier: CC0-1.0"),
-    "GPL-2.0": ("Licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only"),
-    "GPL-3.0": ("Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
-    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0-only"),
-    "MIT": ("Released under the MIT License", "SPDX-License-Identifier: MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"),
-}
 _CUE = r"(?i)licen[cs]e|public domain|permission is hereby"
+#: Every known passage has one of these words, so other files need no comparison.
+_PASSAGE_CUE = r"(?i)licen[cs]e|permission|redistribut|public\W+domain|cc0|creative"
+#: Passages with fewer runs of words than this must occur whole.
+_SHORT = 12
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 
@@ -69,12 +63,44 @@ def line_licences(lines: DataFrame, least: float = 0.7) -> DataFrame:
     return products.filter(F.col("similarity") >= least).groupBy("line").agg(best).select("line", "best.licence", (-F.col("best.far")).alias("similarity"))
 
 
+def _plain(text: str) -> str:
+    return re.sub(r"[\W_]+", " ", text.lower()).strip()
+
+
+def _passages(spark: SparkSession) -> DataFrame:
+    """(passage, licence, total, gram): the distinct runs of three words of each known passage and their number."""
+    texts = [(name, text) for known in (PASSAGES, NOTICES) for name, own in known.items() for text in own]
+    rows = []
+    for number, (name, text) in enumerate(texts):
+        words = _plain(re.sub("^(Licensed|Released) ", "", text)).split()
+        grams = {" ".join(words[i:i + 3]) for i in range(len(words) - 2)}
+        rows += [(number, name, len(grams), gram) for gram in sorted(grams)]
+    return spark.createDataFrame(rows, "passage int, licence string, total int, gram string")
+
+
+def passage_licences(files: DataFrame, least: float = 0.75) -> DataFrame:
+    """(path, licence, similarity, shared) for each known passage that a window of a file's words holds to `least` or more.
+
+    A passage of n runs of words is sought in windows of 2n that begin every n, so one of them has all of it.
+    """
+    words = F.regexp_replace(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "), r"\blicence", "license")
+    grams = F.regexp_extract_all(words, F.lit("(?<![^ ])(?=([^ ]+ [^ ]+ [^ ]+))"), F.lit(1))
+    hits = files.select("path", F.posexplode(grams).alias("at", "gram")).join(F.broadcast(_passages(files.sparkSession)), "gram")
+    window = F.floor(F.col("at") / F.col("total"))
+    shared = hits.select("path", "passage", "licence", "total", "gram", F.explode(F.array(window, window - 1)).alias("window")).groupBy(
+        "path", "passage", "licence", "total", "window").agg(F.size(F.collect_set("gram")).alias("shared"))
+    similarity = F.col("shared") / F.col("total")
+    return shared.filter(similarity >= F.when(F.col("total") < _SHORT, 1.0).otherwise(least)).select(
+        "path", "licence", similarity.alias("similarity"), "shared")
+
+
 def scan_licences(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """(path, licence, similarity, found_in) for every row of `files`.
 
     found_in is the file itself, or the licence file it inherits from; all three are
     null where neither says anything. Whole texts are read. Of several licence files in
-    a directory the most similar one counts, then the first path. Null paths cannot
+    a directory the most similar one counts, then the first path. Files named as licences
+    are compared with known passages whatever words they have. Null paths cannot
     inherit; rows that repeat a path are judged together.
     """
     own = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
@@ -82,8 +108,10 @@ def scan_licences(files: DataFrame, path: str = "path", text: str = "text") -> D
         "path", F.explode(F.array_distinct(F.filter(F.split("text", r"\R"), lambda x: x.rlike(_CUE)))).alias("line"))
     stated = written(stated, "licence-lines")
     known = line_licences(stated.groupBy("line").agg(F.count("*").alias("files")))
-    best = F.min(F.struct((-F.col("similarity")).alias("far"), "licence")).alias("best")
-    found = written(stated.join(known, "line").groupBy("path").agg(best).select("path", "best.licence", (-F.col("best.far")).alias("similarity")), "file-licences")
+    passages = passage_licences(own.filter(F.col("path").isNotNull() & (F.col("text").rlike(_PASSAGE_CUE) | F.col("path").rlike(_LICENCE_FILE))))
+    both = passages.unionByName(stated.join(known, "line").select("path", "licence", "similarity", F.lit(0).alias("shared")))
+    best = F.min(F.struct((-F.col("shared")).alias("less"), (-F.col("similarity")).alias("far"), "licence")).alias("best")
+    found = written(both.groupBy("path").agg(best).select("path", "best.licence", (-F.col("best.far")).alias("similarity")), "file-licences")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     speaking = found.filter(F.col("path").rlike(_LICENCE_FILE)).withColumn("above", folder).groupBy("above").agg(
