@@ -36,6 +36,13 @@ def test_long_texts_are_learned_from(spark):
     assert all((row.score >= 0.5) == row.toxic for row in with_toxicity(known, model).collect())
 
 
+def test_words_of_late_clean_texts_are_known():
+    text, toxic = np.repeat(np.arange(100), 20), (np.arange(100) < 10).astype(int)
+    words = np.random.default_rng(6).integers(1, 30, len(text)).astype(np.uint64)
+    words[text >= 80] += np.uint64(100)
+    assert set(range(101, 130)) <= set(toxicity.fit_toxicity(words, text, toxic, rounds=5).known.tolist())
+
+
 def test_pieces_do_not_change_the_model(monkeypatch):
     rng = np.random.default_rng(4)
     text, toxic = np.repeat(np.arange(90), 40), (np.arange(90) % 3 == 0).astype(int)

@@ -160,16 +160,9 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(words: np.ndarray, text: np.ndarray, toxic: np.ndarray, rounds: int = 60) -> ToxicityModel:
-    """A model from word hashes; `text` numbers each word's document and `toxic` labels the documents.
-
-    The chain learns from all toxic documents and twice as many clean ones, the curve from all.
-    """
+    """A model from word hashes; `text` numbers each word's document and `toxic` labels the documents."""
     truth = toxic_tokens(words, text, toxic)
-    clean = np.flatnonzero(toxic == 0)[:2 * int(toxic.sum()) + 1]
-    chosen = toxic.astype(bool)
-    chosen[clean] = True
-    part = chosen[text]
-    model = ToxicityModel(*_fit_chain(words[part], text[part], truth[part], rounds), np.zeros(3))
+    model = ToxicityModel(*_fit_chain(words, text, truth, rounds), np.zeros(3))
     chance = np.concatenate([_word_chances(model, words[piece], text[piece]) for piece in _pieces(text)])
     return model._replace(curve=_fit_curve(_features(chance, text, len(toxic)), toxic))
 
