@@ -56,6 +56,17 @@ def test_many_shards_give_the_same_groups(spark, monkeypatch):
     assert len({*zip(own, truth.tolist())}) == len(set(own)) == len(set(truth.tolist()))
 
 
+def test_a_dense_group_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SHARD_ROWS", 100)
+    bits = np.uint64(1) << np.arange(0, 60, 2, dtype=np.uint64)
+    prints = np.unique(np.concatenate([bits, (bits[:, None] | bits).ravel()]))  # all near to each other by way of single bits
+    met, own = (np.concatenate(x) for x in zip(*near_copies.meetings(prints, 5)))
+    rooms = [set(met[own == p].tolist()) for p in prints]
+    assert all(a & b for a in rooms for b in rooms) and np.bincount(met).max() < 0.6 * len(prints)
+    rows = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "print bigint")
+    assert {r.component for r in near_copies.link_fingerprints(rows, "print").collect()} == {1}
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(1)
     text = [str(rng.random()) for _ in range(20_000)]

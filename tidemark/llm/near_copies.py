@@ -12,6 +12,8 @@ fingerprints at a Hamming distance of at most `max_bits`, and none is missed:
 * each shard is divided further in the same way and the remaining small sets are
   compared in full. A shard reports a spanning forest, not all its pairs, so a
   dense group of thousands of variants stays linear in size;
+* a shard that no cut could keep small is dealt into parts, and every two parts meet
+  in a task of their own;
 * the forests are joined by distributed connected components.
 """
 
@@ -129,6 +131,19 @@ def link_forest(prints: np.ndarray, max_bits: int) -> np.ndarray:
     return root
 
 
+def meetings(prints: np.ndarray, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(meeting, fingerprint): each belongs to one of `parts` parts and goes to that part's meetings with all others."""
+    if parts < 2:
+        yield np.zeros(len(prints), np.int64), prints
+        return
+    step = max(1, (1 << 20) // parts)
+    for i in range(0, len(prints), step):
+        some = prints[i:i + step]
+        home = ((some * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)[:, None]
+        other = np.arange(parts - 1) + (np.arange(parts - 1) >= home)
+        yield (np.minimum(home, other) * parts + np.maximum(home, other)).ravel(), np.repeat(some, parts - 1)
+
+
 def link_fingerprints(classes: DataFrame, name: str, max_bits: int = 2) -> DataFrame:
     """(node, component) of all distinct fingerprints in `classes` that have a near one."""
     prints = classes.select(F.col(name).alias("print"))
@@ -139,10 +154,21 @@ def link_fingerprints(classes: DataFrame, name: str, max_bits: int = 2) -> DataF
         sample = prints.filter(F.pmod(F.xxhash64("print"), F.lit(1_000_000)) < int(share * 1_000_000)).toPandas()["print"]
         nodes = build_tree(np.sort(sample.to_numpy(np.int64)).view(np.uint64), max(16, len(sample) // shards), max_bits)
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [(leaf, len(part)) for leaf, part in route(nodes, batch.column(0).to_numpy().view(np.uint64), max_bits)]
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([s[0] for s in sizes], pa.int32()), "rows": pa.array([s[1] for s in sizes], pa.int64())})
+
+    parts = {}
+    if shards > 1:
+        sizes = prints.mapInArrow(measure, "shard int, rows bigint").groupBy("shard").agg(F.sum("rows").alias("rows"))
+        parts = {shard: -(-rows // SHARD_ROWS) for shard, rows in sizes.filter(F.col("rows") > 2 * SHARD_ROWS).collect()}
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for leaf, part in route(nodes, batch.column(0).to_numpy().view(np.uint64), max_bits):
-                yield pa.RecordBatch.from_pydict({"shard": np.full(len(part), leaf, np.int32), "print": part.view(np.int64)})
+                for meeting, own in meetings(part, parts.get(leaf, 1)):
+                    yield pa.RecordBatch.from_pydict({"shard": np.full(len(own), leaf, np.int32), "meeting": meeting, "print": own.view(np.int64)})
 
     def search(shard: pa.Table) -> pa.Table:
         own = np.unique(shard.column("print").to_numpy()).view(np.uint64)
@@ -150,7 +176,7 @@ def link_fingerprints(classes: DataFrame, name: str, max_bits: int = 2) -> DataF
         linked = root != np.arange(len(own))
         return pa.table({"a": own[linked].view(np.int64), "b": own[root[linked]].view(np.int64)})
 
-    links = prints.mapInArrow(deal, "shard int, print bigint").groupBy("shard").applyInArrow(search, "a bigint, b bigint")
+    links = prints.mapInArrow(deal, "shard int, meeting bigint, print bigint").groupBy("shard", "meeting").applyInArrow(search, "a bigint, b bigint")
     return connected_components(links, "a", "b")
 
 
