@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, near_copies, neighbours, packing, pii, quality, token_files, toxicity, vector_copies
+from tidemark.llm import mixing, near_copies, neighbours, packing, phrases, pii, quality, token_files, toxicity, vector_copies
 from tidemark.llm.frames import table
 from tidemark.session import new_work_dir
 
@@ -76,3 +76,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of vectors with a cosine of 0.95 or more."""
     return vector_copies.near_vectors(table(spark, folder, "embeddings"))
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -68,11 +68,11 @@ def _powers(base: np.uint64, n: int, known: dict = {}) -> np.ndarray:
     return known[base][:n]
 
 
-def block_words(block: Block) -> Words:
-    """Lower-cased words of a block. Equal words have equal hashes wherever they stand."""
+def block_words(block: Block, letters: np.ndarray = WORD_BYTES) -> Words:
+    """Lower-cased words of a block, runs of bytes that `letters` marks. Equal words have equal hashes wherever they stand."""
     n = len(block.data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = WORD_BYTES[block.data]
+    inside[1:-1] = letters[block.data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = block.edges[1:-1]
@@ -91,3 +91,11 @@ def block_words(block: Block) -> Words:
 def word_hash(word: str) -> int:
     """The hash that `block_words` gives this single word."""
     return int(block_words(next(text_blocks(pa.array([word])))).hash[0])
+
+
+def word_texts(block: Block, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The lower-cased words at these byte ranges as strings."""
+    sizes = end - start
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    data = LOWER[block.data[np.repeat(start - offsets[:-1], sizes) + np.arange(offsets[-1])]]
+    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data))
