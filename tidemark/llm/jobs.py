@@ -8,7 +8,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, near_copies, neighbours, packing, phrases, pii, quality, token_files, toxicity, vector_copies
+from tidemark.llm import (
+    language,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    phrases,
+    pii,
+    quality,
+    token_files,
+    toxicity,
+    vector_copies,
+)
 from tidemark.llm.frames import table
 from tidemark.session import new_work_dir
 
@@ -81,3 +93,12 @@ def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of every language whose words belong together most."""
     return phrases.collocations(table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of those outside fold 2 of 7, and under plain word counts."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = language.train_language_model(docs.filter(_fold(7) != 2))
+    return language.with_language_scores(docs, model).select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
