@@ -9,23 +9,30 @@ object is read once no matter how many rules it has.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import exprs as X
 from tidemark.operators import rules as R
 from tidemark.operators.staging import KEY, STAMP, latest
+from tidemark.session import new_work_dir
 from tidemark.spec import ObjectSpec
 
+T = TypeVar("T")
 RESULT_SCHEMA = (
     "rule_id bigint, object_name string, check_name string, severity string, rows_checked bigint, "
     "failed_count bigint, check_status string, pass_pct decimal(12,4), error_message string"
 )
-VIOLATION_COLUMNS = ["rule_id", "check_name", "severity", "object_name", "record_id", "exception_value",
-                     "etl_run_id"]
+COUNT_SCHEMA = ("rule_id bigint, object_name string, check_name string, severity string, rows_checked bigint, "
+                "failed_count bigint, error_message string")
+VIOLATION_SCHEMA = ("rule_id bigint, check_name string, severity string, object_name string, record_id string, "
+                    "exception_value string, etl_run_id bigint")
+VIOLATION_COLUMNS = [c.split()[0] for c in VIOLATION_SCHEMA.split(", ")]
 
 
 @dataclass
@@ -45,6 +52,12 @@ class ObjectRun:
     def errors(self) -> list[R.Compiled]:
         return [c for c in self.compiled if not c.ok]
 
+    def failures(self) -> Column:
+        """Array of the rules that a row fails, with the offending values."""
+        items = F.array(*[F.struct(F.lit(c.rule.rule_id).cast("bigint").alias("rule_id"), F.coalesce(c.fails, F.lit(False)).alias("fails"),
+                                   c.value.alias("exception_value")) for c in self.good])
+        return F.filter(items, lambda x: x["fails"])
+
     def enriched(self) -> DataFrame:
         return R.apply_lookups(self.current, self.good)
 
@@ -131,32 +144,42 @@ def counts(run: ObjectRun, spark: SparkSession, sample: DataFrame | None = None)
     if run.errors:
         errs = spark.createDataFrame(
             [(c.rule.rule_id, c.rule.object_name, c.rule.check_name, c.rule.severity, 0, 0, c.error)
-             for c in run.errors],
-            "rule_id bigint, object_name string, check_name string, severity string, rows_checked bigint, "
-            "failed_count bigint, error_message string",
-        )
+             for c in run.errors], COUNT_SCHEMA)
         frame = errs if frame is None else frame.unionByName(errs)
     return frame
 
 
 def isolate_failing_rules(runs: list[ObjectRun], spark: SparkSession) -> int:
-    """Run each rule on its own and mark those that fail at run time as errors.
+    """Find the rules that fail at run time and mark them as errors; returns how many.
 
-    Used after a fused job failed (for example an ANSI cast error inside a
-    user's SQL): the culprits become ERROR results and the other rules can be
-    fused again. Returns the number of rules marked.
+    Used after a fused job failed, for example by a cast inside a user's SQL. The rules
+    of an object run together again, then by halves where they still fail, so a single
+    bad rule among many takes a few small jobs.
     """
-    marked = 0
-    for run in runs:
-        for c in run.good:
-            single = ObjectRun(run.object_name, run.source_view, run.current, [c])
-            try:
-                counts(single, spark).collect()
-            except Exception as exc:
-                c.error = f"rule failed at run time: {str(exc).splitlines()[0][:300]}"
-                c.fails, c.lookups = None, []
-                marked += 1
-    return marked
+
+    def mark(run: ObjectRun, rules: list[R.Compiled]) -> int:
+        try:
+            counts(ObjectRun(run.object_name, run.source_view, run.current, rules), spark).collect()
+            return 0
+        except PySparkException as exc:
+            if len(rules) > 1:
+                half = len(rules) // 2
+                return mark(run, rules[:half]) + mark(run, rules[half:])
+            rules[0].error = f"rule failed at run time: {str(exc).splitlines()[0][:300]}"
+            rules[0].fails, rules[0].lookups = None, []
+            return 1
+
+    return sum(mark(run, run.good) for run in runs if run.good)
+
+
+def without_failing_rules(runs: list[ObjectRun], spark: SparkSession, job: Callable[[], T]) -> T:
+    """Result of a job over compiled rules; if rules fail while it runs, they become errors and it runs again without them."""
+    try:
+        return job()
+    except PySparkException:
+        if not isolate_failing_rules(runs, spark):
+            raise
+        return job()
 
 
 def finish_results(raw: DataFrame) -> DataFrame:
@@ -172,9 +195,12 @@ def finish_results(raw: DataFrame) -> DataFrame:
     )
 
 
-def evaluate(runs: list[ObjectRun], spark: SparkSession) -> DataFrame:
-    """One result row per active rule: rows checked, failures, PASS/FAIL/ERROR, pass %."""
-    frames = [counts(r, spark) for r in runs]
+def evaluate(runs: list[ObjectRun], spark: SparkSession, samples: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """One result row per active rule: rows checked, failures, PASS/FAIL/ERROR, pass %.
+
+    `samples` holds rows to check instead of a source's current ones.
+    """
+    frames = [counts(r, spark, (samples or {}).get(r.source_view)) for r in runs]
     frames = [f for f in frames if f is not None]
     out = frames[0]
     for f in frames[1:]:
@@ -217,6 +243,45 @@ def violations(runs: list[ObjectRun], extra: list[str] | None = None,
     return out
 
 
+def stored_violations(runs: list[ObjectRun], spark: SparkSession, extra: list[str] | None = None) -> DataFrame:
+    """Every failing (rule, current record) pair, written to the work folder and read back.
+
+    A rule that fails while it runs becomes an error of its own, and the others go on.
+    """
+
+    def job() -> DataFrame:
+        found = violations(runs, extra)
+        if found is None:
+            return spark.createDataFrame([], ", ".join([VIOLATION_SCHEMA, *(f"`{c}` string" for c in extra or [])]))
+        path = new_work_dir(spark, "violations")
+        found.write.parquet(path)
+        return spark.read.schema(found.schema).parquet(path)
+
+    return without_failing_rules(runs, spark, job)
+
+
+def stored_results(runs: list[ObjectRun], spark: SparkSession, samples: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """`evaluate` with the results fetched, a row per rule, so that rules that fail while they run become errors."""
+
+    def job() -> DataFrame:
+        results = evaluate(runs, spark, samples)
+        return spark.createDataFrame(results.collect(), results.schema)
+
+    return without_failing_rules(runs, spark, job)
+
+
+def found_rows(run: ObjectRun, scope: int | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """What a check of these rules found, as the exception ledger stores it; with a scope every record looked at is marked."""
+    base = R.apply_lookups(run.current if rows is None else rows, run.good)
+    items = run.failures()
+    if scope is not None:
+        mark = F.struct(F.lit(None).cast("bigint").alias("rule_id"), F.lit(True).alias("fails"), F.lit(None).cast("string").alias("exception_value"))
+        items = F.concat(F.array(mark), items)
+    run_id = F.col("_etl_run_id") if "_etl_run_id" in base.columns else F.lit(None)
+    return base.select(F.lit(run.object_name).alias("object_name"), F.col(KEY).alias("record_id"), run_id.cast("bigint").alias("etl_run_id"),
+                       F.lit(-1 if scope is None else scope).alias("scope"), F.inline(items)).drop("fails")
+
+
 def capped(viol: DataFrame, cap: int) -> DataFrame:
     """First ``cap`` violations per rule by record id (binary order), with the uncapped count.
 

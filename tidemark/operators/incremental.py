@@ -8,10 +8,12 @@ candidate at or below it is taken.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import exprs as X
@@ -21,7 +23,7 @@ from tidemark.operators import rules as R
 from tidemark.operators import staging as S
 from tidemark.operators.staging import KEY
 from tidemark.spec import ObjectSpec
-from tidemark.store import AppendTable, SnapshotStore, cursor_lit, max_cursor
+from tidemark.store import SnapshotStore, cursor_lit, max_cursor
 
 BATCH_STAMP = "_batch_stamp"
 
@@ -42,17 +44,19 @@ class Batch:
         return self.boundary is None
 
 
-def next_batch(stamped: DataFrame, cursor: str | None, max_rows: int, backlog: int | None = None) -> Batch:
+def next_batch(stamped: DataFrame, cursor: str | None, max_rows: int, backlog: int | None = None, until: str | None = None) -> Batch:
     """Oldest ``max_rows`` candidates past the cursor, widened to every row tied with the last.
 
     Only two numbers reach the driver: the boundary stamp and the backlog.
     The boundary comes from an ordered limit, so each task forwards at most
     ``max_rows`` stamps. With a known ``backlog`` past the cursor, what stays
-    behind is left to the caller, who subtracts the rows of the batch.
+    behind is left to the caller, who subtracts the rows of the batch. ``until``
+    is a stamp by which ``max_rows`` candidates are known to lie, so that later
+    rows need not be read.
     """
     cand = stamped if cursor is None else stamped.where(F.col(BATCH_STAMP) > cursor_lit(cursor))
-    first_n = cand.select(BATCH_STAMP).orderBy(BATCH_STAMP).limit(max_rows)
-    boundary = max_cursor(first_n, BATCH_STAMP)
+    near = cand if until is None else cand.where(F.col(BATCH_STAMP) <= cursor_lit(until))
+    boundary = max_cursor(near.select(BATCH_STAMP).orderBy(BATCH_STAMP).limit(max_rows), BATCH_STAMP)
     if boundary is None:
         return Batch(cand.limit(0), None, 0)
     b = cursor_lit(boundary)
@@ -60,11 +64,42 @@ def next_batch(stamped: DataFrame, cursor: str | None, max_rows: int, backlog: i
     return Batch(cand.where(F.col(BATCH_STAMP) <= b), boundary, behind)
 
 
+class StampIndex:
+    """How many rows each hour holds, so that a batch reads its own hours only. A few thousand numbers a year."""
+
+    def __init__(self, stamped: DataFrame):
+        micros = F.unix_micros(BATCH_STAMP)
+        hours = stamped.groupBy(F.floor(micros / 3_600_000_000).alias("hour")).agg(F.count("*").alias("n"), F.max(micros).alias("last"))
+        self.hours = [(r.hour, r.n, r.last) for r in hours.orderBy("hour").collect()]
+
+    @property
+    def total(self) -> int:
+        return sum(n for _, n, _ in self.hours)
+
+    @property
+    def last(self) -> str | None:
+        return str(self.hours[-1][2]) if self.hours else None
+
+    def until(self, cursor: str | None, rows: int) -> str | None:
+        """A stamp by which at least `rows` rows lie past the cursor, or the last one."""
+        past = None if cursor is None else int(cursor) // 3_600_000_000
+        found = 0
+        for hour, n, last in self.hours:
+            if past is None or hour > past:
+                found += n
+                if found >= rows:
+                    return str(last)
+        return self.last
+
+
 @dataclass
 class RuleState:
+    """Where a rule stands: its cursor, its last call, and how much this runner has checked for it."""
+
     rule_id: int
     object_name: str
     check_name: str
+    severity: str | None = None
     cursor: str | None = None
     calls: int = 0
     status: str | None = None
@@ -73,19 +108,22 @@ class RuleState:
     failed_count: int = 0
     error: str | None = None
     behind: int = 0
-
-
-STATE_SCHEMA = ("rule_id bigint, object_name string, check_name string, cursor string, calls int, status string, "
-                "rows_checked bigint, failed_count bigint, error string, signature string")
+    is_new: bool = True
+    review_pending: bool = False
+    total_checked: int = 0
 
 
 class IncrementalRunner:
-    """Runs active rules in bounded batches past per-rule cursors.
+    """Runs active rules in bounded batches past per-rule cursors, from where the last runner stopped.
 
     Rules of one object that share a cursor share one batch, so a call reads
-    each object once per distinct cursor. Each call commits the ledger and the
-    rule state together with their new cursors; a restarted runner resumes
-    from the stored cursors.
+    each object once per distinct cursor. A call appends what it found to the
+    exception ledger and then one log row per rule with its new cursor; a call
+    that broke off before that row left no trace, so its batch runs again.
+
+    A rule whose signature differs from the stored one keeps its cursor and is
+    flagged for review until `accept` clears the flag; a new rule starts without
+    a cursor. ``signatures`` covers inactive rules as well.
     """
 
     def __init__(self, spark: SparkSession, rules: list[R.Rule], tables: dict[str, DataFrame],
@@ -93,26 +131,40 @@ class IncrementalRunner:
                  signatures: dict[int, str] | None = None):
         self.spark = spark
         self.rules = [r for r in rules if r.is_active]
-        self.tables = tables
         self.current = {k: with_batch_stamp(v) for k, v in current.items()}
         self.max_rows = max_rows
         self.signatures = signatures or {}
-        self.state_store = SnapshotStore(spark, f"{work}/rule_state")
-        self.ledger_store = SnapshotStore(spark, f"{work}/ledger")
-        self.results = AppendTable(spark, f"{work}/results", ("run_id",))
-        self.states = self._load_states()
+        self.ledger_store = L.ExceptionLedger(spark, f"{work}/ledger")
+        self.call_no = 0
+        self.asleep: list[L.Check] = []
+        self.states = self._load_states([r for r in rules if not r.is_active])
         self.runs = E.prepare(self.rules, tables, spark, current=self.current)
-        self.backlog: dict[tuple[int, str | None], int] = {}
-        self.call_no = max([s.calls for s in self.states.values()] + [0])
-
-    def _load_states(self) -> dict[int, RuleState]:
-        stored = self.state_store.read()
-        states = {r.rule_id: RuleState(r.rule_id, r.object_name, r.check_name) for r in self.rules}
-        if stored is not None:
-            for row in stored.collect():
-                if row.rule_id in states:
-                    s = states[row.rule_id]
-                    s.cursor, s.calls, s.status = row.cursor, row.calls, row.status
+        sources = sorted({r.source_view for r in self.runs if r.good})
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(sources)))) as pool:
+            self.index = dict(zip(sources, pool.map(lambda s: StampIndex(self.current[s]), sources)))
+        self.backlog = {(number, None): self.index[r.source_view].total for number, r in enumerate(self.runs) if r.good}
+        if self.call_no:
+            self._resolve_vanished()
+
+    def _load_states(self, inactive: list[R.Rule]) -> dict[int, RuleState]:
+        log = self.ledger_store.log()
+        stored = {}
+        if log is not None:
+            last = log.groupBy("rule_id").agg(F.max_by(F.struct(*log.columns), "seq").alias("last")).select("last.*").collect()
+            stored = {row.rule_id: row for row in last}
+            self.call_no = max((row.seq for row in last), default=0)
+        states = {}
+        for r in self.rules:
+            s = states[r.rule_id] = RuleState(r.rule_id, r.object_name, r.check_name, r.severity)
+            if row := stored.get(r.rule_id):
+                s.cursor, s.calls, s.status, s.is_new = row.cursor, row.calls, row.status, False
+                s.review_pending = row.review_pending or row.signature != self.signatures.get(r.rule_id)
+        for r in inactive:
+            row = stored.get(r.rule_id)
+            if row is None or row.signature != self.signatures.get(r.rule_id):
+                self.asleep.append(L.Check(r.rule_id, r.object_name, r.check_name, r.severity, L.NO_RECORD, "INACTIVE",
+                                           cursor=row and row.cursor, calls=row.calls if row else 0,
+                                           signature=self.signatures.get(r.rule_id), review_pending=row is not None))
         return states
 
     def reset(self, rule_ids: list[int]) -> None:
@@ -122,101 +174,103 @@ class IncrementalRunner:
                 self.states[rid].cursor = None
                 self.states[rid].done = False
 
+    def accept(self, rule_ids: list[int]) -> None:
+        """Clear the review flag of changed rules; stored with the next call."""
+        for rid in rule_ids:
+            self.states[rid].review_pending = False
+
+    def _resolve_vanished(self) -> None:
+        """Resolve exceptions of records that are no longer current, in a check that looks at these records only."""
+        sources = {r.object_name: r.source_view for r in self.runs if r.source_view in self.current}
+        if not sources:
+            return
+        keys = reduce(DataFrame.unionByName, [self.current[s].select(F.lit(o).alias("object_name"), F.col(KEY).alias("record_id"))
+                                              for o, s in sources.items()])
+        gone = self.ledger_store.open().where(F.col("object_name").isin(*sources)).join(keys, ["object_name", "record_id"], "left_anti")
+        self.call_no += 1
+        marks = gone.select("object_name", "record_id").distinct().select(
+            "*", *[F.lit(None).cast(t).alias(c) for c, t in (("etl_run_id", "bigint"), ("rule_id", "bigint"), ("exception_value", "string"))],
+            F.lit(0).alias("scope"))
+        at = dt.datetime.now(dt.timezone.utc)
+        folder = self.ledger_store.write(marks, self.call_no, at)
+        self.ledger_store.commit([self._check(s, 0) for s in self.states.values()], self.call_no, at, folder)
+
+    def _check(self, s: RuleState, scope: int) -> L.Check:
+        return L.Check(s.rule_id, s.object_name, s.check_name, s.severity, scope, s.status, s.rows_checked, s.failed_count, s.error,
+                       s.cursor, s.calls, self.signatures.get(s.rule_id), s.review_pending)
+
+    def _take(self, number: int, cursor: str | None) -> Batch:
+        """Next batch of an object's rows past a cursor; no job runs where the index knows the answer."""
+        rows, index = self.runs[number].current, self.index[self.runs[number].source_view]
+        behind = self.backlog.get((number, cursor))
+        if behind is None:
+            behind = self.backlog[number, cursor] = rows.where(F.col(BATCH_STAMP) > cursor_lit(cursor)).count()
+        if behind == 0:
+            return Batch(rows.limit(0), None, 0)
+        if behind <= self.max_rows:
+            return Batch(rows if cursor is None else rows.where(F.col(BATCH_STAMP) > cursor_lit(cursor)), index.last, None)
+        return next_batch(rows, cursor, self.max_rows, behind, index.until(cursor, self.max_rows))
+
     def call(self) -> dict[int, RuleState]:
         """One runner call over every rule not yet finished.
 
-        Objects are independent, so their batch boundaries and counts are
-        computed concurrently (Spark schedules jobs from several threads);
-        the ledger and state are then committed once for the whole call.
+        The batches of all objects are checked in one job, which writes failures and
+        a mark per checked record; their numbers come from what was written.
         """
         self.call_no += 1
-        now = F.current_timestamp()
-        failures, scopes, result_rows = [], [], []
-        work = []
+        at = dt.datetime.now(dt.timezone.utc)
+        groups: dict[tuple[int, str | None], list[R.Compiled]] = {}
+        checks = {}
         for number, run in enumerate(self.runs):
-            by_cursor: dict[str | None, list[R.Compiled]] = {}
             for c in run.compiled:
                 st = self.states[c.rule.rule_id]
                 if st.done:
                     continue
+                checks[st.rule_id] = L.NO_RECORD
+                if c.ok:
+                    groups.setdefault((number, st.cursor), []).append(c)
+                else:
+                    self._failed(st, c.error)
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(groups)))) as pool:
+            batches = list(pool.map(lambda g: self._take(*g), groups))
+        parts = []
+        for ((number, _), rules), batch in zip(groups.items(), batches):
+            run = self.runs[number]
+            parts.append(E.ObjectRun(run.object_name, run.source_view, batch.rows, rules))
+
+        def check() -> str | None:
+            found = [E.found_rows(part, scope) for scope, (part, batch) in enumerate(zip(parts, batches)) if not batch.empty and part.good]
+            return self.ledger_store.write(reduce(DataFrame.unionByName, found), self.call_no, at) if found else None
+
+        folder = E.without_failing_rules([p for p, b in zip(parts, batches) if not b.empty], self.spark, check)
+        counts = {} if folder is None else {(r.scope, r.rule_id): r["count"] for r in
+                                            self.ledger_store.found(folder).groupBy("scope", "rule_id").count().collect()}
+        for scope, ((number, cursor), batch) in enumerate(zip(groups, batches)):
+            rows = counts.get((scope, None), 0)
+            if not batch.empty:
+                self.backlog[number, batch.boundary] = self.backlog[number, cursor] - rows
+            for c in groups[number, cursor]:
+                st = self.states[c.rule.rule_id]
                 if not c.ok:
-                    st.calls += 1
-                    st.status, st.error, st.done = "ERROR", c.error, True
-                    st.rows_checked = st.failed_count = 0
-                    result_rows.append(st)
+                    self._failed(st, c.error)
                     continue
-                by_cursor.setdefault(st.cursor, []).append(c)
-            work += [(number, run, cursor, group) for cursor, group in by_cursor.items()]
-
-        def step(item):
-            number, run, cursor, group = item
-            batch = next_batch(run.current, cursor, self.max_rows, self.backlog.get((number, cursor)))
-            if batch.empty:
-                return item, batch, None
-            sub = E.ObjectRun(run.object_name, run.source_view, batch.rows, group)
-            counts = {r.rule_id: (r.rows_checked, r.failed_count) for r in E.counts(sub, self.spark).collect()}
-            if batch.behind is None:
-                batch.behind = self.backlog[number, cursor] - max(n for n, _ in counts.values())
-            self.backlog[number, batch.boundary] = batch.behind
-            return item, batch, counts
-
-        with ThreadPoolExecutor(max_workers=max(1, min(8, len(work)))) as pool:
-            outcomes = list(pool.map(step, work))
-        for (_, run, _, group), batch, counts in outcomes:
-            if batch.empty:
-                for c in group:
-                    st = self.states[c.rule.rule_id]
-                    st.calls += 1
-                    st.status, st.done, st.rows_checked, st.failed_count, st.behind = "CAUGHT_UP", True, 0, 0, 0
-                    result_rows.append(st)
-                continue
-            failures.append(E.violations([E.ObjectRun(run.object_name, run.source_view, batch.rows, group)]))
-            gid = len(scopes)
-            scopes.append((batch.rows.select(F.lit(run.object_name).alias("object_name"),
-                                             F.col(KEY).alias("record_id"), F.lit(gid).alias("_group")),
-                           [c.rule.rule_id for c in group]))
-            for c in group:
-                st = self.states[c.rule.rule_id]
-                checked, failed = counts[c.rule.rule_id]
                 st.calls += 1
-                st.cursor, st.rows_checked, st.failed_count, st.behind = batch.boundary, checked, failed, batch.behind
-                st.status = "BATCHED" if batch.behind > 0 else ("CAUGHT_UP" if failed == 0 else "FAIL")
-                result_rows.append(st)
-        self._commit(failures, scopes, now)
-        self._append_results(result_rows)
+                if batch.empty:
+                    st.status, st.done, st.rows_checked, st.failed_count, st.behind = "CAUGHT_UP", True, 0, 0, 0
+                    continue
+                checks[st.rule_id] = scope
+                st.cursor, st.rows_checked, st.failed_count = batch.boundary, rows, counts.get((scope, st.rule_id), 0)
+                st.behind = self.backlog[number, batch.boundary]
+                st.total_checked += rows
+                st.status = "BATCHED" if st.behind > 0 else ("CAUGHT_UP" if st.failed_count == 0 else "FAIL")
+        self.ledger_store.commit([self._check(self.states[i], scope) for i, scope in checks.items()] + self.asleep, self.call_no, at, folder)
+        self.asleep = []
         return self.states
 
-    def _commit(self, failures: list[DataFrame], scopes: list[tuple[DataFrame, list[int]]], now: Column) -> None:
-        ledger = self.ledger_store.read()
-        if ledger is None:
-            ledger = L.empty_ledger(self.spark)
-        if failures:
-            viol = failures[0]
-            records = scopes[0][0]
-            for f, (r, _) in zip(failures[1:], scopes[1:]):
-                viol, records = viol.unionByName(f), records.unionByName(r)
-            groups = [(rid, g) for g, (_, rids) in enumerate(scopes) for rid in rids]
-            ledger = L.update(ledger, viol, [rid for _, rids in scopes for rid in rids], self.call_no, now,
-                              records=records, groups=groups)
-        rows = [(s.rule_id, s.object_name, s.check_name, s.cursor, s.calls, s.status, s.rows_checked, s.failed_count,
-                 s.error, self.signatures.get(s.rule_id)) for s in self.states.values()]
-        state = self.spark.createDataFrame(rows, STATE_SCHEMA)
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            jobs = [pool.submit(self.state_store.commit, state, None, {"call": self.call_no})]
-            if failures or self.ledger_store.head() is None:
-                jobs.append(pool.submit(self.ledger_store.commit, ledger, None, {"call": self.call_no}))
-            for j in jobs:
-                j.result()
-
-    def _append_results(self, states: list[RuleState]) -> None:
-        if not states:
-            return
-        rows = [(self.call_no, s.rule_id, s.object_name, s.check_name, s.rows_checked, s.failed_count, s.status,
-                 s.cursor) for s in states]
-        df = self.spark.createDataFrame(rows, "run_id bigint, rule_id bigint, object_name string, check_name string, "
-                                              "rows_checked bigint, failed_count bigint, check_status string, "
-                                              "cursor string")
-        self.results.append(df.withColumn("checked_at", F.current_timestamp()))
+    @staticmethod
+    def _failed(st: RuleState, error: str | None) -> None:
+        st.calls += 1
+        st.status, st.error, st.done, st.rows_checked, st.failed_count = "ERROR", error, True, 0, 0
 
     def run_until_caught_up(self) -> int:
         """Call until every rule has finished (an empty batch, or an error); returns calls made.

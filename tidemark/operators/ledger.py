@@ -1,24 +1,31 @@
-"""Exception ledger: one Open row per failing (rule, record), Resolved rows kept as history.
+"""Exception ledger: which records fail which rules, since when, and when they were mended.
 
-After each check, Open rows in the checked scope are matched with the new
-failures on (rule_id, record_id):
+A check appends what it found and never rewrites what is there: one row per failing
+(rule, record) and, if it looked at some records only, one mark per record it looked at.
+A log row per rule then makes the check count; rows of a check that broke off before
+are never read. Reading folds the rows of each (rule, record):
 
-* matched: still failing, so value, run id and last detection are refreshed;
-* Open row without a failure: the record passed (or is gone), so it is resolved;
-* failure without an Open row: a new Open row, even when an older Resolved row
-  exists for the same pair.
+* failures in checks that follow one another are one exception, open since the first;
+* the first check that looked at the record and found nothing wrong resolves it;
+* a failure after that is a new exception.
 
-Open rows outside the scope and all Resolved rows pass through unchanged. The
-match is one full outer join hashed on (rule_id, record_id).
+A check of all records resolves exceptions of records that are gone as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+import uuid
+from dataclasses import astuple, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 OPEN = "Open"
 RESOLVED = "Resolved"
+#: Scope of a check that looked at all records, and of one that looked at none.
+EVERY_RECORD, NO_RECORD = -1, -2
 
 LEDGER_SCHEMA = (
     "rule_id bigint, object_name string, check_name string, severity string, record_id string, "
@@ -26,76 +33,107 @@ LEDGER_SCHEMA = (
     "resolved_run int, first_detected_at timestamp, last_detected_at timestamp, resolved_at timestamp"
 )
 LEDGER_COLUMNS = [c.split()[0] for c in LEDGER_SCHEMA.split(", ")]
-
-
-def empty_ledger(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LEDGER_SCHEMA)
-
-
-def update(ledger: DataFrame, failures: DataFrame, rule_ids: list[int], run_seq: int, now: Column,
-           records: DataFrame | None = None, groups: list[tuple[int, int]] | None = None) -> DataFrame:
-    """New ledger state after a check.
-
-    ``failures`` has rule_id, object_name, check_name, severity, record_id,
-    exception_value, etl_run_id. The checked scope is the rules ``rule_ids``
-    (a list bounded by the catalog) over all records, or, when ``records``
-    (object_name, record_id) is given, only over those records, as for a
-    batch of re-checked rows. Batches of different rule groups go in one call:
-    ``records`` then carries a ``_group`` column and ``groups`` maps each rule
-    id to its group. Failures are always inside the scope.
-
-    The ledger is referenced once per branch of a single update, so callers
-    commit between updates rather than chaining them.
+#: What a check found: a failure, or with rule_id null the mark of a record that the rules of `scope` looked at.
+FOUND_SCHEMA = "object_name string, record_id string, etl_run_id bigint, scope int, rule_id bigint, exception_value string"
+FOUND_COLUMNS = [c.split()[0] for c in FOUND_SCHEMA.split(", ")]
+_PAIR = ["rule_id", "object_name", "record_id"]
+
+
+@dataclass
+class Check:
+    """One rule's part in a check, and where the rule stands after it."""
+
+    rule_id: int
+    object_name: str
+    check_name: str
+    severity: str | None
+    scope: int = EVERY_RECORD
+    status: str | None = None
+    rows_checked: int = 0
+    failed_count: int = 0
+    error: str | None = None
+    cursor: str | None = None
+    calls: int = 0
+    signature: str | None = None
+    review_pending: bool = False
+
+
+LOG_SCHEMA = ("seq int, checked_at timestamp, folder string, rule_id bigint, object_name string, check_name string, severity string, "
+              "scope int, status string, rows_checked bigint, failed_count bigint, error string, cursor string, calls int, "
+              "signature string, review_pending boolean")
+
+
+class ExceptionLedger:
+    """The ledger in a folder of its own. One writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def log(self) -> DataFrame | None:
+        """One row per rule and committed check."""
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
+        except AnalysisException:
+            return None
+
+    def last_check(self) -> int:
+        """Number of the last committed check, 0 before the first."""
+        log = self.log()
+        return 0 if log is None else log.agg(F.max("seq")).first()[0] or 0
+
+    def write(self, found: DataFrame, seq: int, at: dt.datetime) -> str:
+        """Stores what check `seq` found in a new folder and names it; the rows count once they are committed."""
+        folder = f"check-{uuid.uuid4().hex}"
+        found.select(F.lit(seq).alias("seq"), F.lit(at).alias("at"), *FOUND_COLUMNS).write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def found(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(f"seq int, at timestamp, {FOUND_SCHEMA}").parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def commit(self, checks: list[Check], seq: int, at: dt.datetime, folder: str | None = None) -> None:
+        """Makes a check count: its rows and the new standing of its rules, in one appended file."""
+        rows = [(seq, at, folder, *astuple(c)) for c in checks]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
+    def read(self) -> DataFrame | None:
+        """Every exception, open or resolved; None before the first check."""
+        log = self.log()
+        if log is None:
+            return None
+        folders = [r.folder for r in log.where("folder is not null").select("folder").distinct().collect()]
+        return fold(self.found(*folders), log) if folders else self.spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def open(self) -> DataFrame:
+        """Open exceptions; none before the first check."""
+        ledger = self.read()
+        return self.spark.createDataFrame([], LEDGER_SCHEMA) if ledger is None else ledger.where(F.col("status") == OPEN)
+
+
+def fold(found: DataFrame, log: DataFrame) -> DataFrame:
+    """Exceptions from the rows of all checks and the log that says which rules took part.
+
+    The log is small: a row per rule and check. Rows of one (rule, record) meet by
+    that pair, so a rule that fails everywhere is spread like its records.
     """
-    is_open = F.col("status") == F.lit(OPEN)
-    open_rows = ledger.where(is_open)
-    history = ledger.where(~is_open)
-    checked = F.col("rule_id").isin(*[int(r) for r in rule_ids]) if rule_ids else F.lit(False)
-    if records is None:
-        in_scope = open_rows.where(checked)
-        untouched = open_rows.where(~checked)
-    else:
-        keys = ["object_name", "record_id"]
-        if groups:
-            spark = ledger.sparkSession
-            mapping = F.broadcast(spark.createDataFrame([(int(r), int(g)) for r, g in groups],
-                                                        "rule_id bigint, _group int"))
-            cand = open_rows.join(mapping, "rule_id")
-            keys = keys + ["_group"]
-        else:
-            cand = open_rows.where(checked)
-        scope = records.select(*keys).distinct()
-        in_scope = cand.join(scope, keys, "left_semi").select(*LEDGER_COLUMNS)
-        untouched = open_rows.where(~checked).unionByName(
-            cand.join(scope, keys, "left_anti").select(*LEDGER_COLUMNS))
-
-    o = in_scope.alias("o")
-    f = failures.alias("f")
-    cond = (F.col("o.rule_id") == F.col("f.rule_id")) & F.col("o.record_id").eqNullSafe(F.col("f.record_id"))
-    j = o.join(f, cond, "full_outer")
-    has_o = F.col("o.rule_id").isNotNull()
-    has_f = F.col("f.rule_id").isNotNull()
-    seq = F.lit(run_seq).cast("int")
-
-    def pick(name: str) -> Column:
-        return F.coalesce(F.col(f"f.{name}"), F.col(f"o.{name}"))
-
-    merged = j.select(
-        F.coalesce(F.col("f.rule_id"), F.col("o.rule_id")).alias("rule_id"),
-        pick("object_name").alias("object_name"),
-        pick("check_name").alias("check_name"),
-        pick("severity").alias("severity"),
-        F.when(has_f, F.col("f.record_id")).otherwise(F.col("o.record_id")).alias("record_id"),
-        F.when(has_f, F.col("f.exception_value")).otherwise(F.col("o.exception_value")).alias("exception_value"),
-        F.when(has_f, F.col("f.etl_run_id")).otherwise(F.col("o.etl_run_id")).alias("etl_run_id"),
-        F.when(has_f, F.lit(OPEN)).otherwise(F.lit(RESOLVED)).alias("status"),
-        F.when(has_o, F.col("o.first_detected_run")).otherwise(seq).alias("first_detected_run"),
-        F.when(has_f, seq).otherwise(F.col("o.last_detected_run")).alias("last_detected_run"),
-        F.when(has_f, F.lit(None).cast("int")).otherwise(seq).alias("resolved_run"),
-        F.when(has_o, F.col("o.first_detected_at")).otherwise(now).alias("first_detected_at"),
-        F.when(has_f, now).otherwise(F.col("o.last_detected_at")).alias("last_detected_at"),
-        F.when(has_f, F.lit(None).cast("timestamp")).otherwise(now).alias("resolved_at"),
-    )
-    return history.select(*LEDGER_COLUMNS).unionByName(untouched.select(*LEDGER_COLUMNS)).unionByName(merged)
-
-
+    check = F.struct("seq", "scope", F.col("checked_at").alias("at"))
+    looked = F.coalesce("status", F.lit("")) != "ERROR"
+    rules = log.groupBy("rule_id").agg(
+        F.max_by(F.struct("check_name", "severity"), "seq").alias("rule"),
+        F.array_sort(F.collect_set(F.when(looked & (F.col("scope") != NO_RECORD), check))).alias("checks"))
+    marks = found.where("rule_id is null").groupBy("object_name", "record_id").agg(
+        F.collect_set(F.struct("seq", "scope")).alias("marks"))
+    failures = found.where("rule_id is not null").drop("scope").join(F.broadcast(rules), "rule_id").join(
+        marks, ["object_name", "record_id"], "left").withColumn("failed", F.collect_set("seq").over(Window.partitionBy(*_PAIR)))
+
+    def mended(c: Column) -> Column:
+        seen = (c["scope"] == EVERY_RECORD) | F.coalesce(F.array_contains("marks", F.struct(c["seq"], c["scope"])), F.lit(False))
+        return (c["seq"] > F.col("seq")) & seen & ~F.array_contains("failed", c["seq"])
+
+    rows = failures.withColumn("mended", F.array_min(F.filter("checks", mended)))
+    first, last = F.struct("seq", "at"), F.struct("seq", "at", "exception_value", "etl_run_id")
+    return rows.groupBy(*_PAIR, "mended").agg(
+        F.first("rule").alias("rule"), F.min(first).alias("first"), F.max(last).alias("last")).select(
+        "rule_id", "object_name", "rule.check_name", "rule.severity", "record_id", "last.exception_value", "last.etl_run_id",
+        F.when(F.col("mended").isNull(), OPEN).otherwise(RESOLVED).alias("status"),
+        F.col("first.seq").alias("first_detected_run"), F.col("last.seq").alias("last_detected_run"), F.col("mended.seq").alias("resolved_run"),
+        F.col("first.at").alias("first_detected_at"), F.col("last.at").alias("last_detected_at"), F.col("mended.at").alias("resolved_at"))

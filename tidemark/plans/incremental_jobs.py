@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import evaluate as E
 from tidemark.operators import incremental as INC
-from tidemark.operators import ledger as L
+from tidemark.operators import rules as R
 from tidemark.operators import staging as S
 from tidemark.operators.staging import KEY
-from tidemark.plans import catalog_jobs, rule_jobs
+from tidemark.plans import catalog_jobs
 from tidemark.session import new_work_dir
 from tidemark.sources.lake import RAW_TABLES, read_table, read_tables
 from tidemark.spec import ObjectSpec
@@ -55,9 +55,9 @@ def stage_snapshots(spark: SparkSession, tables: dict[str, DataFrame], sources:
         return dict(pool.map(write, sorted(sources)))
 
 
-def runner(spark: SparkSession, base: str, work: str, max_rows: int = 5000) -> INC.IncrementalRunner:
-    catalog, rules = rule_jobs.load_catalog(spark, base)
-    tables = read_tables(spark, base, RAW_TABLES)
+def runner(spark: SparkSession, catalog: DataFrame, tables: dict[str, DataFrame], work: str, max_rows: int = 5000) -> INC.IncrementalRunner:
+    """A runner over the current rows of the tables that continues from the state in ``work``."""
+    rules = R.rules_from_catalog(catalog)
     sources = {r.source_view for r in rules if r.is_active and r.source_view in tables}
     needed = {src: E.columns_for([r for r in rules if r.is_active and r.source_view == src], tables[src].columns)
               for src in sources}
@@ -67,25 +67,43 @@ def runner(spark: SparkSession, base: str, work: str, max_rows: int = 5000) -> I
     return INC.IncrementalRunner(spark, rules, tables, current, work, max_rows=max_rows, signatures=sigs)
 
 
+def _lake_runner(spark: SparkSession, base: str, job: str, max_rows: int) -> INC.IncrementalRunner:
+    return runner(spark, read_table(spark, base, "rule_catalog"), read_tables(spark, base, RAW_TABLES), new_work_dir(spark, job), max_rows)
+
+
+def _standings(run: INC.IncrementalRunner) -> DataFrame:
+    """Where every active rule stands, with its open exceptions."""
+    rows = [(s.rule_id, s.check_name, s.cursor and int(s.cursor), s.calls, s.status, s.is_new, s.review_pending, s.total_checked)
+            for s in run.states.values()]
+    states = run.spark.createDataFrame(rows, "rule_id bigint, check_name string, cursor bigint, calls int, status string, is_new boolean, "
+                                             "review_pending boolean, rows_checked bigint")
+    opened = run.ledger_store.open().groupBy("rule_id").agg(F.count("*").alias("open_exceptions"))
+    return states.withColumn("cursor", F.timestamp_micros("cursor")).join(opened, "rule_id", "left").fillna(0, ["open_exceptions"])
+
+
 def incremental_rule_run(spark: SparkSession, base: str, max_rows: int = 5000) -> DataFrame:
     """Run every active rule in bounded batches until caught up; final cursor, calls, open exceptions."""
-    work = new_work_dir(spark, "incremental_rule_run")
-    run = runner(spark, base, work, max_rows)
+    run = _lake_runner(spark, base, "incremental_rule_run", max_rows)
+    run.run_until_caught_up()
+    return _standings(run).select("rule_id", "check_name", "cursor", "calls", "open_exceptions")
+
+
+def nightly_refresh(spark: SparkSession, catalog: DataFrame, tables: dict[str, DataFrame], work: str, max_rows: int = 5000) -> DataFrame:
+    """One night's incremental run from the state that earlier nights left in ``work``.
+
+    Exceptions of records that vanished are resolved first. Changed rules are flagged
+    for review and check new rows only, new rules check all rows. Returns the rules that
+    ran without error: what they checked tonight, their cursor and their open exceptions.
+    """
+    run = runner(spark, catalog, tables, work, max_rows)
     run.run_until_caught_up()
-    ledger = run.ledger_store.read()
-    opened = ledger.where(F.col("status") == L.OPEN).groupBy("rule_id").agg(F.count(F.lit(1)).alias("_open"))
-    state = run.state_store.read()
-    return state.join(opened, "rule_id", "left").select(
-        "rule_id", "check_name", F.when(F.col("cursor").isNotNull(),
-                                        F.timestamp_micros(F.col("cursor").cast("bigint"))).alias("cursor"),
-        F.col("calls").cast("int"), F.coalesce("_open", F.lit(0)).cast("bigint").alias("open_exceptions"))
+    return _standings(run).where("status <> 'ERROR'").select(
+        "rule_id", "check_name", "is_new", "review_pending", "rows_checked", "cursor", "open_exceptions")
 
 
 def rule_progress(spark: SparkSession, base: str, max_rows: int = 5000) -> DataFrame:
     """Per object, where the rules stand after one runner call from empty state."""
-    work = new_work_dir(spark, "rule_progress")
-    run = runner(spark, base, work, max_rows)
-    states = run.call()
+    states = _lake_runner(spark, base, "rule_progress", max_rows).call()
     rows = {}
     for s in states.values():
         r = rows.setdefault(s.object_name, {"caught_up": 0, "batched": 0, "failing": 0, "errored": 0, "behind": 0})

@@ -49,9 +49,9 @@ def lake_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
     dedup = _union([S.dedup_report(tables[t], ObjectSpec.for_table(t, tables[t])) for t in RAW_TABLES])
     tech = rule_jobs.technical_results(spark, base).groupBy("object_name").agg(
         F.sum("failed_count").alias("technical_failures"))
-    catalog, gate = _gate_by_table(spark, base, tables)
-    _, _, runs = rule_jobs.catalog_runs(spark, base, tables=tables)
-    viol = E.violations(runs)
+    catalog, _, runs = rule_jobs.catalog_runs(spark, base, tables=tables)
+    viol = E.stored_violations(runs, spark)
+    gate = rule_jobs.gate_from_runs(spark, catalog, runs, viol).join(catalog.select("object_name", "source_view").distinct(), "object_name")
     active = (catalog.where("is_active").groupBy(F.regexp_replace("source_view", "^raw_", "").alias("object_name"))
               .agg(F.count(F.lit(1)).alias("active_rules")))
     failing = (viol.join(catalog.select("rule_id", "source_view"), "rule_id")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tidemark.plans import sql_text as Q
 from tidemark.session import new_work_dir
 from tidemark.sources.lake import RAW_TABLES, object_name, read_table, read_tables
 from tidemark.spec import ObjectSpec
-from tidemark.store import AppendTable, SnapshotStore
+from tidemark.store import AppendTable
 
 
 def campaign_core_rules() -> list[R.Rule]:
@@ -62,19 +63,19 @@ def catalog_runs(spark: SparkSession, base: str, objects: set[str] | None = None
 def rule_results(spark: SparkSession, base: str) -> DataFrame:
     """Full scan of every active catalog rule over current rows (no ledger side effects)."""
     _, _, runs = catalog_runs(spark, base)
-    return E.evaluate(runs, spark)
+    return E.stored_results(runs, spark)
 
 
 def rule_violations(spark: SparkSession, base: str) -> DataFrame:
     """Every failing (rule, record) pair of the active catalog over current rows."""
     _, _, runs = catalog_runs(spark, base)
-    return E.violations(runs)
+    return E.stored_violations(runs, spark)
 
 
 def rule_violations_capped(spark: SparkSession, base: str, cap: int = 5) -> DataFrame:
     """The first ``cap`` failing records of each rule by record id, with the uncapped count."""
     _, _, runs = catalog_runs(spark, base)
-    return E.capped(E.violations(runs), cap).select(
+    return E.capped(E.stored_violations(runs, spark), cap).select(
         "rule_id", "check_name", "record_id", "exception_value", F.col("failed_count").cast("bigint"))
 
 
@@ -83,52 +84,41 @@ def rule_violations_capped(spark: SparkSession, base: str, cap: int = 5) -> Data
 
 
 def full_run(spark: SparkSession, runs: list[E.ObjectRun], work: str, run_id: int = 1, run_seq: int = 1,
-             ledger_store: SnapshotStore | None = None, results: AppendTable | None = None) -> DataFrame:
-    """Full scan of compiled rules: append results, update and commit the exception ledger.
+             ledger: L.ExceptionLedger | None = None, results: AppendTable | None = None, at: dt.datetime | None = None) -> DataFrame:
+    """Full scan of compiled rules: append results and what was found to the exception ledger.
 
-    Returns the results of this run, read back from the written table. Open
-    exceptions of executed rules that no longer fail are resolved against the
-    uncapped failures; ERROR rules leave their exceptions untouched.
+    Returns the results of this run, read back from the written table. Every failing
+    record is stored, so exceptions of executed rules that no longer fail are resolved;
+    ERROR rules leave their exceptions untouched. `at` dates the run, now by default.
     """
-    now = F.current_timestamp()
+    at = at or dt.datetime.now(dt.timezone.utc)
     results = results or AppendTable(spark, f"{work}/results")
-    ledger_store = ledger_store or SnapshotStore(spark, f"{work}/ledger")
-
-    def write_results() -> None:
-        res = E.evaluate(runs, spark)
-        results.append(res.withColumn("checked_at", now).withColumn("run_id", F.lit(run_id).cast("bigint")))
-
-    def write_ledger() -> None:
-        prev = ledger_store.read()
-        if prev is None:
-            prev = L.empty_ledger(spark)
-        executed = [c.rule.rule_id for r in runs for c in r.good]
-        failures = E.violations(runs)
-        if failures is None:
-            failures = L.empty_ledger(spark).select(*E.VIOLATION_COLUMNS)
-        ledger_store.commit(L.update(prev, failures, executed, run_seq, now), meta={"run_id": run_id})
-
-    # Both writes read every object's current rows; keep them for the two jobs
-    # (spilling to disk when large) instead of reducing the raw versions twice.
-    held = [r.current.persist(StorageLevel.MEMORY_AND_DISK) for r in runs if r.current is not None]
-
-    def write_both() -> None:
-        # The results and the ledger are independent writes; Spark runs both jobs at once.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            for f in [pool.submit(write_results), pool.submit(write_ledger)]:
-                f.result()
-
-    try:
-        try:
-            write_both()
-        except Exception:
-            # A rule failed while running; find it, report it as ERROR, run the rest.
-            if E.isolate_failing_rules(runs, spark) == 0:
-                raise
-            write_both()
-    finally:
-        for df in held:
-            df.unpersist()
+    ledger = ledger or L.ExceptionLedger(spark, f"{work}/ledger")
+
+    def check() -> str | None:
+        found = [E.found_rows(r) for r in runs if r.good]
+        return ledger.write(reduce(DataFrame.unionByName, found), run_seq, at) if found else None
+
+    def sizes() -> dict[int, int]:
+        # Spark reads only the columns that decide which version is current.
+        counts = [r.current.agg(F.lit(i).alias("run"), F.count("*").alias("n")) for i, r in enumerate(runs) if r.current is not None]
+        return {r.run: r.n for r in reduce(DataFrame.unionByName, counts).collect()} if counts else {}
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rows = pool.submit(sizes)
+        folder = E.without_failing_rules(runs, spark, check)
+        checked = rows.result()
+    failed = {r.rule_id: r["count"] for r in ledger.found(folder).groupBy("rule_id").count().collect()} if folder else {}
+    checks = []
+    for i, run in enumerate(runs):
+        for c in run.compiled:
+            n, bad = (checked[i], failed.get(c.rule.rule_id, 0)) if c.ok else (0, 0)
+            checks.append(L.Check(c.rule.rule_id, c.rule.object_name, c.rule.check_name, c.rule.severity, rows_checked=n, failed_count=bad,
+                                  status="FAIL" if bad else "PASS" if c.ok else "ERROR", error=c.error))
+    ledger.commit(checks, run_seq, at, folder)
+    counts = spark.createDataFrame([(c.rule_id, c.object_name, c.check_name, c.severity, c.rows_checked, c.failed_count, c.error)
+                                    for c in checks], E.COUNT_SCHEMA)
+    results.append(E.finish_results(counts).withColumns({"checked_at": F.lit(at), "run_id": F.lit(run_id).cast("bigint")}))
     return results.read().where(F.col("run_id") == run_id).drop("run_id", "checked_at")
 
 
@@ -141,6 +131,15 @@ def full_rule_run(spark: SparkSession, base: str) -> DataFrame:
                       "check_status", "pass_pct")
 
 
+def exception_ages(opened: DataFrame, today: dt.datetime) -> DataFrame:
+    """Open exceptions per rule and age band, by the days since each was first detected."""
+    detected = F.to_date("first_detected_at")
+    age = F.datediff(F.to_date(F.lit(today)), detected)
+    band = F.when(age <= 30, "0-30").when(age <= 90, "31-90").when(age <= 180, "91-180").otherwise("over 180")
+    return opened.groupBy("rule_id", band.alias("age_band"), "object_name", "check_name", "severity").agg(
+        F.count("*").alias("open_count"), F.min(detected).alias("oldest_detected"))
+
+
 def run_summary(spark: SparkSession, base: str) -> DataFrame:
     """One-line summary of a full rule run."""
     return E.summary(rule_results(spark, base))
@@ -154,14 +153,15 @@ def critical_runs(spark: SparkSession, base: str, tables: dict[str, DataFrame] |
     return catalog, E.prepare(crit, tables, spark)
 
 
-def gate_from_runs(spark: SparkSession, catalog: DataFrame, runs: list[E.ObjectRun]) -> DataFrame:
-    """Gate per catalog object from compiled critical rules: failures counted, compile errors as ERROR."""
+def gate_from_runs(spark: SparkSession, catalog: DataFrame, runs: list[E.ObjectRun], viol: DataFrame | None = None) -> DataFrame:
+    """Gate per catalog object from compiled rules, the critical ones at least: failures counted, rules that cannot run as ERROR.
+
+    `viol` holds their violations where they are known already.
+    """
+    viol = E.stored_violations(runs, spark) if viol is None else viol
     errors = [(c.rule.rule_id, c.rule.object_name, c.rule.check_name, c.rule.severity, 0, 0, "ERROR", None, c.error)
               for r in runs for c in r.errors]
     results = spark.createDataFrame(errors, E.RESULT_SCHEMA)
-    viol = E.violations(runs)
-    if viol is None:
-        viol = spark.createDataFrame([], "rule_id bigint, object_name string")
     return E.critical_gate(catalog, results, viol)
 
 
@@ -197,7 +197,7 @@ def worst_records(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 def failures_per_year(spark: SparkSession, base: str) -> DataFrame:
     """Recurring-donation rule failures by the year the donation started."""
     _, _, runs = catalog_runs(spark, base, objects={"recurring_donation"}, keep=["npsp__StartDate__c"])
-    viol = E.violations(runs, extra=["npsp__StartDate__c"])
+    viol = E.stored_violations(runs, spark, extra=["npsp__StartDate__c"])
     v = viol.withColumn("start_year", F.year(X.iso_date("npsp__StartDate__c")).cast("int"))
     per = v.groupBy("check_name", "start_year").agg(F.count(F.lit(1)).alias("failures"))
     totals = v.groupBy("check_name").agg(F.count(F.lit(1)).alias("_total"))
@@ -215,27 +215,19 @@ def sampled_rule_run(spark: SparkSession, base: str, max_rows: int = 10000) -> D
     ``max_rows`` current rows are checked whole, which makes them exact.
     """
     _, _, runs = catalog_runs(spark, base)
-    frames = []
+    samples = {}
     for run in runs:
         if run.current is None:
-            frames.append(E.counts(run, spark))
             continue
         n = run.current.count()
-        if n <= max_rows:
-            sample = run.current
-        else:
+        if n > max_rows:
             frac = min(1.0, (1.5 * max_rows + 100) / n)
             h = F.abs(F.xxhash64(F.col(KEY)).cast("double")) / F.lit(9.223372036854775807e18)
-            sample = (run.current.withColumn("_h", h).where(F.col("_h") < frac)
-                      .orderBy("_h", KEY).limit(max_rows).drop("_h"))
-        frames.append(E.counts(run, spark, sample=sample))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    res = E.finish_results(out)
-    return res.select("rule_id", "check_name", "rows_checked", "failed_count",
-                      F.when(F.col("rows_checked") > 0,
-                             F.lit(100.0) * F.col("failed_count") / F.col("rows_checked")).alias("failed_pct"))
+            samples[run.source_view] = (run.current.withColumn("_h", h).where(F.col("_h") < frac)
+                                        .orderBy("_h", KEY).limit(max_rows).drop("_h"))
+    return E.stored_results(runs, spark, samples).select(
+        "rule_id", "check_name", "rows_checked", "failed_count",
+        F.when(F.col("rows_checked") > 0, F.lit(100.0) * F.col("failed_count") / F.col("rows_checked")).alias("failed_pct"))
 
 
 def rule_status(spark: SparkSession, base: str, objects: tuple[str, ...] = ("campaign", "contact")) -> DataFrame:
@@ -245,8 +237,7 @@ def rule_status(spark: SparkSession, base: str, objects: tuple[str, ...] = ("cam
     tables = read_tables(spark, base, RAW_TABLES)
     runs = E.prepare([r for r in rules if r.object_name in objects], tables, spark)
     res = full_run(spark, runs, work)
-    ledger = SnapshotStore(spark, f"{work}/ledger").read()
-    opened = ledger.where(F.col("status") == L.OPEN).groupBy("rule_id").agg(F.count(F.lit(1)).alias("_open"))
+    opened = L.ExceptionLedger(spark, f"{work}/ledger").open().groupBy("rule_id").agg(F.count(F.lit(1)).alias("_open"))
     return (catalog.select("rule_id", "object_name", "check_name", "is_active")
             .join(res.select("rule_id", "check_status", F.col("failed_count").alias("_failed")), "rule_id", "left")
             .join(opened, "rule_id", "left")

@@ -12,7 +12,6 @@ from tidemark.operators import rules as R
 from tidemark.plans.rule_jobs import full_run
 from tidemark.session import new_work_dir
 from tidemark.sources.lake import read_tables
-from tidemark.store import SnapshotStore
 
 
 def _is(c: str, *values: str) -> Column:
@@ -86,8 +85,7 @@ def run_pack(spark: SparkSession, base: str, rules: list[R.Rule], work: str) ->
     """Run a pack over current rows; results and ledger are kept in ``work``. Returns its open failures."""
     tables = read_tables(spark, base, sorted({r.source_view for r in rules}))
     full_run(spark, E.prepare(rules, tables, spark), work)
-    ledger = SnapshotStore(spark, f"{work}/ledger").read()
-    return ledger.where(F.col("status") == L.OPEN).select("check_name", "record_id", "object_name")
+    return L.ExceptionLedger(spark, f"{work}/ledger").open().select("check_name", "record_id", "object_name")
 
 
 def donation_rule_pack(spark: SparkSession, base: str) -> DataFrame:

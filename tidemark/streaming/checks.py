@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,27 +50,24 @@ class LedgerOnChange:
         self.rules = [r for r in rules if r.is_active]
         self.tables = tables
         self.spec = spec
-        self.ledger = SnapshotStore(spark, ledger_root)
+        self.ledger = L.ExceptionLedger(spark, ledger_root)
 
     def last_batch(self) -> int:
-        """Last micro-batch whose ledger update is committed (-1 before the first)."""
-        head = self.ledger.head()
-        return -1 if head is None else int(head["meta"].get("batch_id", -1))
+        """Last micro-batch whose ledger rows are committed (-1 before the first)."""
+        return self.ledger.last_check() - 1
 
     def check(self, state: DataFrame, changed: DataFrame, batch_id: int) -> tuple[DataFrame, list[E.ObjectRun]]:
         current = current_from_state(state, self.spec).join(changed, KEY, "left_semi")
         runs = E.prepare(self.rules, self.tables, self.spark, current={self.spec.table: current})
-        prev = self.ledger.read()
-        if prev is None:
-            prev = L.empty_ledger(self.spark)
-        viol = E.violations(runs)
-        if viol is None:
-            viol = L.empty_ledger(self.spark).select(*E.VIOLATION_COLUMNS)
         names = sorted({r.object_name for r in self.rules}) or [self.spec.name]
-        scope = changed.select(F.explode(F.array(*map(F.lit, names))).alias("object_name"), F.col(KEY).alias("record_id"))
-        executed = [c.rule.rule_id for r in runs for c in r.good]
-        updated = L.update(prev, viol, executed, batch_id + 1, F.current_timestamp(), records=scope)
-        self.ledger.commit(updated, meta={"batch_id": batch_id})
+        looked_at = changed.select(
+            F.explode(F.array(*map(F.lit, names))).alias("object_name"), F.col(KEY).alias("record_id"), F.lit(None).cast("bigint").alias("etl_run_id"),
+            F.lit(0).alias("scope"), F.lit(None).cast("bigint").alias("rule_id"), F.lit(None).cast("string").alias("exception_value"))
+        seq, at = batch_id + 1, dt.datetime.now(dt.timezone.utc)
+        folder = E.without_failing_rules(runs, self.spark, lambda: self.ledger.write(
+            reduce(DataFrame.unionByName, [E.found_rows(r) for r in runs if r.good], looked_at), seq, at))
+        self.ledger.commit([L.Check(c.rule.rule_id, c.rule.object_name, c.rule.check_name, c.rule.severity, 0, None if c.ok else "ERROR", error=c.error)
+                            for r in runs for c in r.compiled], seq, at, folder)
         return current, runs
 
     def __call__(self, state: DataFrame, changed: DataFrame, batch_id: int) -> None:
@@ -100,8 +99,7 @@ class CurateOnChange(LedgerOnChange):
 
     def __call__(self, state: DataFrame, changed: DataFrame, batch_id: int) -> None:
         _, runs = self.check(state, changed, batch_id)
-        ledger = self.ledger.read()
-        open_crit = ledger.where((F.col("status") == L.OPEN) & (F.upper("severity") == "CRITICAL")).count()
+        open_crit = self.ledger.open().where(F.upper("severity") == "CRITICAL").count()
         errored = any((c.rule.severity or "").upper() == "CRITICAL" for r in runs for c in r.errors)
         gate_open = open_crit == 0 and not errored
         now = F.current_timestamp()
