@@ -15,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 
 #: Units of the hidden state, classes of words, steps in a window when learning and when scoring.
-UNITS, CLASSES, LEARN_STEPS, SCORE_STEPS = 32, 64, 16, 64
+UNITS, CLASSES, LEARN_STEPS, SCORE_STEPS = 24, 45, 16, 64
 #: Lanes side by side, and updates that a short text should still give when learning.
-LANES, LEARN_LANES, UPDATES = 256, 128, 100
-RATE = 0.05
+LANES, LEARN_LANES, UPDATES = 512, 64, 100
+#: Rate of learning, and the squared gradient that a weight starts with.
+RATE, START_MEMORY = 0.05, 1e-6
 
 
 class Weights(NamedTuple):
@@ -108,7 +109,7 @@ class Network:
     def __init__(self, weights: Weights, edges: np.ndarray, end: int):
         self.w, self.edges, self.end = weights, edges, end
         self.class_of = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-        self.memory = [np.full(w.shape, 1e-6, np.float32) for w in weights]
+        self.memory = [np.full(w.shape, START_MEMORY, np.float32) for w in weights]
 
     def _run(self, inputs: np.ndarray, keep: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
         """States after every step, and what the way back needs."""
@@ -127,13 +128,19 @@ class Network:
         first = lanes.first[places]
         return np.where(first, self.end, lanes.tokens[places - (places > 0)]), ~first[..., None]
 
-    def _groups(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
-        """(rows, first word, last word + 1) for every class of more than one word."""
-        own = self.class_of[tokens].astype(np.uint16)
+    def _by_class(self, lanes: Lanes, places: np.ndarray, there: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(steps, states, tokens, their classes) of a window, ordered by class so that each class is one slice."""
+        step = np.flatnonzero(there)
+        own = self.class_of[lanes.tokens[places.ravel()[step]]]
         order = np.argsort(own, kind="stable")
-        cuts = np.searchsorted(own[order], np.arange(len(self.edges)))
+        step = step[order]
+        return step, states.reshape(-1, states.shape[2])[step], lanes.tokens[places.ravel()[step]], own[order]
+
+    def _slices(self, own: np.ndarray) -> Iterator[tuple[slice, int, int]]:
+        """(rows, first word, last word + 1) for every class of more than one word that occurs."""
+        cuts = np.searchsorted(own, np.arange(len(self.edges)))
         for c in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.edges) > 1)):
-            yield order[cuts[c]:cuts[c + 1]], int(self.edges[c]), int(self.edges[c + 1])
+            yield slice(cuts[c], cuts[c + 1]), int(self.edges[c]), int(self.edges[c + 1])
 
     def score(self, lanes: Lanes, sequences: int) -> np.ndarray:
         """Natural log-likelihood of every whole sequence."""
@@ -141,25 +148,27 @@ class Network:
         state = np.zeros((len(lanes.length), self.w.recurrent.shape[0]), np.float32)
         for places, there in lanes.windows(SCORE_STEPS):
             states, _ = self._run(*self._inputs(lanes, places), state[:places.shape[1]])
-            state, hidden, at = states[-1], states[there], places[there]
-            tokens = lanes.tokens[at]
-            found = self._log_share(hidden @ self.w.classes + self.w.class_bias, self.class_of[tokens])
-            for rows, a, b in self._groups(tokens):
+            state = states[-1]
+            step, hidden, tokens, own = self._by_class(lanes, places, there, states)
+            found = self._log_share(hidden @ self.w.classes + self.w.class_bias, own)
+            for rows, a, b in self._slices(own):
                 found[rows] += self._log_share(hidden[rows] @ self.w.words[a:b].T + self.w.word_bias[a:b], tokens[rows] - a)
-            total += np.bincount(lanes.sequence[at], found, sequences)
+            total += np.bincount(lanes.sequence[places.ravel()[step]], found, sequences)
         return total
 
     @staticmethod
     def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        top = logits.max(axis=1)
-        own = logits[np.arange(len(logits)), chosen] - top
-        return own.astype(np.float64) - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+        logits -= logits.max(axis=1)[:, None]
+        own = logits[np.arange(len(logits)), chosen]
+        return own - np.log(np.exp(logits, out=logits).sum(axis=1))
 
     @staticmethod
-    def _errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        share = np.exp(logits - logits.max(axis=1)[:, None])
-        share /= share.sum(axis=1)[:, None]
-        share[np.arange(len(share)), chosen] -= 1
+    def _errors(logits: np.ndarray, chosen: np.ndarray, scale: np.float32) -> np.ndarray:
+        """Gradient of the loss at the logits."""
+        logits -= logits.max(axis=1)[:, None]
+        share = np.exp(logits, out=logits)
+        share *= (scale / share.sum(axis=1))[:, None]
+        share[np.arange(len(share)), chosen] -= scale
         return share
 
     def _update(self, which: int, gradient: np.ndarray, at: slice | np.ndarray = slice(None)) -> None:
@@ -174,17 +183,18 @@ class Network:
         for places, there in lanes.windows(LEARN_STEPS):
             inputs, keep = self._inputs(lanes, places)
             states, steps = self._run(inputs, keep, state[:places.shape[1]])
-            state, hidden, tokens = states[-1], states[there], lanes.tokens[places[there]]
+            state = states[-1]
+            step, hidden, tokens, own = self._by_class(lanes, places, there, states)
             scale = np.float32(1 / len(tokens))
-            error = self._errors(hidden @ self.w.classes + self.w.class_bias, self.class_of[tokens]) * scale
+            error = self._errors(hidden @ self.w.classes + self.w.class_bias, own, scale)
             back = error @ self.w.classes.T
             updates = [(2, hidden.T @ error, slice(None)), (3, error.sum(axis=0), slice(None))]
-            for rows, a, b in self._groups(tokens):
-                error = self._errors(hidden[rows] @ self.w.words[a:b].T + self.w.word_bias[a:b], tokens[rows] - a) * scale
+            for rows, a, b in self._slices(own):
+                error = self._errors(hidden[rows] @ self.w.words[a:b].T + self.w.word_bias[a:b], tokens[rows] - a, scale)
                 back[rows] += error @ self.w.words[a:b]
                 updates += [(4, error.T @ hidden[rows], slice(a, b)), (5, error.sum(axis=0), slice(a, b))]
             wanted = np.zeros_like(states)
-            wanted[there] = back
+            wanted.reshape(-1, units)[step] = back
             d_recurrent, d_gates = np.zeros_like(self.w.recurrent), np.empty((*inputs.shape, 3 * units), np.float32)
             d_state = np.zeros_like(state)
             for t in reversed(range(len(inputs))):

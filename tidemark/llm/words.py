@@ -61,7 +61,7 @@ def text_blocks(column: pa.Array) -> Iterator[Block]:
 
 
 def _powers(base: np.uint64, n: int, known: dict = {}) -> np.ndarray:
-    if len(known.get(base, ())) < n:
+    if base not in known or len(known[base]) < n:
         table = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
         table[0] = 1
         known[base] = np.multiply.accumulate(table)
