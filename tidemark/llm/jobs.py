@@ -62,8 +62,7 @@ def token_file_index(spark: SparkSession, folder: str, tokenizer: str | None = N
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """The place of every document's tokens in training sequences of 512 to 8192 tokens."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    return packing.pack_documents(packing.token_counts(docs, tokenizer_file(tokenizer)))
+    return packing.pack_texts(table(spark, folder, "documents"), tokenizer_file(tokenizer))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ recovers most of that.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.frames import with_columns
 from tidemark.llm.token_files import shared_encoder
 
 #: Permitted sequence lengths in tokens.
@@ -66,13 +65,13 @@ def pack(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS) -> tuple[np.ndarra
     return sequence, offset, final[sequence]
 
 
-def token_counts(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
-    """Replaces every whole text by its number of tokens, with one end token; null texts hold only that."""
+def pack_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text: str = "text", lengths: Sequence[int] = LENGTHS) -> DataFrame:
+    """Places every token of every whole text in a sequence, as `pack_documents` does.
 
-    def compute(batch: pa.RecordBatch) -> list:
-        return [list(shared_encoder(tokenizer, counting=True).count(batch.column(text)))]
-
-    return with_columns(docs, [T.StructField(name, T.LongType())], compute, without=(text,))
+    Counts and packs in one Python step per task. Null and empty texts hold their end token only.
+    """
+    rows = docs.select(F.col(id_column), F.col(text))
+    return _packed(rows, lengths, lambda texts: shared_encoder(tokenizer, counting=True).count(texts))
 
 
 def pack_documents(docs: DataFrame, id_column: str = "doc_id", size: str = "n_tokens", lengths: Sequence[int] = LENGTHS) -> DataFrame:
@@ -84,14 +83,20 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", size: str = "n_to
     length is cut into full pieces and a rest. Rows of size null or below 1 have
     nothing to place and are left out; null and repeated ids are packed like others.
     """
+    rows = docs.select(F.col(id_column), F.col(size).cast("long").alias("n_tokens")).filter("n_tokens >= 1")
+    return _packed(rows, lengths, lambda sizes: sizes.to_numpy())
+
+
+def _packed(rows: DataFrame, lengths: Sequence[int], measure: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Packs rows of (id, what `measure` turns into sizes)."""
     longest = max(lengths)
     schema = T.StructType([
-        T.StructField(id_column, docs.schema[id_column].dataType), T.StructField("piece", T.IntegerType()),
+        T.StructField(rows.columns[0], rows.schema[0].dataType), T.StructField("piece", T.IntegerType()),
         *(T.StructField(n, T.LongType()) for n in ("first_token", "n_tokens", "sequence_id", "offset")),
         T.StructField("sequence_length", T.IntegerType())])
 
-    def place(rows: pa.Table, number: int) -> pa.RecordBatch:
-        ids, sizes = rows.column(0).combine_chunks(), rows.column(1).to_numpy()
+    def place(waiting: list[tuple[pa.Array, np.ndarray]], number: int) -> pa.RecordBatch:
+        ids, sizes = pa.chunked_array([i for i, _ in waiting]).combine_chunks(), np.concatenate([s for _, s in waiting])
         pieces = -(-sizes // longest)
         row = np.repeat(np.arange(len(sizes)), pieces)
         piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -104,13 +109,12 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", size: str = "n_to
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, pieces, number = [], 0, 0
         for batch in batches:
-            waiting.append(batch)
-            pieces += int((-(-batch.column(1).to_numpy() // longest)).sum())
+            waiting.append((batch.column(0), measure(batch.column(1))))
+            pieces += int((-(-waiting[-1][1] // longest)).sum())
             if pieces >= SET_PIECES:
-                yield place(pa.Table.from_batches(waiting), number)
+                yield place(waiting, number)
                 waiting, pieces, number = [], 0, number + 1
         if pieces:
-            yield place(pa.Table.from_batches(waiting), number)
+            yield place(waiting, number)
 
-    rows = docs.select(F.col(id_column), F.col(size).cast("long").alias("n_tokens")).filter("n_tokens >= 1")
     return rows.mapInArrow(run, schema)

@@ -20,6 +20,7 @@ the file.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
@@ -33,29 +34,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import written
-from tidemark.llm.words import text_blocks
+from tidemark.llm.words import LOWER, NOT_SPACE, SAME_CASE, block_words, text_blocks, word_texts
 
 MAGIC = b"DAC1"
 _HEAD = struct.Struct("<4sIIIIQ")
 #: Entries between two ranks; tokens in a segment (a longer document makes a longer one).
 STRIDE, SEGMENT_TOKENS = 512, 1 << 22
 #: Words that an encoder remembers, twice over: a full generation replaces the one before.
-KNOWN_WORDS, COUNTED_WORDS = 400_000, 200_000
+KNOWN_WORDS = 400_000
 
 
 class TokenEncoder:
     """Encodes whole texts with a tokenizer whose tokens never span white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so each
-    word is encoded once and remembered: its ids, or with `counting` only their
-    number. Special tokens are not added.
+    word is encoded once and remembered by its 64-bit hash: its ids, or with `counting`
+    only their number. Special tokens are not added.
     """
 
     def __init__(self, tokenizer: str, counting: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer = self.plain = Tokenizer.from_str(tokenizer)
+        signs = "".join(map(chr, range(33, 127))).lower()
+        if self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str(signs) == signs:
+            # Lower-case ASCII words are normal already, and encoding them without that step is faster.
+            self.plain = Tokenizer.from_str(json.dumps(json.loads(tokenizer) | {"normalizer": None}))
         self.counting = False
         one, two, both, lower = self._values(["Ab,", "cd", " Ab,\n cd ", "ab, cd"])
         if one + two != both:
@@ -63,38 +68,58 @@ class TokenEncoder:
         self.ignores_case = both == lower
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.counting = counting
-        self.fresh: dict[bytes, bytes | int] = {}
-        self.older: dict[bytes, bytes | int] = {}
+        self.fresh: dict[int, bytes | int] = {}
+        self.older: dict[int, bytes | int] = {}
 
-    def _values(self, texts: list[str]) -> list[bytes] | list[int]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _values(self, texts: list[str], plain: bool = False) -> list[bytes] | list[int]:
+        found = (self.plain if plain else self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [len(e) if self.counting else struct.pack(f"<{len(e)}I", *e) for e in (x.ids for x in found)]
 
-    def _word_values(self, column: pa.Array) -> Iterator[Iterator]:
+    def _blocks(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list, np.ndarray]]:
+        """(texts' first words, last words + 1, values of the different words, which of them each word is) per block."""
         for block in text_blocks(column):
-            data = block.data.tobytes()
-            if self.ignores_case and not any(s in data.lower() for s in self.special):  # special tokens keep their case
-                data = data.lower()
-            texts = [data[a:b].split() for a, b in zip(block.edges[:-1].tolist(), block.edges[1:].tolist())]
-            new = set().union(*texts).difference(self.fresh)
-            if len(self.fresh) + len(new) > (COUNTED_WORDS if self.counting else KNOWN_WORDS):
+            folds = self.ignores_case
+            if folds and self.special:  # special tokens keep their case
+                data = block.data.tobytes().lower()
+                folds = not any(s in data for s in self.special)
+            case = LOWER if folds else SAME_CASE
+            words = block_words(block, NOT_SPACE, case)
+            different, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
+            keys = different.tolist()
+            values = [self.fresh.get(k) for k in keys]
+            missing = [i for i, v in enumerate(values) if v is None]
+            if len(self.fresh) + len(missing) > KNOWN_WORDS:
                 self.older, self.fresh = self.fresh, {}
-                new = set().union(*texts)
-            again = {w: self.older[w] for w in new if w in self.older}
-            self.fresh.update(again)
-            new = list(new.difference(again))
-            self.fresh.update(zip(new, self._values([w.decode() for w in new])))
-            for words in texts:
-                yield map(self.fresh.__getitem__, words)
+            new = []
+            for i in missing:
+                if (value := self.older.get(keys[i])) is None:
+                    new.append(i)
+                else:
+                    values[i] = self.fresh[keys[i]] = value
+            at = first[new]
+            texts = list(zip(new, word_texts(block, words.start[at], words.end[at], case).to_pylist()))
+            for plain in (True, False):
+                group = [(i, t) for i, t in texts if (folds and t.isascii()) == plain]
+                for (i, _), value in zip(group, self._values([t for _, t in group], plain)):
+                    values[i] = self.fresh[keys[i]] = value
+            edges = np.searchsorted(words.text, np.arange(len(block.edges)))
+            yield edges[:-1], edges[1:], values, which
 
     def encode(self, column: pa.Array, end_id: int) -> Iterator[bytes]:
         """Ids of every text as little-endian uint32, each text closed by the end id; null texts are empty."""
         end = struct.pack("<I", end_id)
-        return (b"".join(values) + end for values in self._word_values(column))
+        for first, last, values, which in self._blocks(column):
+            which = which.tolist()
+            for a, b in zip(first.tolist(), last.tolist()):
+                yield b"".join(map(values.__getitem__, which[a:b])) + end
 
-    def count(self, column: pa.Array) -> Iterator[int]:
+    def count(self, column: pa.Array) -> np.ndarray:
         """Number of ids that a counting encoder finds in every text, with one end id."""
-        return (sum(values) + 1 for values in self._word_values(column))
+        found = [np.empty(0, np.int64)]
+        for first, last, values, which in self._blocks(column):
+            before = np.concatenate([[0], np.cumsum(np.array(values, np.int64)[which])])
+            found.append(before[last] - before[first] + 1)
+        return np.concatenate(found)
 
 
 @lru_cache(maxsize=1)

@@ -24,6 +24,11 @@ _FINISH = np.uint64(0xBF58476D1CE4E5B9)
 #: A-Z to a-z, every other byte unchanged.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Every byte as it is.
+SAME_CASE = np.arange(256, dtype=np.uint8)
+#: All bytes but white space.
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[list(b" \t\n\x0b\x0c\r")] = False
 #: Bytes of words: letters, digits and all bytes of non-ASCII characters.
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[48:58] = WORD_BYTES[65:91] = WORD_BYTES[97:123] = WORD_BYTES[128:] = True
@@ -68,8 +73,11 @@ def _powers(base: np.uint64, n: int, known: dict = {}) -> np.ndarray:
     return known[base][:n]
 
 
-def block_words(block: Block, letters: np.ndarray = WORD_BYTES) -> Words:
-    """Lower-cased words of a block, runs of bytes that `letters` marks. Equal words have equal hashes wherever they stand."""
+def block_words(block: Block, letters: np.ndarray = WORD_BYTES, case: np.ndarray = LOWER) -> Words:
+    """Words of a block, runs of bytes that `letters` marks, lower-cased or mapped as `case` says.
+
+    Equal words have equal hashes wherever they stand.
+    """
     n = len(block.data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = letters[block.data]
@@ -82,7 +90,7 @@ def block_words(block: Block, letters: np.ndarray = WORD_BYTES) -> Words:
     ends[joined - 1] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum((LOWER[block.data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n), out=total[1:])
+    np.cumsum((case[block.data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n), out=total[1:])
     value = (total[end] - total[start]) * _powers(_INVERSE, n + 1)[start]
     value = (value ^ (value >> np.uint64(29))) * _FINISH
     return Words(np.searchsorted(block.edges, start, "right") - 1, start, end, value ^ (value >> np.uint64(32)))
@@ -93,9 +101,9 @@ def word_hash(word: str) -> int:
     return int(block_words(next(text_blocks(pa.array([word])))).hash[0])
 
 
-def word_texts(block: Block, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The lower-cased words at these byte ranges as strings."""
+def word_texts(block: Block, start: np.ndarray, end: np.ndarray, case: np.ndarray = LOWER) -> pa.Array:
+    """The words at these byte ranges as strings, lower-cased or mapped as `case` says."""
     sizes = end - start
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    data = LOWER[block.data[np.repeat(start - offsets[:-1], sizes) + np.arange(offsets[-1])]]
+    data = case[block.data[np.repeat(start - offsets[:-1], sizes) + np.arange(offsets[-1])]]
     return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data))
