@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
-    return packing.pack_documents(packing.token_counts(docs.select("doc_id", "text"), jobs.tokenizer_file()))
+    return packing.pack_texts(docs, jobs.tokenizer_file())
 
 
 STAGES = [

@@ -45,8 +45,9 @@ def null_profile(df: DataFrame, id_col: str = "Id") -> DataFrame:
     """
     cells = long_format(df)
     null_empty = F.col("v").isNull() | (F.col("is_string") & (F.trim("v") == ""))
-    # Values are counted by their hash, so long texts never travel.
-    pairs = cells.groupBy("ordinal", "column_name", "data_type", F.sha2("v", 256).alias("v")).agg(
+    # Texts longer than a hash are counted by it, so they never travel.
+    short = F.when(F.length("v") < 64, F.col("v")).otherwise(F.sha2("v", 256))
+    pairs = cells.groupBy("ordinal", "column_name", "data_type", short.alias("v")).agg(
         F.count(F.lit(1)).alias("n"), F.max(null_empty).alias("ne"))
     per = pairs.groupBy("ordinal", "column_name", "data_type").agg(
         F.sum("n").alias("total_rows"), F.sum(F.when(F.col("ne"), F.col("n")).otherwise(0)).alias("null_empty_count"),
@@ -64,6 +65,15 @@ def null_profile(df: DataFrame, id_col: str = "Id") -> DataFrame:
         F.col("distinct_values").cast("bigint"), flag.alias("flag"))
 
 
+def _constant(value: Column) -> Column:
+    """Whether all values that are not null are the same, by two hashes each.
+
+    Numbers fit a hash aggregate; the smallest and largest text would need every cell sorted.
+    """
+    hashes = F.when(value.isNotNull(), F.xxhash64(value)), F.when(value.isNotNull(), F.xxhash64(F.lit(1), value))
+    return (F.min(hashes[0]) == F.max(hashes[0])) & (F.min(hashes[1]) == F.max(hashes[1]))
+
+
 def field_profile(df: DataFrame, columns: list[str], exact: bool = False) -> DataFrame:
     """Per column: null, blank, populated, completeness, distinct populated values, lengths, flag.
 
@@ -87,7 +97,7 @@ def field_profile(df: DataFrame, columns: list[str], exact: bool = False) -> Dat
             F.count_if(F.col("v").isNotNull() & (F.col("t") == "")).alias("blank_count"),
             F.count_if(populated).alias("populated_count"),
             F.approx_count_distinct(F.when(populated, F.col("t")), 0.02).alias("distinct_count"),
-            (F.min(F.when(populated, F.col("t"))) == F.max(F.when(populated, F.col("t")))).alias("constant"),
+            _constant(F.when(populated, F.col("t"))).alias("constant"),
             F.min(F.when(populated, F.length("t"))).alias("min_length"),
             F.max(F.when(populated, F.length("t"))).alias("max_length"))
     per = _every_column(df, columns, per, ["null_count", "blank_count", "populated_count", "distinct_count"])

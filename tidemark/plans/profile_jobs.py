@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 from tidemark.functions import exprs as X
 from tidemark.operators import profile as P
@@ -46,11 +47,11 @@ def field_profile(spark: SparkSession, base: str, table: str = "raw_item_allocat
 
 
 def profile_flags(spark: SparkSession, base: str) -> DataFrame:
-    """Per raw table: columns profiled and how many carry each profile flag (exact distincts)."""
+    """Per raw table: columns profiled and how many carry each profile flag."""
     frames = []
     for t in RAW_TABLES:
         raw = read_table(spark, base, t)
-        prof = P.field_profile(raw, business_columns(raw), exact=True)
+        prof = P.field_profile(raw, business_columns(raw))
         flag = F.col("profile_flag")
         frames.append(prof.agg(
             F.count(F.lit(1)).alias("columns_profiled"),
@@ -100,6 +101,42 @@ def _equality(object_name_: str, check: str, operands: list, equal) -> tuple:
     return object_name_, check, comparable, comparable & equal
 
 
+#: Checks to try on a column besides NOT_NULL, by what its name says it holds.
+TYPED_CHECKS = {"ID": "VALID_SALESFORCE_ID", "DATE": "VALID_DATETIME", "BOOLEAN": "VALID_BOOLEAN"}
+
+
+def _tried_checks(column: str, data_type: DataType) -> list[Column]:
+    """(column, check, whether it applies to the row, whether the row fails) of every check to try on a column."""
+    readable = {"VALID_SALESFORCE_ID": X.valid_sf_id(column), "VALID_DATETIME": X.iso_timestamp(column).isNotNull(),
+                "VALID_BOOLEAN": X.is_boolean_token(column)}
+    present = X.present(column)
+    tried = [("NOT_NULL", F.lit(True), ~present)]
+    if check := TYPED_CHECKS.get(P.semantic_type(column, data_type)):
+        tried.append((check, present, present & ~readable[check]))
+    return [F.struct(F.lit(column).alias("target_column"), F.lit(kind).alias("check_type"), applies.alias("applies"), fails.alias("fails"))
+            for kind, applies, fails in tried]
+
+
+def candidate_rules(spark: SparkSession, base: str, least_pct: int = 90) -> DataFrame:
+    """Rules that the current rows mostly meet already and that no catalog row checks yet.
+
+    Every check is tried on every text column in one pass over a table's current rows.
+    """
+    tried = None
+    for table in RAW_TABLES:
+        raw = read_table(spark, base, table)
+        columns = [f for f in raw.schema.fields if isinstance(f.dataType, StringType) and not f.name.startswith("_etl_")]
+        current = S.latest(raw, ObjectSpec.for_table(table, raw), [f.name for f in columns], versions=False)
+        checks = F.array(*[check for f in columns for check in _tried_checks(f.name, f.dataType)])
+        rows = current.select(F.lit(table).alias("source_view"), F.inline(checks)).groupBy("source_view", "target_column", "check_type").agg(
+            F.count_if("applies").alias("rows_checked"), F.count_if("fails").alias("failed_count"))
+        tried = rows if tried is None else tried.unionByName(rows)
+    known = read_table(spark, base, "rule_catalog").select("source_view", "target_column", F.upper(F.trim("check_type")).alias("check_type"))
+    passed = F.col("rows_checked") - F.col("failed_count")
+    return tried.where((F.col("rows_checked") > 0) & (100 * passed >= least_pct * F.col("rows_checked"))).join(
+        known, ["source_view", "target_column", "check_type"], "left_anti").withColumn("pass_pct", X.pct(passed, F.col("rows_checked"), 5, 2))
+
+
 def column_equivalence(spark: SparkSession, base: str) -> DataFrame:
     """How often column pairs agree, and whether a total equals the sum of its parts."""
     camp_raw = read_table(spark, base, "raw_campaign")

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.session import new_work_dir
+
 LOG_SCHEMA = "version bigint, folder string, cursor string, meta string, committed_at timestamp"
 
 
@@ -122,3 +124,10 @@ class AppendTable:
             return self.spark.read.parquet(self.root)
         except AnalysisException:
             return None
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written to the shared work folder and read back, so that later steps start from files."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
