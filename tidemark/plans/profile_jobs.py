@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
@@ -101,6 +101,48 @@ def _equality(object_name_: str, check: str, operands: list, equal) -> tuple:
     return object_name_, check, comparable, comparable & equal
 
 
+def profile_new_months(raw: DataFrame, table: str, store: AppendTable) -> None:
+    """Profiles the rows of the last stored month and later, by month of extraction, and stores one partition per month.
+
+    Each profile keeps a sketch of a column's distinct values, so months add up without their rows.
+    """
+    columns, at = [c for c in raw.columns if not c.startswith("_etl_")], "_etl_extracted_at_utc"
+    known = store.read()
+    last = None if known is None else known.where(F.col("object_name") == object_name(table)).agg(F.max("month")).first()[0]
+    month = F.date_format(F.to_utc_timestamp(at, raw.sparkSession.conf.get("spark.sql.session.timeZone")), "yyyy-MM")
+    rows = raw if last is None else raw.where(month >= last)
+    values = {c: X.nz(F.col(c).cast("string")) for c in columns}
+    # One aggregate per column and month: cells are never sorted or shuffled.
+    wide = rows.groupBy(month.alias("month")).agg(
+        F.count("*").alias("row_count"), *[F.count(v).alias(f"_n{i}") for i, v in enumerate(values.values())],
+        *[F.hll_sketch_agg(v, SKETCH_BITS).alias(f"_s{i}") for i, v in enumerate(values.values())])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("populated_count"), F.col(f"_s{i}").alias("sketch"))
+                      for i, c in enumerate(columns)])
+    store.append(wide.select(F.lit(object_name(table)).alias("object_name"), "month", "row_count", F.inline(cells)))
+
+
+#: Precision of distinct counts: 16,384 registers err by 0.8 percent on average.
+SKETCH_BITS = 14
+
+
+def months_so_far(profiles: DataFrame) -> DataFrame:
+    """Completeness per month with its change, and the distinct values of all months up to it."""
+    by_month = Window.partitionBy("object_name", "column_name").orderBy("month")
+    pct = X.pct(F.col("populated_count"), F.col("row_count"), 7, 4)
+    return profiles.withColumn("completeness_pct", pct).select(
+        "object_name", "column_name", "month", "row_count", "populated_count", "completeness_pct",
+        (F.col("completeness_pct") - F.lag("completeness_pct").over(by_month)).cast("decimal(8,4)").alias("change"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_month)).alias("distinct_to_date"))
+
+
+def profile_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every column of every raw table month by month."""
+    store = AppendTable(spark, f"{new_work_dir(spark, 'profile_history')}/months", ("object_name", "month"))
+    for table in RAW_TABLES:
+        profile_new_months(read_table(spark, base, table), table, store)
+    return months_so_far(store.read().withColumn("month", F.col("month").cast("string")))
+
+
 #: Checks to try on a column besides NOT_NULL, by what its name says it holds.
 TYPED_CHECKS = {"ID": "VALID_SALESFORCE_ID", "DATE": "VALID_DATETIME", "BOOLEAN": "VALID_BOOLEAN"}
 
