@@ -98,7 +98,7 @@ def test_encoder_equals_the_plain_tokenizer_on_odd_texts(tokenizer, monkeypatch)
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 300)
     plain, rng = Tokenizer.from_str(tokenizer), random.Random(2)
     special = [t.content for t in plain.get_added_tokens_decoder().values()]
-    parts = ["Word", "don't", "\u00c9lan", "a\u0301", "\u0130stanbul", "1234", "x,y;z", "\u00a0", "\u2003", "\x0b", "\n\n", "\u4e2d\u6587", "\U0001f600", "\x00", *special]
+    parts = ["Word", "don't", ",", ".'s", "!?", "It's.", "'re;", "\u00c9lan", "a\u0301", "\u0130stanbul", "1234", "x,y;z", "\u00a0", "\u2003", "\x0b", "\n\n", "\u4e2d\u6587", "\U0001f600", "\x00", *special]
     texts = [None, ""] + ["".join(rng.choice(parts) + rng.choice(["", " ", "\t"]) for _ in range(rng.randrange(40))) for _ in range(1500)]
     ids = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert list(TokenEncoder(tokenizer).encode(pa.array(texts), 1)) == [np.array([*i, 1], "<u4").tobytes() for i in ids]

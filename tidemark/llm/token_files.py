@@ -40,6 +40,11 @@ MAGIC = b"DAC1"
 _HEAD = struct.Struct("<4sIIIIQ")
 #: Entries between two ranks; tokens in a segment (a longer document makes a longer one).
 STRIDE, SEGMENT_TOKENS = 512, 1 << 22
+#: Signs that often follow a word; where a tokenizer takes them by themselves, the word is known with any of them.
+SIGNS = ",.;:!?"
+_SIGN, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_SIGN[list(SIGNS.encode())] = True
+_LETTER[65:91] = _LETTER[97:123] = True
 #: Words that an encoder remembers, twice over: a full generation replaces the one before.
 KNOWN_WORDS = 400_000
 
@@ -67,6 +72,9 @@ class TokenEncoder:
             raise ValueError("this tokenizer's ids depend on white space")
         self.ignores_case = both == lower
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        pairs = [(chr(letter), sign) for letter in np.flatnonzero(_LETTER) for sign in SIGNS]
+        alone = dict(zip(letters_and_signs := sorted({x for pair in pairs for x in pair}), self._values(letters_and_signs)))
+        self.parts_signs = self._values([a + b for a, b in pairs]) == [alone[a] + alone[b] for a, b in pairs]
         self.counting = counting
         self.fresh: dict[int, bytes | int] = {}
         self.older: dict[int, bytes | int] = {}
@@ -83,7 +91,8 @@ class TokenEncoder:
                 data = block.data.tobytes().lower()
                 folds = not any(s in data for s in self.special)
             case = LOWER if folds else SAME_CASE
-            words = block_words(block, NOT_SPACE, case)
+            splits = np.flatnonzero(_SIGN[block.data[1:]] & _LETTER[block.data[:-1]]) + 1 if self.parts_signs else None
+            words = block_words(block, NOT_SPACE, case, splits)
             different, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
             keys = different.tolist()
             values = [self.fresh.get(k) for k in keys]
@@ -107,11 +116,16 @@ class TokenEncoder:
 
     def encode(self, column: pa.Array, end_id: int) -> Iterator[bytes]:
         """Ids of every text as little-endian uint32, each text closed by the end id; null texts are empty."""
-        end = struct.pack("<I", end_id)
         for first, last, values, which in self._blocks(column):
-            which = which.tolist()
-            for a, b in zip(first.tolist(), last.tolist()):
-                yield b"".join(map(values.__getitem__, which[a:b])) + end
+            sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+            ids, starts = np.frombuffer(b"".join(values), "<u4"), np.cumsum(sizes) - sizes
+            own = sizes[which]
+            after = np.concatenate([[0], np.cumsum(own)])
+            tokens = ids[np.repeat(starts[which] - after[:-1], own) + np.arange(after[-1])]
+            ends = after[last]
+            data = np.insert(tokens, ends, end_id).astype("<u4").tobytes()
+            for a, b in zip((4 * (after[first] + np.arange(len(first)))).tolist(), (4 * (ends + np.arange(1, len(ends) + 1))).tolist()):
+                yield data[a:b]
 
     def count(self, column: pa.Array) -> np.ndarray:
         """Number of ids that a counting encoder finds in every text, with one end id."""

@@ -73,19 +73,19 @@ def _powers(base: np.uint64, n: int, known: dict = {}) -> np.ndarray:
     return known[base][:n]
 
 
-def block_words(block: Block, letters: np.ndarray = WORD_BYTES, case: np.ndarray = LOWER) -> Words:
+def block_words(block: Block, letters: np.ndarray = WORD_BYTES, case: np.ndarray = LOWER, splits: np.ndarray | None = None) -> Words:
     """Words of a block, runs of bytes that `letters` marks, lower-cased or mapped as `case` says.
 
-    Equal words have equal hashes wherever they stand.
+    A run is cut before each byte in `splits`. Equal words have equal hashes wherever they stand.
     """
     n = len(block.data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = letters[block.data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
-    cuts = block.edges[1:-1]
+    cuts = block.edges[1:-1] if splits is None else np.concatenate([block.edges[1:-1], splits])
     cuts = cuts[(cuts > 0) & (cuts < n)]
-    joined = cuts[inside[cuts] & inside[cuts + 1]]  # a word must not run on into the next text
+    joined = cuts[inside[cuts] & inside[cuts + 1]]
     begins[joined] = True
     ends[joined - 1] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
