@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.errors import PySparkException
@@ -37,12 +39,16 @@ VIOLATION_COLUMNS = [c.split()[0] for c in VIOLATION_SCHEMA.split(", ")]
 
 @dataclass
 class ObjectRun:
-    """Compiled rules of one object over its current rows."""
+    """Compiled rules of one object over its current rows.
+
+    ``known`` keeps the expressions of sets of rules that run again on other rows.
+    """
 
     object_name: str
     source_view: str
     current: DataFrame
     compiled: list[R.Compiled]
+    known: dict[tuple[int, ...], Column] = field(default_factory=dict)
 
     @property
     def good(self) -> list[R.Compiled]:
@@ -54,9 +60,12 @@ class ObjectRun:
 
     def failures(self) -> Column:
         """Array of the rules that a row fails, with the offending values."""
-        items = F.array(*[F.struct(F.lit(c.rule.rule_id).cast("bigint").alias("rule_id"), F.coalesce(c.fails, F.lit(False)).alias("fails"),
-                                   c.value.alias("exception_value")) for c in self.good])
-        return F.filter(items, lambda x: x["fails"])
+        rules = tuple(c.rule.rule_id for c in self.good)
+        if rules not in self.known:
+            items = F.array(*[F.struct(F.lit(c.rule.rule_id).cast("bigint").alias("rule_id"), F.coalesce(c.fails, F.lit(False)).alias("fails"),
+                                       c.value.alias("exception_value")) for c in self.good])
+            self.known[rules] = F.filter(items, lambda x: x["fails"])
+        return self.known[rules]
 
     def enriched(self) -> DataFrame:
         return R.apply_lookups(self.current, self.good)
@@ -282,6 +291,14 @@ def found_rows(run: ObjectRun, scope: int | None = None, rows: DataFrame | None
                        F.lit(-1 if scope is None else scope).alias("scope"), F.inline(items)).drop("fails")
 
 
+def all_found_rows(checks: list[tuple[ObjectRun, int | None]]) -> DataFrame | None:
+    """`found_rows` of several objects; their plans are built side by side."""
+    if not checks:
+        return None
+    with ThreadPoolExecutor(max_workers=min(8, len(checks))) as pool:
+        return reduce(DataFrame.unionByName, pool.map(lambda check: found_rows(*check), checks))
+
+
 def capped(viol: DataFrame, cap: int) -> DataFrame:
     """First ``cap`` violations per rule by record id (binary order), with the uncapped count.
 

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import exprs as X
@@ -136,6 +136,7 @@ class IncrementalRunner:
         self.signatures = signatures or {}
         self.ledger_store = L.ExceptionLedger(spark, f"{work}/ledger")
         self.call_no = 0
+        self.failures: dict[tuple[int, ...], Column] = {}
         self.asleep: list[L.Check] = []
         self.states = self._load_states([r for r in rules if not r.is_active])
         self.runs = E.prepare(self.rules, tables, spark, current=self.current)
@@ -236,11 +237,11 @@ class IncrementalRunner:
         parts = []
         for ((number, _), rules), batch in zip(groups.items(), batches):
             run = self.runs[number]
-            parts.append(E.ObjectRun(run.object_name, run.source_view, batch.rows, rules))
+            parts.append(E.ObjectRun(run.object_name, run.source_view, batch.rows, rules, self.failures))
 
         def check() -> str | None:
-            found = [E.found_rows(part, scope) for scope, (part, batch) in enumerate(zip(parts, batches)) if not batch.empty and part.good]
-            return self.ledger_store.write(reduce(DataFrame.unionByName, found), self.call_no, at) if found else None
+            found = E.all_found_rows([(part, scope) for scope, (part, batch) in enumerate(zip(parts, batches)) if not batch.empty and part.good])
+            return self.ledger_store.write(found, self.call_no, at) if found else None
 
         folder = E.without_failing_rules([p for p, b in zip(parts, batches) if not b.empty], self.spark, check)
         counts = {} if folder is None else {(r.scope, r.rule_id): r["count"] for r in
