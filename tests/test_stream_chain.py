@@ -4,7 +4,7 @@ from tests.helpers import raw_frame
 from tidemark.operators import rules as R
 from tidemark.spec import ObjectSpec
 from tidemark.streaming import checks as SC
-from tidemark.streaming.latest import LatestState
+from tidemark.streaming.latest import LatestState, latest_updates
 
 COLUMNS = ["ParentId", "Type", "RecordTypeId", "Status", "StartDate", "EndDate", "Year__c", "Region__c", "BudgetedCost", "ActualCost",
            "IsActive", "NumberOfOpportunities", "HierarchyNumberOfOpportunities", "AmountAllOpportunities", "AmountWonOpportunities",
@@ -15,11 +15,16 @@ def _campaigns(spark, names, day):
     return raw_frame(spark, [{"Id": f"701{i:012d}AAA", "Name": n, "SystemModstamp": f"2025-01-{day:02d}"} for i, n in names.items()], COLUMNS)
 
 
+def feeder(state):
+    """Hands raw rows to the state as a stream would: the newest version of every changed key."""
+    return lambda rows, batch_id: state(latest_updates(rows, state.spec, state.raw_columns), batch_id)
+
+
 def _chain(spark, work, rules):
     first = _campaigns(spark, {0: "x"}, 1)
     spec = ObjectSpec.for_table("raw_campaign", first)
     chain = SC.CurateOnChange(spark, rules, {"raw_campaign": first}, spec, f"{work}/chain")
-    return chain, LatestState(spark, f"{work}/state", spec, first.columns, on_change=chain)
+    return chain, feeder(LatestState(spark, f"{work}/state", spec, first.columns, on_change=chain))
 
 
 def test_rows_that_arrive_while_the_gate_is_shut_are_cleaned_later(spark, tmp_path):
@@ -43,7 +48,7 @@ def test_funds_are_resolved_under_their_rules_name(spark, tmp_path):
     raw = raw_frame(spark, [{"Id": "a0A000000000001AAA", "Name": "", "SystemModstamp": "2025-01-01"}])
     spec = ObjectSpec.for_table("raw_gau", raw)
     ledger = SC.LedgerOnChange(spark, [R.required(1, "item_gau", "raw_gau", "NAME", "Name")], {"raw_gau": raw}, spec, f"{tmp_path}/ledger")
-    state = LatestState(spark, f"{tmp_path}/state", spec, raw.columns, on_change=ledger)
+    state = feeder(LatestState(spark, f"{tmp_path}/state", spec, raw.columns, on_change=ledger))
     state(raw, 0)
     state(raw.withColumn("SystemModstamp", F.lit("2025-01-02")), 1)
     assert ledger.ledger.read().where("status = 'Open'").count() == 1

@@ -16,7 +16,7 @@ from tidemark.operators import rules as R
 from tidemark.operators.staging import KEY
 from tidemark.spec import ObjectSpec
 from tidemark.store import SnapshotStore
-from tidemark.streaming.latest import current_from_state
+from tidemark.streaming.latest import live
 
 
 def technical_counts_stream(stream: DataFrame, spec: ObjectSpec) -> DataFrame:
@@ -38,7 +38,7 @@ def technical_rows(totals: DataFrame, names: list[str], object_name: str) -> Dat
 
 
 class LedgerOnChange:
-    """Re-checks an object's rules on the keys a micro-batch changed and updates the ledger.
+    """Re-checks an object's rules on the records a micro-batch changed and appends to the ledger.
 
     Records whose current version is now deleted have no current row, so
     their Open exceptions are resolved as well.
@@ -56,9 +56,8 @@ class LedgerOnChange:
         """Last micro-batch whose ledger rows are committed (-1 before the first)."""
         return self.ledger.last_check() - 1
 
-    def check(self, state: DataFrame, changed: DataFrame, batch_id: int) -> tuple[DataFrame, list[E.ObjectRun]]:
-        current = current_from_state(state, self.spec).join(changed, KEY, "left_semi")
-        runs = E.prepare(self.rules, self.tables, self.spark, current={self.spec.table: current})
+    def check(self, changed: DataFrame, batch_id: int) -> list[E.ObjectRun]:
+        runs = E.prepare(self.rules, self.tables, self.spark, current={self.spec.table: live(changed, self.spec)})
         names = sorted({r.object_name for r in self.rules}) or [self.spec.name]
         looked_at = changed.select(
             F.explode(F.array(*map(F.lit, names))).alias("object_name"), F.col(KEY).alias("record_id"), F.lit(None).cast("bigint").alias("etl_run_id"),
@@ -68,17 +67,17 @@ class LedgerOnChange:
             reduce(DataFrame.unionByName, [E.found_rows(r) for r in runs if r.good], looked_at), seq, at))
         self.ledger.commit([L.Check(c.rule.rule_id, c.rule.object_name, c.rule.check_name, c.rule.severity, 0, None if c.ok else "ERROR", error=c.error)
                             for r in runs for c in r.compiled], seq, at, folder)
-        return current, runs
+        return runs
 
-    def __call__(self, state: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        self.check(state, changed, batch_id)
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.check(changed, batch_id)
 
 
 class CurateOnChange(LedgerOnChange):
     """The campaign chain per micro-batch: check and ledger, then, if the gate is open,
     upsert the changed keys into the clean table and refresh their alerts.
 
-    Keys that change while the gate is shut wait, and are upserted when it opens.
+    Records that change while the gate is shut wait, and are upserted when it opens.
     """
 
     def __init__(self, spark: SparkSession, rules: list[R.Rule], tables: Mapping[str, DataFrame], spec: ObjectSpec,
@@ -97,16 +96,16 @@ class CurateOnChange(LedgerOnChange):
             return -1
         return -1 if v is None else int(v)
 
-    def __call__(self, state: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        _, runs = self.check(state, changed, batch_id)
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        runs = self.check(changed, batch_id)
         open_crit = self.ledger.open().where(F.upper("severity") == "CRITICAL").count()
         errored = any((c.rule.severity or "").upper() == "CRITICAL" for r in runs for c in r.errors)
         gate_open = open_crit == 0 and not errored
         now = F.current_timestamp()
         waiting = self.waiting.read()
         if waiting is not None:
-            changed = changed.unionByName(waiting).distinct()
-        current = current_from_state(state, self.spec).join(changed, KEY, "left_semi")
+            changed = changed.unionByName(waiting.join(changed, KEY, "left_anti"))
+        current = live(changed, self.spec)
         if gate_open:
             rows = C.clean_rows(current)
             prev = self.clean.read()
