@@ -66,3 +66,12 @@ def test_no_vectors(spark):
         none = spark.createDataFrame(rows, SCHEMA)
         assert near_vectors(none).count() == len(rows)
         assert nearest_neighbours(none, lambda i: i % 20 == 0).count() == 0
+
+
+def test_rare_lengths_are_compared_among_themselves(spark, table):
+    short = [(8000 + 20 * i, [float(x), 1.0], 1, "s") for i, x in enumerate([2, 2, 5, -4])]
+    both = table.unionByName(spark.createDataFrame(short, SCHEMA))
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(both).collect()}
+    assert [found[i] for i, *_ in short] == [(2, 8000), (2, 8000), (2, 8000), (0, 8060)]
+    rows = [r for r in nearest_neighbours(both, lambda i: i % 20 == 0, k=5).collect() if r.query_id == 8000]
+    assert [(r["rank"], r.vec_id, r.score) for r in rows] == [(1, 8040, 11.0), (2, 8020, 5.0), (3, 9006, 4.0), (4, 8060, -7.0)]

@@ -124,8 +124,8 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                 ) -> tuple[DataFrame, DataFrame]:
     """The mix as (documents, plan).
 
-    documents: one row per row of `docs` with id, source, size in words,
-    source_size, target (its source's words), copies and taken = copies * size.
+    documents: one row per row of `docs` with id, size in words, source_size, target
+    (its source's words), taken = copies * size, source and copies.
     plan: one row per source with what `repeat_mixed` needs.
 
     Null sources form one source of their own. Documents without words are in the
@@ -138,8 +138,8 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     plan = written(_sampling_scale(sized, targets), "mix-scale")
     plan = written(_with_cut(sized, plan), "mix-plan")
     taken = _with_rank(sized, plan).withColumn("copies", _copies())
-    return taken.select(F.col("id").alias(id_column), "source", "size", "source_size", "target", "copies",
-                        (F.col("copies") * F.col("size")).alias("taken")), plan
+    return taken.select(F.col("id").alias(id_column), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                        "source", "copies"), plan
 
 
 def _copies() -> Column:

@@ -18,6 +18,7 @@ of all rows spans several shards, and each query goes to the shards it probes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import written
-from tidemark.llm.vectors import BLOCK_ENTRIES, as_matrix, exact_products, usable_vectors
+from tidemark.llm.vectors import BLOCK_ENTRIES, as_matrix, by_length, exact_products, usable_vectors
 
 SLOTS, MOST_FUNCTIONS, TABLES = 4, 8, 2
 #: Rows that a bucket holds on average until there are SLOTS ** MOST_FUNCTIONS of them, and rows of a shard.
@@ -155,11 +156,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Callable[[Column], Column],
                        k: int = 20, recall: float = 0.95) -> DataFrame:
     """The k nearest rows found for every row whose id meets `is_query`: query_id, rank from 1, id, score.
 
-    Rows whose vector is null, zero, not finite or of unusual length take no part. Ties
-    go to the smaller id; a query is not its own neighbour; with fewer than k other
-    rows all are returned. Repeated rows of one id count once.
+    Rows whose vector is null, zero or not finite take no part; others are compared with
+    vectors of their own length. Ties go to the smaller id; a query is not its own neighbour;
+    with fewer than k other rows all are returned. Repeated rows of one id count once.
     """
     rows = written(usable_vectors(vectors.withColumn(id_column, F.col(id_column).cast("long")), id_column, vector).distinct(), "vectors")
+    return reduce(DataFrame.unionByName, [_nearest(own, is_query, id_column, k, recall) for own in by_length(rows)])
+
+
+def _nearest(rows: DataFrame, is_query: Callable[[Column], Column], id_column: str, k: int, recall: float) -> DataFrame:
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     total, longest = rows.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     asking = rows.filter(is_query(F.col("id")))

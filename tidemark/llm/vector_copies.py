@@ -17,6 +17,7 @@ divided into parts, and each two parts meet in a task of their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import acos, comb, erf, log2, pi, sqrt
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, join_sets
 from tidemark.llm.frames import written
-from tidemark.llm.vectors import as_matrix, usable_vectors
+from tidemark.llm.vectors import as_matrix, by_length, usable_vectors
 
 #: Collisions that make a pair a candidate; rows of a cell on average; rows of a part at most, about.
 LEAST_COLLISIONS, CELL_ROWS, PART_ROWS = 2, 1_000, 8_192
@@ -89,17 +90,8 @@ def cell_links(lines: Lines, line: int, own: np.ndarray, other: np.ndarray, cosi
             yield a[x], b[y]
 
 
-def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding", cosine: float = 0.95) -> DataFrame:
-    """(id, n_links, component_id, kept) for every row of `vectors`.
-
-    n_links counts the other vectors linked directly, component_id is the smallest id
-    reachable through links and kept marks the row that has it. Vectors that are null,
-    zero, not finite or of unusual length link with nothing, and so do rows without an
-    id. Repeated rows count once and each get the same result.
-    """
-    every = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
-    usable = usable_vectors(every, "id", "vector").distinct()
-    classes = written(usable.groupBy("vector").agg(F.min("id").alias("class"), F.count("*").alias("size")), "vector-classes")
+def _links(classes: DataFrame, cosine: float) -> DataFrame:
+    """(class, links, root) found on every line between different vectors of one length."""
     total, length = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     lines = draw_lines(total, length or 1, cosine)
     kind = classes.schema["vector"].dataType.simpleString()
@@ -145,7 +137,21 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector: str = "e
         return pa.table({"class": ids[found], "links": links[found], "root": ids[root[found]]})
 
     divided = placed.mapInArrow(divide, f"low bigint, high bigint, part bigint, line int, cell bigint, class bigint, size bigint, vector {kind}")
-    links = written(divided.groupBy("line", "cell", "low", "high").applyInArrow(search, "class bigint, links bigint, root bigint"), "vector-links")
+    return divided.groupBy("line", "cell", "low", "high").applyInArrow(search, "class bigint, links bigint, root bigint")
+
+
+def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding", cosine: float = 0.95) -> DataFrame:
+    """(id, n_links, component_id, kept) for every row of `vectors`.
+
+    n_links counts the other vectors linked directly, component_id is the smallest id
+    reachable through links and kept marks the row that has it. Vectors that are null,
+    zero or not finite link with nothing, and so do rows without an id; others link with
+    vectors of their own length. Repeated rows count once and each get the same result.
+    """
+    every = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
+    usable = usable_vectors(every, "id", "vector").distinct()
+    classes = written(usable.groupBy("vector").agg(F.min("id").alias("class"), F.count("*").alias("size")), "vector-classes")
+    links = written(reduce(DataFrame.unionByName, [_links(own, cosine) for own in by_length(classes)]), "vector-links")
     components = connected_components(links, "class", "root").withColumnRenamed("node", "class")
     totals = links.groupBy("class").agg(F.sum("links").alias("links"))
     named = classes.join(totals, "class", "left").join(components, "class", "left").select(

@@ -12,15 +12,16 @@ BLOCK_ENTRIES = 1 << 22
 
 
 def usable_vectors(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
-    """(id, vector) of the rows with an id and a vector that is not null or zero and has finite components only.
-
-    Vectors of another length than most do not take part either.
-    """
-    rows = vectors.select(F.col(id_column).alias("id"), F.col(vector).alias("vector")).filter(
+    """(id, vector) of the rows with an id and a vector that is not null or zero and has finite components only."""
+    return vectors.select(F.col(id_column).alias("id"), F.col(vector).alias("vector")).filter(
         "id is not null and vector is not null and exists(vector, x -> x <> 0)"
         " and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (lengths["n"] if lengths else 0))
+
+
+def by_length(rows: DataFrame) -> list[DataFrame]:
+    """The rows in one table per length of `vector`, which can only be compared with their like; one empty table for no rows."""
+    lengths = [r.n for r in rows.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()]
+    return [rows.filter(F.size("vector") == n) for n in lengths] if len(lengths) > 1 else [rows]
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
