@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +54,30 @@ def donation_status_history(spark: SparkSession, base: str) -> DataFrame:
                           F.col("valid_to").isNull().alias("is_current"), "versions")
 
 
+def value_changes(raw: DataFrame, table: str) -> DataFrame:
+    """Every text that differs between a record's version and the one before it, by stamp and not by arrival.
+
+    Of versions sharing a stamp only the one that current rows prefer counts. NULL equals
+    only NULL; case and spaces count. One sort per record serves both steps.
+    """
+    spec = ObjectSpec.for_table(table, raw)
+    columns = [c for c in raw.columns if c not in ("Id", "SystemModstamp", "LastModifiedDate") and not c.startswith("_etl_")]
+    versions = S.keyed(raw, spec).where(F.col(STAMP).isNotNull()).withColumn("_tie", S.tie_break(spec, S.needed_columns(spec, raw.columns)))
+    newest_first = Window.partitionBy(KEY).orderBy(*[F.col(c).desc_nulls_last() for c in (STAMP, spec.run_col, spec.extracted_col, "_tie")])
+    counted = versions.withColumn("_later", F.lag(STAMP).over(newest_first)).where(F.col("_later").isNull() | (F.col("_later") != F.col(STAMP)))
+    paired = counted.withColumn("_before", F.lead(F.struct(*columns)).over(newest_first)).where(F.col("_before").isNotNull())
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_before.{c}").alias("old_value"), F.col(c).alias("new_value")) for c in columns])
+    return paired.select(
+        F.lit(object_name(table)).alias("object_name"), F.col(KEY).alias("record_id"), F.col(STAMP).alias("changed_at"),
+        F.col(spec.run_col).cast("bigint").alias("etl_run_id"), F.inline(F.filter(cells, lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))))
+
+
+def field_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Audit log of every changed value in all raw tables."""
+    changes = reduce(DataFrame.unionByName, [value_changes(read_table(spark, base, t), t) for t in RAW_TABLES])
+    return changes.select("object_name", "record_id", "column_name", "changed_at", "old_value", "new_value", "etl_run_id")
+
+
 def alert_resolution_rate(spark: SparkSession, base: str) -> DataFrame:
     """Alerts on won amounts above the total by month raised, and whether a correction or the source ended them."""
     raw = read_table(spark, base, "raw_campaign")
