@@ -3,8 +3,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.helpers import raw_frame
+from tests.lakes import sf_id, write_lake
 from tidemark.operators import clean as C
 from tidemark.operators import staging as S
+from tidemark.plans import clean_jobs
 from tidemark.spec import ObjectSpec
 from tidemark.store import SnapshotStore
 
@@ -71,3 +73,20 @@ def test_gate_blocks_and_upsert_keeps_creation_time(spark):
     C.refresh_clean(store, newer, gate_open=True, now=F.current_timestamp())
     upd = store.read().first()
     assert upd.Name == "B" and upd.clean_created_at == first.clean_created_at
+
+
+def test_values_and_impact_by_hand(spark, data_root, tmp_path):
+    ids = [sf_id("701", i) for i in range(3)]
+    lake = write_lake(spark, data_root, tmp_path / "lake", raw_campaign=[
+        {"Id": ids[0], "Name": "Gala", "Status": "Completed", "CurrencyIsoCode": "GBP", "IsActive": "true", "StartDate": "2025-01-02", "EndDate": "2025-02-01", "Year__c": "2024"},
+        {"Id": ids[1], "Name": "Walk", "Status": " planned", "CurrencyIsoCode": " gbp", "IsActive": "0", "StartDate": "2025-01-02T10:00:00Z"},
+        {"Id": ids[2], "Name": "Run", "Status": "On hold", "CurrencyIsoCode": " ", "IsActive": "maybe", "EndDate": "n/a"}])
+    rows = {r.Id: r for r in clean_jobs.campaign_standardize(spark, lake).collect()}
+    assert [(rows[i].Status_clean, rows[i].CurrencyIsoCode_clean, rows[i].IsActive_clean, str(rows[i].StartDate_clean), rows[i].Year_clean) for i in ids] == [
+        ("Completed", "GBP", True, "2025-01-02", 2025), ("Planned", "GBP", False, "2025-01-02", 2025), ("on hold", None, None, "None", None)]
+    tags = {r.Id: (r.clean_flag, r.review_reason) for r in clean_jobs.review_tags(spark, lake).collect()}
+    assert tags == {ids[0]: ("CLEAN", None), ids[1]: ("CLEAN", None), ids[2]: (
+        "REVIEW", "invalid EndDate; CAM-004 status not in standard picklist; CAM-017 IsActive not boolean")}
+    impact = {r.field: (r.rows_total, r.rows_clean, r.rows_review, r.changed, r.defaulted) for r in clean_jobs.clean_impact(spark, lake).collect()}
+    assert impact == {"Status": (3, 2, 1, 2, 0), "CurrencyIsoCode": (3, 2, 1, 2, 0), "IsActive": (3, 2, 1, 2, 0), "StartDate": (3, 2, 1, 1, 0),
+                      "EndDate": (3, 2, 1, 1, 0)}

@@ -87,7 +87,7 @@ def test_reduction_limits_rows_before_the_shuffle(spark):
 
 
 def test_tied_live_and_deleted_versions_give_the_same_records_to_everyone(spark):
-    from tidemark.streaming.latest import current_from_state, merge, versions_frame
+    from tidemark.streaming.latest import latest_updates, live
 
     rows = [{"Id": f"a0000000000000{i:04d}", "Name": name, "IsDeleted": flag, "SystemModstamp": "2025-01-01"}
             for i in range(40) for name, flag in (("live", "false"), ("gone", "true"))]
@@ -97,5 +97,4 @@ def test_tied_live_and_deleted_versions_give_the_same_records_to_everyone(spark)
     assert 0 < len(current) < 40
     assert current == rows_of(S.latest(raw, spec, ["Id"]), S.KEY) == rows_of(S.latest(raw, spec, ["Name"], versions=False), S.KEY)
     assert S.dedup_report(raw, spec).first().staged_rows == len(current)
-    state, _ = merge(None, versions_frame(raw, spec, raw.columns))
-    assert rows_of(current_from_state(state, spec), S.KEY) == current
+    assert rows_of(live(latest_updates(raw, spec, raw.columns), spec), S.KEY) == current
