@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tidemark.llm import language
 from tidemark.llm import recurrent as R
 from tidemark.llm.language import train_language_model, with_language_scores
 
@@ -70,6 +71,14 @@ def test_scores_match_plain_counts_and_context_helps(spark, texts, odd_docs, kno
     assert sorted(r.base_score for r in odd.collect()) == pytest.approx(sorted(plain(d.text) for d in odd_docs.collect()))
 
 
+@pytest.mark.parametrize("options", [{}, {"share": 1 / 7}])
+def test_the_network_learns_from_every_text(spark, texts, monkeypatch, options):
+    read = []
+    monkeypatch.setattr(language, "_learned", lambda rows, model: read.extend(r.text for r in rows.collect()))
+    train_language_model(spark.createDataFrame([(t,) for t in [*texts, None]], "text string"), **options)
+    assert sorted(t or "" for t in read) == sorted([*texts, ""])
+
+
 def test_without_texts_all_words_are_new(spark, no_docs, odd_docs):
     model = train_language_model(no_docs)
     rows = with_language_scores(odd_docs, model).collect()

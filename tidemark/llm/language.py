@@ -5,9 +5,9 @@ vocabulary; the others share one entry, whose probability the network gives and
 counts divide, so each word of the corpus has a probability of its own. Counts of
 frequent words are sent to all tasks, those of rare words are joined to the texts.
 
-The network learns from a fixed share of the training texts, so what it sees grows with
-the corpus. Each round starts all tasks from the same weights, lets each learn from its
-own texts, and averages what they return, weighted by tokens.
+The network learns from all training texts, a share of them in each round. A round starts
+all tasks from the same weights, lets each learn from its own texts, and averages what
+they return, weighted by tokens.
 
 Words are runs of anything but white space, lower-cased in ASCII; every text ends with an
 end token.
@@ -31,10 +31,10 @@ from tidemark.llm.words import NOT_SPACE, block_words, text_blocks
 
 #: Entries of the network's vocabulary, and words whose counts every task holds (16 bytes each).
 VOCABULARY, KNOWN_WORDS = 2048, 1 << 18
-#: Rounds of learning, and the share of the training texts that each of them reads.
-ROUNDS, SHARE = 4, 1 / 64
+#: Least rounds of learning, and the share of the training texts that each of them reads.
+ROUNDS, SHARE = 4, 1 / 4
 #: Tokens that run through the network together.
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 1_000_000
 END, OTHER = 0, 1
 
 
@@ -132,7 +132,11 @@ def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
 
 def train_language_model(texts: DataFrame, text: str = "text", vocabulary: int = VOCABULARY, known_words: int = KNOWN_WORDS,
                          rounds: int = ROUNDS, share: float = SHARE) -> LanguageModel:
-    """Counts all words of the texts and lets the network learn. Null texts are empty; without texts all words are equally new."""
+    """Counts all words of the texts and lets the network learn from every text.
+
+    A round reads `share` of the texts; there are at least `rounds`, and as many as it takes to read all texts.
+    Null texts are empty; without texts all words are equally new.
+    """
     texts = texts.select(F.col(text).alias("text"))
     words, texts_n = written(count_words(texts), "language-words"), texts.count()
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -150,9 +154,10 @@ def train_language_model(texts: DataFrame, text: str = "text", vocabulary: int =
     model = LanguageModel(
         hashes[sort], counts[sort], entries[sort], weights.pack(), weights, edges, int(entry[END]), int(entry[OTHER]), texts_n,
         tokens + texts_n, types + (texts_n > 0), int(tokens - counts[order].sum()) + types - len(order) + 1, None)
-    bucket = F.pmod(F.xxhash64("text"), F.lit(round(1 / share)))
-    for number in range(rounds):
-        model.weights = _learned(texts.filter(bucket == number), model) or model.weights
+    shares = max(1, round(1 / share))
+    bucket = F.pmod(F.xxhash64("text"), F.lit(shares))
+    for number in range(max(rounds, shares)):
+        model.weights = _learned(texts.filter(bucket == number % shares), model) or model.weights
     model.words = words
     return model
 

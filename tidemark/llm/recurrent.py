@@ -17,7 +17,7 @@ import numpy as np
 #: Units of the hidden state, classes of words, steps in a window when learning and when scoring.
 UNITS, CLASSES, LEARN_STEPS, SCORE_STEPS = 24, 45, 16, 64
 #: Lanes side by side, and updates that a short text should still give when learning.
-LANES, LEARN_LANES, UPDATES = 512, 64, 100
+LANES, LEARN_LANES, UPDATES = 512, 128, 100
 #: Rate of learning, and the squared gradient that a weight starts with.
 RATE, START_MEMORY = 0.05, 1e-6
 
