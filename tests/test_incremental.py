@@ -72,6 +72,22 @@ def test_incremental_runner_matches_full_run_on_the_lake(spark, lake):
     assert inc == full
 
 
+def test_one_job_checks_many_batches_and_logs_each(spark):
+    days = [1, 1, 1, 2, 3, 4, 5, 5, 6, 7, 8]
+    raw = raw_frame(spark, [{"Id": i, "Name": "" if d in (1, 4, 8) else "x", "SystemModstamp": f"2025-01-{d:02d}"} for i, d in zip(keys(11), days)])
+    stamped = INC.with_batch_stamp(S.latest(raw, SPEC))
+    assert [n for _, n in INC.batch_ends(stamped, 2)] == [3, 2, 3, 2, 1]
+    run = INC.IncrementalRunner(spark, [R.required(1, "c", "raw_c", "NAME", "Name")], {"raw_c": raw}, {"raw_c": stamped},
+                                tempfile.mkdtemp(prefix="inc-"), max_rows=2)
+    run.call(3)
+    assert (run.states[1].calls, run.states[1].behind) == (2, 6)
+    assert run.run_until_caught_up() == 1
+    log = run.ledger_store.log().orderBy("calls").collect()
+    assert [(r.calls, r.rows_checked, r.failed_count, r.status) for r in log] == [
+        (1, 3, 3, "BATCHED"), (2, 2, 0, "BATCHED"), (3, 3, 1, "BATCHED"), (4, 2, 0, "BATCHED"), (5, 1, 1, "FAIL"), (6, 0, 0, "CAUGHT_UP")]
+    assert run.ledger_store.open().count() == 5
+
+
 def test_two_objects_over_one_table_both_finish_in_many_small_batches(spark):
     k = keys(9)
     raw = raw_frame(spark, [{"Id": i, "Name": "" if n % 2 else "x", "SystemModstamp": f"2025-01-{n + 1:02d}"} for n, i in enumerate(k)])

@@ -280,14 +280,15 @@ def stored_results(runs: list[ObjectRun], spark: SparkSession, samples: Mapping[
 
 
 def found_rows(run: ObjectRun, scope: int | None = None, rows: DataFrame | None = None) -> DataFrame:
-    """What a check of these rules found, as the exception ledger stores it; with a scope every record looked at is marked."""
+    """What a check of these rules found, as the exception ledger stores it; with a scope every record looked at is marked, and rows have their batch stamp."""
     base = R.apply_lookups(run.current if rows is None else rows, run.good)
     items = run.failures()
     if scope is not None:
         mark = F.struct(F.lit(None).cast("bigint").alias("rule_id"), F.lit(True).alias("fails"), F.lit(None).cast("string").alias("exception_value"))
         items = F.concat(F.array(mark), items)
     run_id = F.col("_etl_run_id") if "_etl_run_id" in base.columns else F.lit(None)
-    return base.select(F.lit(run.object_name).alias("object_name"), F.col(KEY).alias("record_id"), run_id.cast("bigint").alias("etl_run_id"),
+    stamp = [] if scope is None else [F.unix_micros(batch_stamp()).alias("stamp")]
+    return base.select(F.lit(run.object_name).alias("object_name"), F.col(KEY).alias("record_id"), run_id.cast("bigint").alias("etl_run_id"), *stamp,
                        F.lit(-1 if scope is None else scope).alias("scope"), F.inline(items)).drop("fails")
 
 

@@ -9,10 +9,13 @@ candidate at or below it is taken.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from tidemark.spec import ObjectSpec
 from tidemark.store import SnapshotStore, cursor_lit, max_cursor
 
 BATCH_STAMP = "_batch_stamp"
+#: Batches of an object that one job checks at most when a runner catches up.
+BATCHES_AT_ONCE = 500
 
 
 def with_batch_stamp(current: DataFrame) -> DataFrame:
@@ -44,28 +49,60 @@ class Batch:
         return self.boundary is None
 
 
-def next_batch(stamped: DataFrame, cursor: str | None, max_rows: int, backlog: int | None = None, until: str | None = None) -> Batch:
+def next_batch(stamped: DataFrame, cursor: str | None, max_rows: int) -> Batch:
     """Oldest ``max_rows`` candidates past the cursor, widened to every row tied with the last.
 
     Only two numbers reach the driver: the boundary stamp and the backlog.
     The boundary comes from an ordered limit, so each task forwards at most
-    ``max_rows`` stamps. With a known ``backlog`` past the cursor, what stays
-    behind is left to the caller, who subtracts the rows of the batch. ``until``
-    is a stamp by which ``max_rows`` candidates are known to lie, so that later
-    rows need not be read.
+    ``max_rows`` stamps.
     """
-    cand = stamped if cursor is None else stamped.where(F.col(BATCH_STAMP) > cursor_lit(cursor))
-    near = cand if until is None else cand.where(F.col(BATCH_STAMP) <= cursor_lit(until))
-    boundary = max_cursor(near.select(BATCH_STAMP).orderBy(BATCH_STAMP).limit(max_rows), BATCH_STAMP)
+    cand = _past(stamped, cursor)
+    boundary = max_cursor(cand.select(BATCH_STAMP).orderBy(BATCH_STAMP).limit(max_rows), BATCH_STAMP)
     if boundary is None:
         return Batch(cand.limit(0), None, 0)
-    b = cursor_lit(boundary)
-    behind = cand.where(F.col(BATCH_STAMP) > b).count() if backlog is None else None
-    return Batch(cand.where(F.col(BATCH_STAMP) <= b), boundary, behind)
+    later = _past(cand, boundary)
+    return Batch(cand.where(F.col(BATCH_STAMP) <= cursor_lit(boundary)), boundary, later.count())
+
+
+def _past(stamped: DataFrame, cursor: str | None) -> DataFrame:
+    return stamped if cursor is None else stamped.where(F.col(BATCH_STAMP) > cursor_lit(cursor))
+
+
+@dataclass
+class Stretch:
+    """Consecutive batches of an object: their rows, and the last stamp and number of rows of each batch."""
+
+    rows: DataFrame
+    batches: list[tuple[int, int]]
+
+
+def batch_ends(stamped: DataFrame, max_rows: int) -> list[tuple[int, int]]:
+    """Cuts rows into batches, oldest first: the last stamp of each, in microseconds, and its number of rows.
+
+    A batch takes ``max_rows`` rows and every row tied with the last; the newest rows may fill less than one.
+    Where a batch ends depends on the one before, so one task goes through the counted stamps in order.
+    """
+
+    def cut(counted: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filled, last = 0, 0
+        for stamps in counted:
+            total, taken, found = stamps["n"].to_numpy().cumsum() + filled, 0, []
+            while (at := total.searchsorted(taken + max_rows)) < len(total):
+                found.append((stamps["stamp"].iat[at], total[at] - taken))
+                taken = total[at]
+            if len(total):
+                filled, last = total[-1] - taken, stamps["stamp"].iat[-1]
+            yield pd.DataFrame(found, columns=["stamp", "n"], dtype="int64")
+        if filled:
+            yield pd.DataFrame({"stamp": [last], "n": [filled]})
+
+    counted = stamped.groupBy(F.unix_micros(BATCH_STAMP).alias("stamp")).agg(F.count("*").alias("n"))
+    ends = counted.repartition(1).sortWithinPartitions("stamp").mapInPandas(cut, "stamp bigint, n bigint")
+    return sorted((r.stamp, r.n) for r in ends.collect())
 
 
 class StampIndex:
-    """How many rows each hour holds, so that a batch reads its own hours only. A few thousand numbers a year."""
+    """How many rows each hour holds, so that a job reads the hours of its batches only. A few thousand numbers a year."""
 
     def __init__(self, stamped: DataFrame):
         micros = F.unix_micros(BATCH_STAMP)
@@ -116,10 +153,11 @@ class RuleState:
 class IncrementalRunner:
     """Runs active rules in bounded batches past per-rule cursors, from where the last runner stopped.
 
-    Rules of one object that share a cursor share one batch, so a call reads
-    each object once per distinct cursor. A call appends what it found to the
-    exception ledger and then one log row per rule with its new cursor; a call
-    that broke off before that row left no trace, so its batch runs again.
+    Rules of one object that share a cursor share their batches. One job checks a
+    bounded stretch of batches, so each row is read and checked once however many
+    batches there are. It appends what it found to the exception ledger and then one
+    log row per rule and batch with the new cursor; a job that broke off before these
+    rows left no trace, so its batches run again.
 
     A rule whose signature differs from the stored one keeps its cursor and is
     flagged for review until `accept` clears the flag; a new rule starts without
@@ -151,7 +189,7 @@ class IncrementalRunner:
         log = self.ledger_store.log()
         stored = {}
         if log is not None:
-            last = log.groupBy("rule_id").agg(F.max_by(F.struct(*log.columns), "seq").alias("last")).select("last.*").collect()
+            last = log.groupBy("rule_id").agg(F.max_by(F.struct(*log.columns), F.struct("seq", "calls")).alias("last")).select("last.*").collect()
             stored = {row.rule_id: row for row in last}
             self.call_no = max((row.seq for row in last), default=0)
         states = {}
@@ -200,87 +238,106 @@ class IncrementalRunner:
         return L.Check(s.rule_id, s.object_name, s.check_name, s.severity, scope, s.status, s.rows_checked, s.failed_count, s.error,
                        s.cursor, s.calls, self.signatures.get(s.rule_id), s.review_pending)
 
-    def _take(self, number: int, cursor: str | None) -> Batch:
-        """Next batch of an object's rows past a cursor; no job runs where the index knows the answer."""
-        rows, index = self.runs[number].current, self.index[self.runs[number].source_view]
+    def _take(self, number: int, cursor: str | None, at_most: int) -> Stretch:
+        """Next batches of an object's rows past a cursor; no job runs where the index knows the answer."""
+        rows, index = _past(self.runs[number].current, cursor), self.index[self.runs[number].source_view]
         behind = self.backlog.get((number, cursor))
         if behind is None:
-            behind = self.backlog[number, cursor] = rows.where(F.col(BATCH_STAMP) > cursor_lit(cursor)).count()
+            behind = self.backlog[number, cursor] = rows.count()
         if behind == 0:
-            return Batch(rows.limit(0), None, 0)
+            return Stretch(rows.limit(0), [])
         if behind <= self.max_rows:
-            return Batch(rows if cursor is None else rows.where(F.col(BATCH_STAMP) > cursor_lit(cursor)), index.last, None)
-        return next_batch(rows, cursor, self.max_rows, behind, index.until(cursor, self.max_rows))
-
-    def call(self) -> dict[int, RuleState]:
-        """One runner call over every rule not yet finished.
+            return Stretch(rows, [(int(index.last), behind)])
+        until = index.until(cursor, at_most * self.max_rows)
+        ends = batch_ends(rows.where(F.col(BATCH_STAMP) <= cursor_lit(until)), self.max_rows)
+        if until != index.last and ends[-1][1] < self.max_rows:
+            ends.pop()  # later rows belong to this batch too
+        ends = ends[:at_most]
+        return Stretch(rows.where(F.col(BATCH_STAMP) <= cursor_lit(str(ends[-1][0]))), ends)
+
+    def _failures(self, folder: str, stretches: list[Stretch]) -> dict[tuple[int, int, int], int]:
+        """Failures by scope, rule and batch, from what a job has written."""
+        ends = [np.array([stamp for stamp, _ in s.batches], np.int64) for s in stretches]
+
+        def count(found: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in found:
+                for scope, own in rows.groupby("scope"):
+                    own = own.assign(batch=ends[scope].searchsorted(own["stamp"].to_numpy()))
+                    yield own.groupby(["scope", "rule_id", "batch"]).size().reset_index(name="n")
+
+        rows = self.ledger_store.found(folder).where("rule_id is not null").select("scope", "rule_id", "stamp")
+        parts = rows.mapInPandas(count, "scope int, rule_id bigint, batch int, n bigint")
+        return {(r.scope, r.rule_id, r.batch): r.n for r in parts.groupBy("scope", "rule_id", "batch").agg(F.sum("n").alias("n")).collect()}
+
+    def call(self, batches: int = 1) -> dict[int, RuleState]:
+        """The next call of every rule not yet finished, or up to `batches` calls at once, with one batch each.
 
         The batches of all objects are checked in one job, which writes failures and
-        a mark per checked record; their numbers come from what was written.
+        a mark per checked record; the numbers of failures come from what was written.
         """
         self.call_no += 1
         at = dt.datetime.now(dt.timezone.utc)
         groups: dict[tuple[int, str | None], list[R.Compiled]] = {}
-        checks = {}
+        checks = []
         for number, run in enumerate(self.runs):
             for c in run.compiled:
                 st = self.states[c.rule.rule_id]
                 if st.done:
                     continue
-                checks[st.rule_id] = L.NO_RECORD
                 if c.ok:
                     groups.setdefault((number, st.cursor), []).append(c)
                 else:
-                    self._failed(st, c.error)
+                    checks.append(self._failed(st, c.error))
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(groups)))) as pool:
-            batches = list(pool.map(lambda g: self._take(*g), groups))
+            stretches = list(pool.map(lambda g: self._take(*g, batches), groups))
         parts = []
-        for ((number, _), rules), batch in zip(groups.items(), batches):
+        for ((number, _), rules), stretch in zip(groups.items(), stretches):
             run = self.runs[number]
-            parts.append(E.ObjectRun(run.object_name, run.source_view, batch.rows, rules, self.failures))
+            parts.append(E.ObjectRun(run.object_name, run.source_view, stretch.rows, rules, self.failures))
 
         def check() -> str | None:
-            found = E.all_found_rows([(part, scope) for scope, (part, batch) in enumerate(zip(parts, batches)) if not batch.empty and part.good])
+            found = E.all_found_rows([(part, scope) for scope, (part, stretch) in enumerate(zip(parts, stretches)) if stretch.batches and part.good])
             return self.ledger_store.write(found, self.call_no, at) if found else None
 
-        folder = E.without_failing_rules([p for p, b in zip(parts, batches) if not b.empty], self.spark, check)
-        counts = {} if folder is None else {(r.scope, r.rule_id): r["count"] for r in
-                                            self.ledger_store.found(folder).groupBy("scope", "rule_id").count().collect()}
-        for scope, ((number, cursor), batch) in enumerate(zip(groups, batches)):
-            rows = counts.get((scope, None), 0)
-            if not batch.empty:
-                self.backlog[number, batch.boundary] = self.backlog[number, cursor] - rows
+        folder = E.without_failing_rules([p for p, s in zip(parts, stretches) if s.batches], self.spark, check)
+        counts = {} if folder is None else self._failures(folder, stretches)
+        for scope, ((number, cursor), stretch) in enumerate(zip(groups, stretches)):
+            behind = self.backlog[number, cursor]
+            left = [behind := behind - rows for _, rows in stretch.batches]
+            if left:
+                self.backlog[number, str(stretch.batches[-1][0])] = behind
             for c in groups[number, cursor]:
                 st = self.states[c.rule.rule_id]
                 if not c.ok:
-                    self._failed(st, c.error)
+                    checks.append(self._failed(st, c.error))
                     continue
-                st.calls += 1
-                if batch.empty:
+                for batch, ((stamp, rows), st.behind) in enumerate(zip(stretch.batches, left)):
+                    st.calls += 1
+                    st.cursor, st.rows_checked, st.failed_count = str(stamp), rows, counts.get((scope, st.rule_id, batch), 0)
+                    st.total_checked += rows
+                    st.status = "BATCHED" if st.behind > 0 else ("CAUGHT_UP" if st.failed_count == 0 else "FAIL")
+                    checks.append(self._check(st, scope))
+                if behind == 0 and len(left) < batches:
+                    st.calls += 1
                     st.status, st.done, st.rows_checked, st.failed_count, st.behind = "CAUGHT_UP", True, 0, 0, 0
-                    continue
-                checks[st.rule_id] = scope
-                st.cursor, st.rows_checked, st.failed_count = batch.boundary, rows, counts.get((scope, st.rule_id), 0)
-                st.behind = self.backlog[number, batch.boundary]
-                st.total_checked += rows
-                st.status = "BATCHED" if st.behind > 0 else ("CAUGHT_UP" if st.failed_count == 0 else "FAIL")
-        self.ledger_store.commit([self._check(self.states[i], scope) for i, scope in checks.items()] + self.asleep, self.call_no, at, folder)
+                    checks.append(self._check(st, L.NO_RECORD))
+        self.ledger_store.commit(checks + self.asleep, self.call_no, at, folder)
         self.asleep = []
         return self.states
 
-    @staticmethod
-    def _failed(st: RuleState, error: str | None) -> None:
+    def _failed(self, st: RuleState, error: str | None) -> L.Check:
         st.calls += 1
         st.status, st.error, st.done, st.rows_checked, st.failed_count = "ERROR", error, True, 0, 0
+        return self._check(st, L.NO_RECORD)
 
     def run_until_caught_up(self) -> int:
-        """Call until every rule has finished (an empty batch, or an error); returns calls made.
+        """Check until every rule has finished (an empty batch, or an error); returns the number of jobs.
 
-        Every call moves each unfinished rule's cursor forward, so this ends.
+        Every job moves each unfinished rule's cursor forward, so this ends.
         """
         made = 0
         while not all(s.done for s in self.states.values()):
-            self.call()
+            self.call(BATCHES_AT_ONCE)
             made += 1
         return made
 

@@ -70,7 +70,7 @@ class ExceptionLedger:
         self.spark, self.root = spark, root.rstrip("/")
 
     def log(self) -> DataFrame | None:
-        """One row per rule and committed check."""
+        """A row per rule and committed check, or per rule and batch where a check went through several."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
         except AnalysisException:
@@ -84,11 +84,13 @@ class ExceptionLedger:
     def write(self, found: DataFrame, seq: int, at: dt.datetime) -> str:
         """Stores what check `seq` found in a new folder and names it; the rows count once they are committed."""
         folder = f"check-{uuid.uuid4().hex}"
-        found.select(F.lit(seq).alias("seq"), F.lit(at).alias("at"), *FOUND_COLUMNS).write.parquet(f"{self.root}/{folder}")
+        stamp = [c for c in found.columns if c == "stamp"]
+        found.select(F.lit(seq).alias("seq"), F.lit(at).alias("at"), *FOUND_COLUMNS, *stamp).write.parquet(f"{self.root}/{folder}")
         return folder
 
     def found(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(f"seq int, at timestamp, {FOUND_SCHEMA}").parquet(*[f"{self.root}/{f}" for f in folders])
+        """Rows of checks; `stamp` is null where a check did not go by batches."""
+        return self.spark.read.schema(f"seq int, at timestamp, {FOUND_SCHEMA}, stamp bigint").parquet(*[f"{self.root}/{f}" for f in folders])
 
     def commit(self, checks: list[Check], seq: int, at: dt.datetime, folder: str | None = None) -> None:
         """Makes a check count: its rows and the new standing of its rules, in one appended file."""
