@@ -1,9 +1,13 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tidemark.llm import phrases
 from tidemark.llm.phrases import collocations
 
 
@@ -46,5 +50,16 @@ def test_phrases_match_plain_counting(spark, texts, group_suffixes):
     assert sorted(tuple(r) for r in found) == by_hand(texts, 5, 40)
 
 
+def test_a_full_group_takes_little_memory():
+    suffixes = np.random.default_rng(1).integers(1, 50, (phrases.LONGEST, phrases.GROUP_SUFFIXES)).astype(np.uint64)
+    group = pa.table({"suffixes": pa.array([suffixes.tobytes()], pa.binary()),
+                      "counts": pa.array([np.ones(suffixes.shape[1], "<u4").tobytes()], pa.binary())})
+    tracemalloc.start()
+    found = phrases._group_nodes(1, "en", group, 30)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows >= 49 * 49 and peak < 200e6
+
+
 def test_no_documents_no_phrases(spark, no_docs):
     assert collocations(no_docs, language="source").count() == 0

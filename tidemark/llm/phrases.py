@@ -26,8 +26,8 @@ from tidemark.llm.frames import written
 from tidemark.llm.words import Block, Words, block_words, text_blocks, word_texts
 
 LONGEST = 4
-#: Suffixes in one group of subtrees, and suffixes sorted together before they leave a task.
-GROUP_SUFFIXES, SORTED_SUFFIXES = 4_000_000, 1_000_000
+#: Suffixes in one group of subtrees (a task takes about 150 bytes for each), and suffixes sorted together before they leave a task.
+GROUP_SUFFIXES, SORTED_SUFFIXES = 1_000_000, 1_000_000
 #: Bytes that end a piece of text; no phrase reaches across them.
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -188,24 +188,28 @@ def _subtree_parts(docs: DataFrame, plan: Plan) -> DataFrame:
     return docs.mapInArrow(run, "part int, depth int, lang string, suffixes binary, counts binary")
 
 
+def _group_nodes(depth: int, language: str, table: pa.Table, at_least: int) -> pa.Table:
+    """(lang, words, n) of the frequent phrases of one group, whose subtrees decide on prefixes of `depth` words."""
+    rows = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64).reshape(LONGEST, -1) for v in table.column("suffixes")], axis=1)
+    n = np.concatenate([np.frombuffer(v.as_buffer(), "<u4") for v in table.column("counts")]).astype(np.int64)
+    order = np.lexsort(rows[::-1])
+    rows, n = rows[:, order], n[order]
+    words, counts = [], []
+    for d in range(max(2, depth), LONGEST + 1):
+        first = _runs(rows, d)
+        totals = np.add.reduceat(n, first)
+        often = (totals >= at_least) & (rows[d - 1, first] > 0)
+        words += rows[:d, first[often]].view(np.int64).T.tolist()
+        counts.append(totals[often])
+    return pa.table({"lang": pa.array([language] * len(words), pa.string()), "words": pa.array(words, pa.list_(pa.int64())),
+                     "n": np.concatenate(counts)})
+
+
 def _frequent_nodes(parts: DataFrame, at_least: int) -> DataFrame:
     """(lang, words, n) of the phrases that occur often enough, from the subtrees of every group."""
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
-        depth, language = key[1].as_py(), key[2].as_py()
-        rows = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64).reshape(LONGEST, -1) for v in table.column("suffixes")], axis=1)
-        n = np.concatenate([np.frombuffer(v.as_buffer(), "<u4") for v in table.column("counts")]).astype(np.int64)
-        order = np.lexsort(rows[::-1])
-        rows, n = rows[:, order], n[order]
-        words, counts = [], []
-        for d in range(max(2, depth), LONGEST + 1):
-            first = _runs(rows, d)
-            totals = np.add.reduceat(n, first)
-            often = (totals >= at_least) & (rows[d - 1, first] > 0)
-            words += rows[:d, first[often]].view(np.int64).T.tolist()
-            counts.append(totals[often])
-        return pa.table({"lang": pa.array([language] * len(words), pa.string()), "words": pa.array(words, pa.list_(pa.int64())),
-                         "n": np.concatenate(counts)})
+        return _group_nodes(key[1].as_py(), key[2].as_py(), table, at_least)
 
     return parts.groupBy("part", "depth", "lang").applyInArrow(build, "lang string, words array<bigint>, n bigint")
 
