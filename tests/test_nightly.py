@@ -35,6 +35,16 @@ def test_the_second_night_continues(spark, data_root, tmp_path):
     assert night(spark, new, work)[3] == (False, True, 0, 2)  # the flag stays until someone accepts the change
 
 
+def test_a_night_needs_one_job_however_many_batches_wait(spark, data_root, tmp_path):
+    work = f"{tmp_path}/work"
+    for number, rows in enumerate((FIRST, FIRST + campaigns((5, "", 8), (6, "x", 9), (7, "", 10)))):
+        lake = write_lake(spark, data_root, tmp_path / f"lake-{number}", raw_campaign=rows, rule_catalog=[NAME])
+        tonight = incremental_jobs.runner(spark, read_table(spark, lake, "rule_catalog"), read_tables(spark, lake, RAW_TABLES), work, 1)
+        assert tonight.run_until_caught_up() == 1
+        assert tonight.states[1].total_checked == (5, 3)[number]
+    assert tonight.states[1].calls == 6 + 4 and tonight.ledger_store.open().count() == 5
+
+
 def test_a_run_that_stops_between_batches_resumes_without_loss(spark, data_root, tmp_path):
     lake = write_lake(spark, data_root, tmp_path / "lake", raw_campaign=FIRST, rule_catalog=[NAME])
     args = read_table(spark, lake, "rule_catalog"), read_tables(spark, lake, RAW_TABLES), f"{tmp_path}/work", 2
