@@ -45,6 +45,19 @@ def test_a_night_needs_one_job_however_many_batches_wait(spark, data_root, tmp_p
     assert tonight.states[1].calls == 6 + 4 and tonight.ledger_store.open().count() == 5
 
 
+def test_only_later_nights_mark_the_records_they_look_at(spark, data_root, tmp_path):
+    work, marked = f"{tmp_path}/work", []
+    for number, (rows, rules) in enumerate(((FIRST, [NAME]), (FIRST + campaigns((0, "mended", 8), (5, "", 9)), [NAME, STATUS]))):
+        lake = write_lake(spark, data_root, tmp_path / f"lake-{number}", raw_campaign=rows, rule_catalog=rules)
+        tonight = incremental_jobs.runner(spark, read_table(spark, lake, "rule_catalog"), read_tables(spark, lake, RAW_TABLES), work)
+        tonight.run_until_caught_up()
+        store = tonight.ledger_store
+        folders = [r.folder for r in store.log().where(f"seq = {tonight.call_no} and folder is not null").select("folder").distinct().collect()]
+        marked.append(sorted(r.record_id for r in store.found(*folders).where("rule_id is null").collect()))
+    assert marked == [[], [C[0], C[5]]]  # the new rule looks at all records for the first time
+    assert sorted(r.record_id for r in store.open().where("rule_id = 1").collect()) == [C[1], C[3], C[5]]
+
+
 def test_a_run_that_stops_between_batches_resumes_without_loss(spark, data_root, tmp_path):
     lake = write_lake(spark, data_root, tmp_path / "lake", raw_campaign=FIRST, rule_catalog=[NAME])
     args = read_table(spark, lake, "rule_catalog"), read_tables(spark, lake, RAW_TABLES), f"{tmp_path}/work", 2

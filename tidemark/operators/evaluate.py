@@ -279,11 +279,15 @@ def stored_results(runs: list[ObjectRun], spark: SparkSession, samples: Mapping[
     return without_failing_rules(runs, spark, job)
 
 
-def found_rows(run: ObjectRun, scope: int | None = None, rows: DataFrame | None = None) -> DataFrame:
-    """What a check of these rules found, as the exception ledger stores it; with a scope every record looked at is marked, and rows have their batch stamp."""
+def found_rows(run: ObjectRun, scope: int | None = None, rows: DataFrame | None = None, marks: bool = True) -> DataFrame:
+    """What a check of these rules found, as the exception ledger stores it.
+
+    With a scope, rows have their batch stamp and every record looked at is marked, unless `marks` is
+    off: a mark resolves earlier exceptions, so a first look at records needs none.
+    """
     base = R.apply_lookups(run.current if rows is None else rows, run.good)
     items = run.failures()
-    if scope is not None:
+    if scope is not None and marks:
         mark = F.struct(F.lit(None).cast("bigint").alias("rule_id"), F.lit(True).alias("fails"), F.lit(None).cast("string").alias("exception_value"))
         items = F.concat(F.array(mark), items)
     run_id = F.col("_etl_run_id") if "_etl_run_id" in base.columns else F.lit(None)
@@ -292,12 +296,12 @@ def found_rows(run: ObjectRun, scope: int | None = None, rows: DataFrame | None
                        F.lit(-1 if scope is None else scope).alias("scope"), F.inline(items)).drop("fails")
 
 
-def all_found_rows(checks: list[tuple[ObjectRun, int | None]]) -> DataFrame | None:
-    """`found_rows` of several objects; their plans are built side by side."""
+def all_found_rows(checks: list[tuple[ObjectRun, int | None, bool]]) -> DataFrame | None:
+    """`found_rows` of several objects, given as (run, scope, marks); their plans are built side by side."""
     if not checks:
         return None
     with ThreadPoolExecutor(max_workers=min(8, len(checks))) as pool:
-        return reduce(DataFrame.unionByName, pool.map(lambda check: found_rows(*check), checks))
+        return reduce(DataFrame.unionByName, pool.map(lambda check: found_rows(check[0], check[1], marks=check[2]), checks))
 
 
 def capped(viol: DataFrame, cap: int) -> DataFrame:

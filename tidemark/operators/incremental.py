@@ -131,7 +131,10 @@ class StampIndex:
 
 @dataclass
 class RuleState:
-    """Where a rule stands: its cursor, its last call, and how much this runner has checked for it."""
+    """Where a rule stands: its cursor, its last call, and how much this runner has checked for it.
+
+    `looks_again` is set once records past the cursor may have exceptions of this rule from before.
+    """
 
     rule_id: int
     object_name: str
@@ -148,6 +151,7 @@ class RuleState:
     is_new: bool = True
     review_pending: bool = False
     total_checked: int = 0
+    looks_again: bool = False
 
 
 class IncrementalRunner:
@@ -196,7 +200,7 @@ class IncrementalRunner:
         for r in self.rules:
             s = states[r.rule_id] = RuleState(r.rule_id, r.object_name, r.check_name, r.severity)
             if row := stored.get(r.rule_id):
-                s.cursor, s.calls, s.status, s.is_new = row.cursor, row.calls, row.status, False
+                s.cursor, s.calls, s.status, s.is_new, s.looks_again = row.cursor, row.calls, row.status, False, True
                 s.review_pending = row.review_pending or row.signature != self.signatures.get(r.rule_id)
         for r in inactive:
             row = stored.get(r.rule_id)
@@ -212,6 +216,7 @@ class IncrementalRunner:
             if rid in self.states:
                 self.states[rid].cursor = None
                 self.states[rid].done = False
+                self.states[rid].looks_again = True
 
     def accept(self, rule_ids: list[int]) -> None:
         """Clear the review flag of changed rules; stored with the next call."""
@@ -273,7 +278,7 @@ class IncrementalRunner:
         """The next call of every rule not yet finished, or up to `batches` calls at once, with one batch each.
 
         The batches of all objects are checked in one job, which writes failures and
-        a mark per checked record; the numbers of failures come from what was written.
+        a mark per record that may have exceptions from before; the numbers of failures come from what was written.
         """
         self.call_no += 1
         at = dt.datetime.now(dt.timezone.utc)
@@ -296,7 +301,8 @@ class IncrementalRunner:
             parts.append(E.ObjectRun(run.object_name, run.source_view, stretch.rows, rules, self.failures))
 
         def check() -> str | None:
-            found = E.all_found_rows([(part, scope) for scope, (part, stretch) in enumerate(zip(parts, stretches)) if stretch.batches and part.good])
+            found = E.all_found_rows([(part, scope, any(self.states[c.rule.rule_id].looks_again for c in part.good))
+                                      for scope, (part, stretch) in enumerate(zip(parts, stretches)) if stretch.batches and part.good])
             return self.ledger_store.write(found, self.call_no, at) if found else None
 
         folder = E.without_failing_rules([p for p, s in zip(parts, stretches) if s.batches], self.spark, check)

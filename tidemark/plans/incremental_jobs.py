@@ -31,23 +31,18 @@ def rule_batch_window(spark: SparkSession, base: str, table: str = "raw_sponsors
 
 
 def stage_snapshots(spark: SparkSession, tables: dict[str, DataFrame], sources: set[str], work: str,
-                    partitions: int | None = None,
                     columns: dict[str, list[str] | None] | None = None) -> dict[str, DataFrame]:
-    """Write the current rows of each source once, range-partitioned by batch stamp.
+    """Write the current rows of each source once, as the reduction leaves them.
 
-    Files then cover disjoint stamp ranges, so a batch filter past a cursor
-    skips whole files through Parquet statistics. ``columns`` limits each
-    snapshot to the columns its consumers need (None keeps all).
+    Ordering them by stamp would reduce and shuffle every table a second time.
+    ``columns`` limits each snapshot to the columns its consumers need (None keeps all).
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
 
     def write(src: str) -> tuple[str, DataFrame]:
         raw = tables[src]
         store = SnapshotStore(spark, f"{work}/staging/{src}")
         cols = (columns or {}).get(src)
-        cur = INC.with_batch_stamp(S.latest(raw, ObjectSpec.for_table(src, raw), cols, versions=False))
-        store.commit(cur.repartitionByRange(n, INC.BATCH_STAMP).sortWithinPartitions(INC.BATCH_STAMP).drop(
-            INC.BATCH_STAMP))
+        store.commit(S.latest(raw, ObjectSpec.for_table(src, raw), cols, versions=False))
         return src, store.read()
 
     # Objects are independent; their snapshot jobs run side by side.

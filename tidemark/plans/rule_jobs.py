@@ -96,7 +96,7 @@ def full_run(spark: SparkSession, runs: list[E.ObjectRun], work: str, run_id: in
     ledger = ledger or L.ExceptionLedger(spark, f"{work}/ledger")
 
     def check() -> str | None:
-        found = E.all_found_rows([(r, None) for r in runs if r.good])
+        found = E.all_found_rows([(r, None, False) for r in runs if r.good])
         return ledger.write(found, run_seq, at) if found else None
 
     def sizes() -> dict[int, int]:
