@@ -50,6 +50,15 @@ def test_phrases_match_plain_counting(spark, texts, group_suffixes):
     assert sorted(tuple(r) for r in found) == by_hand(texts, 5, 40)
 
 
+def test_rare_prefixes_are_not_counted_one_by_one(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(phrases, "written", lambda rows, purpose: kept.setdefault(purpose, rows.cache()))
+    docs = spark.createDataFrame([("en", f"the w{i} , the end") for i in range(3000)], "lang string, text string")
+    found, _ = phrases.phrase_counts(docs, 30, group_suffixes=4000)
+    assert sorted((len(r.words), r.n) for r in found.collect()) == [(1, 3000), (1, 6000), (2, 3000)]
+    assert 1 <= kept["phrase-prefixes"].count() < 300
+
+
 def test_a_full_group_takes_little_memory():
     suffixes = np.random.default_rng(1).integers(1, 50, (phrases.LONGEST, phrases.GROUP_SUFFIXES)).astype(np.uint64)
     group = pa.table({"suffixes": pa.array([suffixes.tobytes()], pa.binary()),

@@ -89,17 +89,38 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("lang", "word", "hash", "prefix").agg(F.sum("n").alias("n"))
 
 
-def _longer_prefixes(docs: DataFrame, common: np.ndarray, depth: int) -> DataFrame:
-    """(lang, words, prefix, n) of the prefixes of `depth` words that extend one of the common, sorted keys."""
+def _longer(batch: pa.RecordBatch, common: np.ndarray, depth: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """(language, prefixes of `depth` words, their keys) of the suffixes that extend one of the common, sorted keys."""
+    for language, key, block, words in _texts(batch):
+        rows = _suffixes(block, words)
+        for d in range(depth - 1):
+            key = _extend(key, rows[d])
+        rows, key = (x[..., np.isin(key, common) & (rows[depth - 1] > 0)] for x in (rows[:depth], key))
+        yield language, rows, _extend(key, rows[-1])
+
+
+def _slot_sizes(docs: DataFrame, common: np.ndarray, depth: int, slots: int) -> DataFrame:
+    """(slot, n): how many suffixes extend a common prefix to one of `depth` words in each slot."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(slots, np.int64)
         for batch in batches:
-            for language, key, block, words in _texts(batch):
-                rows = _suffixes(block, words)
-                for d in range(depth - 1):
-                    key = _extend(key, rows[d])
-                rows, key = (x[..., np.isin(key, common) & (rows[depth - 1] > 0)] for x in (rows[:depth], key))
-                found, first, n = np.unique(_extend(key, rows[-1]), return_index=True, return_counts=True)
+            for _, _, key in _longer(batch, common, depth):
+                sizes += np.bincount(key.view(np.int64) % slots, minlength=slots)
+        filled = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(sizes[filled])], names=["slot", "n"])
+
+    return docs.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+
+
+def _longer_prefixes(docs: DataFrame, common: np.ndarray, depth: int, full: np.ndarray) -> DataFrame:
+    """(lang, words, prefix, n) of the prefixes of `depth` words that extend a common one and fall into a full slot."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language, rows, key in _longer(batch, common, depth):
+                rows, key = (x[..., full[key.view(np.int64) % len(full)]] for x in (rows, key))
+                found, first, n = np.unique(key, return_index=True, return_counts=True)
                 listed = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * depth), _signed(rows[:, first].T.ravel()))
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), listed, _signed(found), pa.array(n)],
                                                  names=["lang", "words", "prefix", "n"])
@@ -125,21 +146,31 @@ class Plan:
 
 
 def _plan(docs: DataFrame, words: DataFrame, group_suffixes: int) -> tuple[Plan, list[DataFrame]]:
-    """The groups, and the counts of the common prefixes of two words and more."""
+    """The groups, and the counts of the common prefixes of two words and more.
+
+    Prefixes share slots by their key. A common prefix fills its slot, so only prefixes in
+    full slots are counted one by one; of all others the size of their slot is enough.
+    """
     total = words.agg(F.sum("n")).first()[0] or 0
     slots, limit = 1 + 16 * total // group_suffixes, max(1, group_suffixes // 4)
     level, common, counted, sizes = words, [], [], np.zeros(slots, np.int64)
-    for depth in range(2, LONGEST + 2):
-        light = level.filter(F.col("n") <= limit) if depth <= LONGEST else level
-        for slot, n in light.groupBy(F.pmod("prefix", F.lit(slots))).agg(F.sum("n")).collect():
-            sizes[slot] += n
-        heavy = [r.prefix for r in level.filter(F.col("n") > limit).select("prefix").collect()] if depth <= LONGEST else []
+    for slot, n in words.groupBy(F.pmod("prefix", F.lit(slots))).agg(F.sum("n")).collect():
+        sizes[slot] += n
+    for depth in range(2, LONGEST + 1):
+        heavy = level.filter(F.col("n") > limit).select("prefix", "n").collect()
         if not heavy:
             break
-        common.append(np.sort(np.array(heavy, np.int64).view(np.uint64)))
-        level = written(_longer_prefixes(docs, common[-1], depth), "phrase-prefixes")
-        if depth < LONGEST:  # their suffixes spread over groups, so no subtree holds their whole count
-            counted.append(level.filter(F.col("n") > limit))
+        for prefix, n in heavy:
+            sizes[prefix % slots] -= n
+        common.append(np.sort(np.array([r.prefix for r in heavy], np.int64).view(np.uint64)))
+        added = np.zeros(slots, np.int64)
+        for slot, n in _slot_sizes(docs, common[-1], depth, slots).collect():
+            added[slot] = n
+        sizes += added
+        if depth == LONGEST or added.max() <= limit:
+            break
+        level = written(_longer_prefixes(docs, common[-1], depth, added > limit), "phrase-prefixes")
+        counted.append(level.filter(F.col("n") > limit))  # their suffixes spread over groups, so no subtree holds their whole count
     groups, group, filled = np.zeros(slots, np.int32), 0, 0
     for slot, size in enumerate(sizes.tolist()):
         if filled and filled + size > group_suffixes:
