@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,18 @@ def test_lanes_do_not_change_scores():
     assert np.allclose(network.score(R.in_lanes(tokens, sizes, 6), 40), alone, rtol=1e-5)
 
 
+def test_scoring_keeps_no_more_than_one_step():
+    counts = np.arange(50, 0, -1)
+    edges = R.class_edges(counts, 7)
+    network = R.Network(R.new_weights(counts, edges), edges, 3)
+    inputs, keep, state = np.zeros((64, 512), int), np.ones((64, 512), np.float32), np.zeros((512, R.UNITS), np.float32)
+    tracemalloc.start()
+    states = network._run(inputs, keep, state)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * states.nbytes
+
+
 @pytest.mark.parametrize("known_words", [1 << 18, 20])
 def test_scores_match_plain_counts_and_context_helps(spark, texts, odd_docs, known_words):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(2)

@@ -99,8 +99,16 @@ def in_lanes(tokens: np.ndarray, sizes: np.ndarray, lanes: int) -> Lanes:
     return Lanes(tokens[places], np.repeat(order, own), begins, np.concatenate([[0], np.cumsum(length)[:-1]]), length)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+class Steps(NamedTuple):
+    """What the way back needs of every step: the state it began with, both gates, the new state's recurrent part and the new state.
+
+    Units come before lanes, so that every gate is one block of memory.
+    """
+
+    before: np.ndarray
+    gates: np.ndarray
+    inner: np.ndarray
+    new: np.ndarray
 
 
 class Network:
@@ -111,22 +119,33 @@ class Network:
         self.class_of = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
         self.memory = [np.full(w.shape, START_MEMORY, np.float32) for w in weights]
 
-    def _run(self, inputs: np.ndarray, keep: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after every step, and what the way back needs."""
-        units, steps, states = state.shape[1], [], np.empty((*inputs.shape, state.shape[1]), np.float32)
+    def _run(self, inputs: np.ndarray, keep: np.ndarray, state: np.ndarray, kept: int = 1) -> tuple[np.ndarray, Steps]:
+        """States after every step, and the last `kept` steps."""
+        lanes, units = state.shape
+        states = np.empty((len(inputs), units, lanes), np.float32)
+        steps = Steps(*(np.empty((kept, n * units, lanes), np.float32) for n in (1, 2, 1, 1)))
+        recurrent, state = np.ascontiguousarray(self.w.recurrent.T), state.T
         for t in range(len(inputs)):
-            before = state * keep[t]
-            x, g = self.w.gates[inputs[t]], before @ self.w.recurrent
-            rz = _sigmoid(x[:, :2 * units] + g[:, :2 * units])
-            r, z = rz[:, :units], rz[:, units:]
-            new = np.tanh(x[:, 2 * units:] + r * g[:, 2 * units:])
-            state = states[t] = new + z * (before - new)
-            steps.append((before, g[:, 2 * units:], r, z, new))
-        return states, steps
+            before, gates, inner, new = (a[t % kept] for a in steps)
+            np.multiply(state, keep[t], out=before)
+            x, g = np.ascontiguousarray(self.w.gates[inputs[t]].T), recurrent @ before
+            np.add(x[:2 * units], g[:2 * units], out=gates)
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            inner[:] = g[2 * units:]
+            np.multiply(gates[:units], inner, out=new)
+            new += x[2 * units:]
+            np.tanh(new, out=new)
+            state = np.subtract(before, new, out=states[t])
+            state *= gates[units:]
+            state += new
+        return np.ascontiguousarray(states.transpose(0, 2, 1)), steps
 
     def _inputs(self, lanes: Lanes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = lanes.first[places]
-        return np.where(first, self.end, lanes.tokens[places - (places > 0)]), ~first[..., None]
+        return np.where(first, self.end, lanes.tokens[places - (places > 0)]), (~first).astype(np.float32)
 
     def _by_class(self, lanes: Lanes, places: np.ndarray, there: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
         """(steps, states, tokens, their classes) of a window, ordered by class so that each class is one slice."""
@@ -158,23 +177,25 @@ class Network:
 
     @staticmethod
     def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        logits -= logits.max(axis=1)[:, None]
+        logits -= np.ascontiguousarray(logits.T).max(axis=0)[:, None]
         own = logits[np.arange(len(logits)), chosen]
         return own - np.log(np.exp(logits, out=logits).sum(axis=1))
 
     @staticmethod
     def _errors(logits: np.ndarray, chosen: np.ndarray, scale: np.float32) -> np.ndarray:
         """Gradient of the loss at the logits."""
-        logits -= logits.max(axis=1)[:, None]
+        logits -= np.ascontiguousarray(logits.T).max(axis=0)[:, None]
         share = np.exp(logits, out=logits)
         share *= (scale / share.sum(axis=1))[:, None]
         share[np.arange(len(share)), chosen] -= scale
         return share
 
     def _update(self, which: int, gradient: np.ndarray, at: slice | np.ndarray = slice(None)) -> None:
-        memory = self.memory[which]
-        memory[at] += gradient * gradient
-        self.w[which][at] -= RATE * gradient / np.sqrt(memory[at])
+        memory = self.memory[which][at] + gradient * gradient
+        self.memory[which][at] = memory
+        gradient *= RATE
+        gradient /= np.sqrt(memory, out=memory)
+        self.w[which][at] -= gradient
 
     def learn(self, lanes: Lanes) -> None:
         """One pass over all lanes, with an update after every window."""
@@ -182,36 +203,54 @@ class Network:
         state = np.zeros((len(lanes.length), units), np.float32)
         for places, there in lanes.windows(LEARN_STEPS):
             inputs, keep = self._inputs(lanes, places)
-            states, steps = self._run(inputs, keep, state[:places.shape[1]])
+            states, steps = self._run(inputs, keep, state[:places.shape[1]], len(inputs))
             state = states[-1]
             step, hidden, tokens, own = self._by_class(lanes, places, there, states)
             scale = np.float32(1 / len(tokens))
             error = self._errors(hidden @ self.w.classes + self.w.class_bias, own, scale)
             back = error @ self.w.classes.T
-            updates = [(2, hidden.T @ error, slice(None)), (3, error.sum(axis=0), slice(None))]
+            updates = [(2, hidden.T @ error), (3, error.sum(axis=0))]
+            d_words, d_bias = np.zeros_like(self.w.words), np.zeros_like(self.w.word_bias)
             for rows, a, b in self._slices(own):
                 error = self._errors(hidden[rows] @ self.w.words[a:b].T + self.w.word_bias[a:b], tokens[rows] - a, scale)
                 back[rows] += error @ self.w.words[a:b]
-                updates += [(4, error.T @ hidden[rows], slice(a, b)), (5, error.sum(axis=0), slice(a, b))]
+                np.matmul(error.T, hidden[rows], out=d_words[a:b])
+                error.sum(axis=0, out=d_bias[a:b])
             wanted = np.zeros_like(states)
             wanted.reshape(-1, units)[step] = back
-            d_recurrent, d_gates = np.zeros_like(self.w.recurrent), np.empty((*inputs.shape, 3 * units), np.float32)
-            d_state = np.zeros_like(state)
-            for t in reversed(range(len(inputs))):
-                before, g, r, z, new = steps[t]
-                d_state = d_state + wanted[t]
-                d_new = d_state * (1 - z) * (1 - new * new)
-                d_r, d_z = d_new * g * r * (1 - r), d_state * (before - new) * z * (1 - z)
-                d_gates[t] = np.concatenate([d_r, d_z, d_new], axis=1)
-                d_g = np.concatenate([d_r, d_z, d_new * r], axis=1)
-                d_recurrent += before.T @ d_g
-                d_state = (d_state * z + d_g @ self.w.recurrent.T) * keep[t]
+            d_recurrent, d_gates = self._back(steps, wanted, keep)
             flat = inputs.ravel()
             order = np.argsort(flat, kind="stable")
             cuts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            updates += [(1, d_recurrent, slice(None)), (0, np.add.reduceat(d_gates.reshape(-1, 3 * units)[order], cuts), flat[order][cuts])]
-            for update in updates:
-                self._update(update[0], update[1], update[2])
+            for update in [*updates, (4, d_words), (5, d_bias), (1, d_recurrent)]:
+                self._update(*update)
+            self._update(0, np.add.reduceat(d_gates.reshape(-1, 3 * units)[order], cuts), flat[order][cuts])
+
+    def _back(self, steps: Steps, wanted: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients of the recurrent weights and of every step's input, from those of the states after each step."""
+        wanted, units = np.ascontiguousarray(wanted.transpose(0, 2, 1)), wanted.shape[2]
+        r, z = steps.gates[:, :units], steps.gates[:, units:]
+        not_r, not_z, change, slope = 1 - r, 1 - z, steps.before - steps.new, 1 - steps.new * steps.new
+        d_recurrent, d_gates = np.zeros_like(self.w.recurrent), np.empty((len(wanted), 3 * units, wanted.shape[2]), np.float32)
+        d_state, d_g = np.zeros_like(wanted[0]), np.empty_like(d_gates[0])
+        for t in reversed(range(len(wanted))):
+            d_state += wanted[t]
+            d_r, d_z, d_new = d_gates[t].reshape(3, units, -1)
+            np.multiply(d_state, not_z[t], out=d_new)
+            d_new *= slope[t]
+            np.multiply(d_new, steps.inner[t], out=d_r)
+            d_r *= r[t]
+            d_r *= not_r[t]
+            np.multiply(d_state, change[t], out=d_z)
+            d_z *= z[t]
+            d_z *= not_z[t]
+            d_g[:2 * units] = d_gates[t, :2 * units]
+            np.multiply(d_new, r[t], out=d_g[2 * units:])
+            d_recurrent += steps.before[t] @ d_g.T
+            d_state *= z[t]
+            d_state += self.w.recurrent @ d_g
+            d_state *= keep[t]
+        return d_recurrent, np.ascontiguousarray(d_gates.transpose(0, 2, 1))
 
 
 def learning_lanes(tokens: int) -> int:
